@@ -15,7 +15,7 @@ from ledgerloom.operators import ledger
 from ledgerloom.operators.labels import undisputed_categories
 from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.scratch import materialize, reused
 
 _TRAINING_ROWS_PER_PARTITION = 100_000
 _MIN_TRAINING_PARTITIONS = 8
@@ -27,7 +27,7 @@ _ABSENT = -1e6
 
 def address_behaviour(vout: DataFrame, vin: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per ``address``, with numeric features of what it receives and how it spends."""
-    outputs = ledger.distinct_outputs(vout, "address", "value_btc")
+    outputs = reused(ledger.distinct_outputs(vout, "address", "value_btc"))
     movements = stack(
         ledger.payments(outputs).withColumn("is_spend", F.lit(False)),
         ledger.spent_outputs(vin, outputs).withColumn("is_spend", F.lit(True)),
@@ -72,11 +72,11 @@ def _predict(train: DataFrame, addresses: DataFrame, seed: int) -> DataFrame:
     partitions = max(_MIN_TRAINING_PARTITIONS, math.ceil(size / _TRAINING_ROWS_PER_PARTITION))
     arranged = train.repartition(partitions, "address").sortWithinPartitions("address")
     indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(train)
-    stages = [
-        VectorAssembler(inputCols=list(_behaviour_features()), outputCol="features"),
-        RandomForestClassifier(numTrees=30, maxDepth=8, minInstancesPerNode=2, seed=seed),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(arranged))
+    assembler = VectorAssembler(inputCols=list(_behaviour_features()), outputCol="features")
+    forest = RandomForestClassifier(
+        numTrees=30, maxDepth=8, seed=seed, probabilityCol="", rawPredictionCol=""
+    )
+    model = Pipeline(stages=[assembler, forest]).fit(indexer.transform(arranged))
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
     )

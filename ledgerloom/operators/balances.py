@@ -12,13 +12,13 @@ from ledgerloom.operators.ledger import OUTPUT_KEY
 from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.ranking import number_rows, running_total
-from ledgerloom.plans.scratch import materialize_counted
+from ledgerloom.plans.scratch import materialize_counted, reused
 
 
 def address_balances(vout: DataFrame, vin: DataFrame) -> DataFrame:
     """The number and value of the outputs that each address received and spent, and its balance."""
     outputs = ledger.distinct_outputs(ledger.addressed(vout), "address", "value_btc")
-    named = ledger.spends(vin).select(*OUTPUT_KEY, F.lit(True).alias("is_named")).distinct()
+    named = ledger.spends(vin).select(*OUTPUT_KEY).distinct().withColumn("is_named", F.lit(True))
     spent = F.col("is_named").isNotNull()
     return (
         outputs.join(named, OUTPUT_KEY, "left")
@@ -35,7 +35,8 @@ def address_balances(vout: DataFrame, vin: DataFrame) -> DataFrame:
 
 def address_statements(vout: DataFrame, vin: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each timed transaction that pays or spends from an address, with the running balance."""
-    outputs = ledger.distinct_outputs(ledger.addressed(ledger.valued(vout)), "address", "value_btc")
+    known = ledger.addressed(ledger.valued(vout))
+    outputs = reused(ledger.distinct_outputs(known, "address", "value_btc"))
     movements = stack(
         ledger.payments(outputs).withColumnRenamed("value_btc", "credit"),
         ledger.spent_outputs(vin, outputs).withColumnRenamed("value_btc", "debit"),
@@ -54,7 +55,7 @@ def unspent_outputs(
     vout: DataFrame, vin: DataFrame, transactions: DataFrame, day: date
 ) -> DataFrame:
     """The outputs that existed and were unspent at the end of a UTC day, with their age."""
-    so_far = ledger.transaction_times(transactions.where(within_days("tx_time", end=day)))
+    so_far = reused(ledger.transaction_times(transactions.where(within_days("tx_time", end=day))))
     spent = lookup(ledger.spends(vin), so_far, ["txid"]).select(*OUTPUT_KEY).distinct()
     created = lookup(vout, so_far.withColumnRenamed("txid", "hash"), ["hash"]).withColumn(
         "age_days", F.datediff(F.lit(day), utc_day("tx_time"))

@@ -15,7 +15,7 @@ from ledgerloom.functions.dates import utc_day
 from ledgerloom.operators import ledger
 from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize, shared
+from ledgerloom.plans.scratch import materialize, reused
 
 # Why an output is taken for change, from the strongest evidence to the weakest.
 PAYER_ADDRESS = "payer_address"
@@ -70,40 +70,47 @@ def daily_payment_volume(vout: DataFrame, vin: DataFrame, transactions: DataFram
 
 
 def _judge_outputs(vout: DataFrame, vin: DataFrame, transactions: DataFrame) -> DataFrame:
-    outputs = ledger.distinct_outputs(vout, "address", "value_btc")
-    payers = shared(
+    paid = materialize(_outputs_in_context(vout, vin, transactions))
+    evidence = (
+        F.when(F.col("mints"), None)
+        .when(F.col("is_payer"), PAYER_ADDRESS)
+        .when(F.col("n") == F.col("guess.n"), F.col("guess.evidence"))
+    )
+    return lookup(paid, _guess_fresh_change(paid), ["txid"], "left").withColumn(
+        "evidence", evidence
+    )
+
+
+def _outputs_in_context(vout: DataFrame, vin: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each output with its transaction's time and inputs, ``is_fresh`` and ``is_payer``."""
+    outputs = reused(ledger.distinct_outputs(vout, "address", "value_btc"))
+    payers = reused(
         ledger.spent_outputs(vin, outputs)
         .groupBy("txid", "address")
         .agg(F.count("*").alias("inputs"), F.min("value_btc").alias("least_input"))
     )
-    funding = (
-        stack(payers, vin.where(is_minting()).select("txid", F.lit(True).alias("mints")))
-        .groupBy("txid")
-        .agg(
+    facts = stack(
+        payers,
+        vin.where(is_minting()).select("txid", F.lit(True).alias("mints")),
+        transactions.select(F.col("tx_hash").alias("txid"), "tx_time"),
+    )
+    context = reused(
+        facts.groupBy("txid").agg(
             F.sum("inputs").alias("inputs"),
             F.min("least_input").alias("least_input"),
             F.bool_or("mints").alias("mints"),
+            F.min("tx_time").alias("tx_time"),
         )
     )
-    context = funding.join(ledger.transaction_times(transactions), "txid", "full")
-    paid = shared(lookup(ledger.payments(outputs), context, ["txid"], "left"))
+    paid = reused(lookup(ledger.payments(outputs), context, ["txid"], "left"))
     first_paid = paid.groupBy("address").agg(F.min("tx_time").alias("first_time"))
     own = payers.select("txid", "address", F.lit(True).alias("is_payer"))
-    paid = materialize(
+    return (
         lookup(lookup(paid, first_paid, ["address"], "left"), own, ["txid", "address"], "left")
         .withColumn("is_fresh", F.col("tx_time") == F.col("first_time"))
         .fillna(False, ["is_fresh", "is_payer", "mints"])
     )
 
-    evidence = (
-        F.when(F.col("mints"), None)
-        .when(F.col("is_payer"), PAYER_ADDRESS)
-        .when(F.col("n") == F.col("guess.n"), F.col("guess.evidence"))
-    )
-    return lookup(paid, _guess_fresh_change(paid), ["txid"], "left").withColumn(
-        "evidence", evidence
-    )
-
 
 def _guess_fresh_change(paid: DataFrame) -> DataFrame:
     """``(txid, guess)``: the index ``n`` of the likely fresh change, and its ``evidence``."""

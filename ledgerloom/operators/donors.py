@@ -18,7 +18,7 @@ from ledgerloom.operators.series import with_latest
 from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup, lookup_selected, narrow, pair_up
 from ledgerloom.plans.ranking import number_rows, top_k, top_k_per_group
-from ledgerloom.plans.scratch import shared
+from ledgerloom.plans.scratch import reused, shared
 
 
 def outputs_to_address(vout: DataFrame, target: str) -> DataFrame:
@@ -219,7 +219,7 @@ def target_outflows(
 def _attribution(vout: DataFrame, vin: DataFrame, target: str) -> DataFrame:
     """One row per gift and funding address, with the columns of ``gifts``."""
     vout = ledger.valued(vout)
-    funds = shared(
+    funds = reused(
         ledger.outputs_spent_by(gifts(vout, target), vin, vout)
         .groupBy("txid", "gift_btc", "target_outputs", or_unknown("address"))
         .agg(total("value_btc").alias("input_btc"))

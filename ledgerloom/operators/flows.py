@@ -14,7 +14,7 @@ from ledgerloom.operators import ledger
 from ledgerloom.operators.labels import latest_categories
 from ledgerloom.plans.graphs import page_rank
 from ledgerloom.plans.joins import lookup, pair_up
-from ledgerloom.plans.scratch import shared
+from ledgerloom.plans.scratch import materialize, reused, shared
 
 
 def address_flows(vout: DataFrame, vin: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def category_flows(
     """The monthly flows between kinds of owners, by the latest category of each address."""
     outputs = ledger.distinct_outputs(ledger.valued(vout), "address", "value_btc")
     categorised = lookup(outputs, latest_categories(labels), ["address"], "left").drop("address")
-    senders, receivers = _parties(shared(categorised), vin, "category")
+    senders, receivers = _parties(categorised, vin, "category")
     dated = ledger.with_time(senders, transactions).withColumn("month", utc_month("tx_time"))
     return _sum_flows(dated.drop("tx_time"), receivers, "month", "from_category", "to_category")
 
@@ -39,15 +39,22 @@ def address_rank(
     vout: DataFrame, vin: DataFrame, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """The PageRank of each address in the graph of who funds whom, with its numbers of links."""
-    senders = ledger.spending_addresses(vin, vout).distinct().toDF("txid", "source")
-    receivers = ledger.paid_addresses(vout).distinct().toDF("txid", "target")
+    # Numbers stand in for addresses while the links are made and walked; they sort far faster.
+    addresses = ledger.addressed(vout).select("address").distinct()
+    numbers = materialize(addresses.withColumn("node", F.monotonically_increasing_id()))
+    numbered = shared(lookup(vout, numbers, ["address"]).select("hash", "n", "node"))
+    outputs = numbered.withColumnRenamed("node", "address")
+
+    senders = ledger.spending_addresses(vin, outputs).distinct().toDF("txid", "source")
+    receivers = ledger.paid_addresses(outputs).distinct().toDF("txid", "target")
     links = pair_up(senders, receivers, "txid").where(F.col("source") != F.col("target"))
-    return page_rank(links.drop("txid"), iterations, damping).withColumnRenamed("node", "address")
+    return numbers.join(page_rank(links.drop("txid"), iterations, damping), "node").drop("node")
 
 
 def _parties(outputs: DataFrame, vin: DataFrame, party: str) -> tuple[DataFrame, DataFrame]:
     """Per transaction: each sending party's ``share``, and each receiving party's ``paid_btc``."""
-    spent = shared(
+    outputs = shared(outputs)
+    spent = reused(
         ledger.spent_outputs(vin, outputs)
         .groupBy("txid", or_unknown(party).alias(f"from_{party}"))
         .agg(F.sum("value_btc").alias("spent_btc"))

@@ -18,7 +18,7 @@ OUTPUT_KEY = ["hash", "n"]
 def transaction_times(transactions: DataFrame) -> DataFrame:
     """``(txid, tx_time)``: the earliest time of each transaction that has one."""
     return (
-        transactions.where(F.col("tx_hash").isNotNull() & F.col("tx_time").isNotNull())
+        transactions.where(F.col("tx_time").isNotNull())
         .groupBy(F.col("tx_hash").alias("txid"))
         .agg(F.min("tx_time").alias("tx_time"))
     )
@@ -37,8 +37,9 @@ def with_time_selected(rows: DataFrame, transactions: DataFrame, how: str = "inn
 
 def distinct_outputs(vout: DataFrame, *columns: str) -> DataFrame:
     """Each output once: ``hash``, ``n`` and the given columns."""
-    keyed = vout.where(F.col("hash").isNotNull() & F.col("n").isNotNull())
-    return keyed.select(*OUTPUT_KEY, *columns).distinct()
+    # Unlike dropDuplicates, an explicit aggregate lets branches of a plan share later shuffles.
+    values = [F.first(name).alias(name) for name in columns]
+    return vout.groupBy(*OUTPUT_KEY).agg(*values) if values else vout.select(*OUTPUT_KEY).distinct()
 
 
 def valued(vout: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def spends(vin: DataFrame) -> DataFrame:
 
     All minting inputs name the same placeholder, which would be the hottest key of any join.
     """
-    named = F.col("hash").isNotNull() & F.col("n").isNotNull() & F.col("txid").isNotNull()
+    named = F.col("hash").isNotNull() & F.col("n").isNotNull()
     placeholder = (F.col("n") == MINTING_INDEX) & (F.col("hash") == MINTING_HASH)
     return claims(vin).where(named & ~placeholder)
 

@@ -8,7 +8,7 @@ from ledgerloom.functions.dates import utc_month
 from ledgerloom.operators import ledger
 from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup, lookup_selected
-from ledgerloom.plans.scratch import shared
+from ledgerloom.plans.scratch import reused, shared
 
 # Distinct counts use 2^14 buckets: a standard error of 0.8%, and all but exact for small sets.
 _LOG2_BUCKETS = 14
@@ -86,9 +86,8 @@ def approx_donor_counts(vout: DataFrame, vin: DataFrame, recipients: DataFrame)
     recipients are never paired.
     """
     paid = shared(lookup_selected(ledger.paid_addresses(vout), recipients, ["address"]).distinct())
-    paying = paid.select("txid").distinct()
-    spent = ledger.outputs_spent_by(paying, vin, ledger.addressed(vout))
-    senders = shared(spent.select("txid", "address").distinct())
+    inputs = lookup_selected(vin, paid.select("txid").distinct(), ["txid"])
+    senders = reused(ledger.spending_addresses(inputs, vout).distinct())
     sketches = senders.groupBy("txid").agg(_address_sketch().alias("sketch"))
     marked = paid.join(senders.withColumn("itself", F.lit(1)), ["txid", "address"], "left")
     others = _merged_estimate() - F.coalesce(F.max("itself"), F.lit(0))

@@ -1,5 +1,7 @@
 """Following coins through many transactions. Repeated rows count once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ledgerloom.operators.donors import outputs_to_address
 from ledgerloom.operators.ledger import OUTPUT_KEY
 from ledgerloom.plans import graphs
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.scratch import materialize, reused, shared
 
 
 def donation_ancestry(vout: DataFrame, vin: DataFrame, target: str) -> DataFrame:
@@ -38,9 +40,10 @@ def trace_donated_funds(vout: DataFrame, vin: DataFrame, target: str, hops: int
     """
     if hops < 1:
         raise ValueError("hops must be at least 1")
-    outputs = ledger.distinct_outputs(vout.where(F.col("value_btc") > 0), "address", "value_btc")
+    positive = vout.where(F.col("value_btc") > 0)
+    outputs = reused(ledger.distinct_outputs(positive, "address", "value_btc"))
     paid = outputs.groupBy("hash").agg(F.sum("value_btc").alias("paid_btc"))
-    outputs = materialize(
+    outputs = shared(
         lookup(outputs, paid, ["hash"]).select(
             *outputs.columns, ratio("value_btc", "paid_btc").alias("weight")
         )
@@ -55,12 +58,12 @@ def trace_donated_funds(vout: DataFrame, vin: DataFrame, target: str, hops: int
     )
     from_target = F.col("target_btc").isNotNull()
     first_spends = (
-        spent.where(from_target & F.col("target").isNotNull())
+        spent.where(from_target)
         .groupBy(F.col("target").alias("node"))
         .agg(F.sum("target_btc").cast("double").alias("amount"))
     )
     onward = spent.where(~from_target)
-    collected = graphs.unroll(first_spends, lambda held: graphs.spread(held, onward), hops - 1)
+    collected = graphs.unroll(first_spends, partial(graphs.spread, onward), hops - 1)
 
     # One row per transaction, holding at most ``hops`` amounts.
     by_transaction = collected.groupBy(F.col("node").alias("hash")).agg(

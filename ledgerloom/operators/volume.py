@@ -11,7 +11,7 @@ from ledgerloom.operators.series import with_latest
 from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.ranking import top_k_per_group
-from ledgerloom.plans.scratch import shared
+from ledgerloom.plans.scratch import reused
 
 
 def daily_volume_without_change(
@@ -21,7 +21,7 @@ def daily_volume_without_change(
 
     Change is what a transaction pays back to an address that it spends from.
     """
-    outputs = ledger.distinct_outputs(vout, "address", "value_btc")
+    outputs = reused(ledger.distinct_outputs(vout, "address", "value_btc"))
     spent = lookup(ledger.spends(vin), outputs, ledger.OUTPUT_KEY)
     by_address = (
         stack(
@@ -85,7 +85,7 @@ def monthly_volume_in_fiat(
 def monthly_top_receivers(transactions: DataFrame, vout: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` addresses that received most in each month, with their share of its volume."""
     outputs = ledger.distinct_outputs(ledger.addressed(ledger.valued(vout)), "address", "value_btc")
-    received = shared(
+    received = reused(
         ledger.with_time(ledger.payments(outputs), transactions)
         .groupBy(utc_month("tx_time").alias("month"), "address")
         .agg(F.count("*").alias("outputs"), total("value_btc").alias("received_btc"))
@@ -101,7 +101,7 @@ def monthly_top_receivers(transactions: DataFrame, vout: DataFrame, k: int = 10)
 
 def daily_coin_age(transactions: DataFrame, vout: DataFrame, vin: DataFrame) -> DataFrame:
     """How long the coins spent each day had been held: value times age, and the mean age."""
-    times = ledger.transaction_times(transactions)
+    times = reused(ledger.transaction_times(transactions))
     outputs = ledger.distinct_outputs(ledger.valued(vout), "value_btc")
     dated_outputs = lookup(outputs, times.toDF("hash", "paid_time"), ["hash"])
     held_seconds = F.greatest(F.col("tx_time") - F.col("paid_time"), F.lit(0))

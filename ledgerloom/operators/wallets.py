@@ -11,12 +11,12 @@ from ledgerloom.operators.donors import gifts
 from ledgerloom.plans.graphs import connected_components
 from ledgerloom.plans.joins import lookup, lookup_selected
 from ledgerloom.plans.ranking import top_k
-from ledgerloom.plans.scratch import materialize, shared
+from ledgerloom.plans.scratch import materialize, reused, shared
 
 
 def wallet_clusters(vout: DataFrame, vin: DataFrame) -> DataFrame:
     """``(address, wallet, wallet_size)`` for every address; the least address names the wallet."""
-    spenders = ledger.spending_addresses(vin, vout).distinct()
+    spenders = reused(ledger.spending_addresses(vin, vout).distinct())
     # Linking a transaction's addresses to one of them connects as much as linking all pairs.
     anchors = spenders.groupBy("txid").agg(F.min("address").alias("target"))
     links = lookup(spenders, anchors, ["txid"]).select(F.col("address").alias("source"), "target")

@@ -5,15 +5,15 @@ gathers the neighbours of a node, so hubs are harmless. Every loop runs until it
 its state in the shared scratch folder as it goes.
 """
 
-import itertools
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize, materialize_counted
+from ledgerloom.plans.scratch import materialize, materialize_counted, reused
 
 # ``shortest_hops`` takes this many steps per pass, all over one shuffle of the edges.
 STEPS_PER_PASS = 6
@@ -28,13 +28,13 @@ def unroll(start: DataFrame, advance: Callable[[DataFrame], DataFrame], steps: i
     All steps form one plan, so Spark computes each once, and shuffles a table that they all join
     only once.
     """
-    results = [start]
+    results = [reused(start)]
     for _ in range(steps):
-        results.append(advance(results[-1]))
+        results.append(reused(advance(results[-1])))
     return stack(*(rows.withColumn("step", F.lit(step)) for step, rows in enumerate(results)))
 
 
-def spread(amounts: DataFrame, edges: DataFrame) -> DataFrame:
+def spread(edges: DataFrame, amounts: DataFrame) -> DataFrame:
     """Pass each node's ``amount`` along its edges, times their ``weight``, and sum what arrives."""
     return (
         _leave(amounts, edges)
@@ -77,9 +77,9 @@ def whole_chains(paths: DataFrame, links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node with a neighbour; a component is named by some member.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour
-    with the least hash, which shrinks the graph by a constant factor whatever its shape. When no
-    edge is left, the merges are replayed backwards.
+    Randomised contraction, after Borůvka and Bögeholz et al. (2020): every node merges into a
+    nearby node with a low hash, which shrinks the graph by a constant factor whatever its shape.
+    When no edge is left, the merges are replayed backwards.
     """
     merges = []
     edges, size = materialize_counted(_undirected(edges))
@@ -97,35 +97,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, hops)`` for every node that can be reached from a start ``node``, at any depth."""
-    edges = materialize(edges.distinct().withColumn("length", F.lit(1)))
-    frontier = materialize(starts.distinct().withColumn("hops", F.lit(0)))
-    known = frontier
-
-    def advance(reached: DataFrame) -> DataFrame:
-        return (
-            _leave(reached, edges)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
-        )
+    """``(node, hops)`` for every node that can be reached from a start ``node``, at any depth.
 
-    settled = known.limit(0)
-    for passes in itertools.count():
-        if frontier.isEmpty():
-            return stack(settled, known)
-        if passes == PASSES_BEFORE_SHORTCUTS:
-            # Distances found by single steps are final, so their nodes leave the search.
-            settled, known = known, known.limit(0)
-            ends = settled.select(F.col("node").alias("target"))
-            edges = _with_shortcuts(materialize(lookup(edges, ends, ["target"], "left_anti")))
-        best = materialize(
-            stack(known.withColumn("step", F.lit(0)), unroll(frontier, advance, STEPS_PER_PASS))
+    Each pass takes several steps from the frontier. Distances up to that of the nearest frontier
+    node are then final, and the edges into those nodes leave the graph.
+    """
+    edges = edges.withColumn("length", F.lit(1))
+    best = materialize(starts.distinct().withColumn("hops", F.lit(0)))
+    frontier, settled = best, []
+    while (horizon := frontier.agg(F.min("hops")).first()[0]) is not None:
+        settled.append(best.where(F.col("hops") <= horizon))
+        finished = settled[-1].select(F.col("node").alias("target"))
+        edges = materialize(lookup(edges, finished, ["target"], "left_anti"))
+        if len(settled) == PASSES_BEFORE_SHORTCUTS + 1:
+            edges = _with_shortcuts(edges)
+
+        found = unroll(frontier, partial(_relax, edges), STEPS_PER_PASS).where(F.col("step") > 0)
+        tentative = best.where(F.col("hops") > horizon).withColumn("step", F.lit(0))
+        stepped = materialize(
+            stack(tentative, found)
             .groupBy("node")
             .agg(F.min(F.struct("hops", "step")).alias("best"))
             .select("node", "best.*")
         )
-        known = best.drop("step")
-        frontier = best.where(F.col("step") == STEPS_PER_PASS).drop("step")
+        best = stepped.drop("step")
+        frontier = stepped.where(F.col("step") == STEPS_PER_PASS).drop("step")
+    return stack(*settled, best)
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -153,27 +150,39 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     edges = materialize(lookup(links, weights, ["source"]))
     ones = nodes.select("node", F.lit(1.0).alias("amount"))
-    delivered = materialize(unroll(ones, lambda amounts: spread(amounts, edges), iterations))
-    surviving = dict(delivered.groupBy("step").sum("amount").collect())
+    steps = range(iterations + 1)
+    by_step = [F.sum(F.when(F.col("step") == s, F.col("amount")).otherwise(0.0)) for s in steps]
+    delivered = materialize(
+        unroll(ones, partial(spread, edges), iterations)
+        .groupBy("node")
+        .agg(F.array(*by_step).alias("amounts"))
+    )
+    amounts = [F.col("amounts")[s] for s in steps]
+    surviving = delivered.agg(*map(F.sum, amounts)).fillna(0.0).first()
 
     # bases[s] is the base score given out s iterations ago. Scores always add up to 1.
     bases: list[float] = []
-    for _ in range(iterations + 1):
-        inflow = sum(base * damping**s * surviving.get(s, 0.0) for s, base in enumerate(bases, 1))
+    for _ in steps:
+        inflow = sum(base * damping**s * surviving[s] for s, base in enumerate(bases, 1))
         bases.insert(0, (1 - inflow) / max(size, 1))
-    factor = F.get(F.lit([base * damping**s for s, base in enumerate(bases)]), "step")
-    scores = delivered.groupBy("node").agg(F.sum(factor * F.col("amount")).alias("score"))
-    return scores.join(nodes, "node")
+    score = sum(base * damping**s * amounts[s] for s, base in enumerate(bases))
+    return delivered.select("node", score.alias("score")).join(nodes, "node")
 
 
 def _leave(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges that leave the nodes, with the nodes' columns."""
-    # Spark would infer this filter for some uses of a step and not for others, and then fail to
-    # see that they are the same computation.
-    edges = edges.where(F.col("source").isNotNull() & F.col("target").isNotNull())
     return lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"])
 
 
+def _relax(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """The least ``hops`` to each node that lies one edge beyond those reached."""
+    return (
+        _leave(reached, edges)
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+    )
+
+
 def _extend(paths: DataFrame, jumps: DataFrame, how: str) -> DataFrame:
     """Append to each path the jump that starts at its end, adding up their further columns."""
     onward = jumps.select(F.col("source").alias("target"), F.struct("*").alias("onward"))
@@ -196,20 +205,19 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the least-hashed one among itself and its neighbours, twice over."""
-    source, target = F.col("source"), F.col("target")
-    source_wins = F.xxhash64(F.lit(seed), source) < F.xxhash64(F.lit(seed), target)
-    choices = (
-        edges.select(
-            F.explode(F.array(source, target)).alias("node"),
-            F.when(source_wins, source).otherwise(target).alias("component"),
-        )
-        .where(F.col("node").isNotNull())
-        .groupBy("node")
-        .agg(F.min(F.struct(F.xxhash64(F.lit(seed), "component"), "component")).alias("least"))
-        .select("node", "least.component")
+    """From each node, step to the least-hashed neighbour three times; take the least node met."""
+
+    def hashed(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("node"))
+
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
+    choices = reused(
+        edges.select(both_ways).groupBy("node").agg(F.min(hashed("neighbour")).node.alias("first"))
     )
-    return _rename_nodes(choices, "component", choices)
+    walks = lookup(choices, choices.toDF("first", "second"), ["first"])
+    walks = lookup(walks, choices.toDF("second", "third"), ["second"])
+    # The third node is never worse than the first, since the second could have stepped back.
+    return walks.select("node", F.least(hashed("second"), hashed("third")).node.alias("component"))
 
 
 def _rename_nodes(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

@@ -61,9 +61,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def reused(rows: DataFrame) -> DataFrame:
+    """Prepare rows that several branches of one plan read, so that their shuffles run once.
+
+    Spark shares a shuffle only between identical plans, and pushing each branch's own filters and
+    columns down into the rows would make them differ. Neither can pass a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def shared(rows: DataFrame) -> DataFrame:
-    """Prepare rows that several branches of a plan read: store them unless they come cheap."""
-    return rows if reads_little(rows) else materialize(rows)
+    """Prepare rows that several actions may read: store them unless they come cheap."""
+    return reused(rows) if reads_little(rows) else materialize(rows)
 
 
 def reads_little(rows: DataFrame) -> bool:
