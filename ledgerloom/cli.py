@@ -22,6 +22,7 @@ from ledgerloom.queries.common import ledger_features
 from ledgerloom.session import build_session
 from ledgerloom.sources import exports
 from ledgerloom.sources.csv_files import write_csv
+from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import (
     BLOCK_SCHEMA,
     INPUT_SCHEMA,
@@ -91,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with temporary_scratch(spark):
             print(json.dumps(handler(spark, args), default=asdict))
-    except FileExistsError as refusal:
+    except (FileExistsError, FileNotFoundError) as refusal:
         raise SystemExit(f"ledgerloom: {refusal}") from None
 
 
@@ -239,6 +240,15 @@ def _query(spark: SparkSession, args: Namespace) -> dict:
     return {"output": args.output}
 
 
+@_command("export-table", "table", "output", "format", "mode")
+def _export_table(spark: SparkSession, args: Namespace) -> dict:
+    """Write out the current rows of a maintained table, and list its superseded versions."""
+    check_output(spark, args.output, args.mode)
+    table = KeyedTable.open(spark, args.table)
+    _WRITERS[args.format](table.read(), args.output, args.mode)
+    return {"output": args.output, "superseded": table.superseded()}
+
+
 @_command("stream-monthly-activity", "transactions", "table", "interval")
 def _stream_monthly_activity(spark: SparkSession, args: Namespace) -> dict:
     """Keep monthly transaction counts current from arriving raw exports."""

@@ -22,7 +22,8 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the schema's columns by their header names, wherever they stand among others."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    # With any other word for null than the empty one, a quoted "" stays empty text.
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, nullValue="\0")
     return text.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 

@@ -20,6 +20,7 @@ from ledgerloom.plans.scratch import materialize
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _MARKER = "/_SUCCESS"
+_KEY_METADATA = {"key": True}
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,16 @@ class KeyedTable:
     keys: list[str]
     snapshot_every: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """An existing table, with the schema and keys that were stored in it."""
+        commits = _needed(cls(spark, path, schema="", keys=[])._commits())
+        if not commits:
+            raise FileNotFoundError(f"{path} holds no keyed table")
+        fields = spark.read.parquet(files.literal(commits[0].folder)).schema
+        keys = [field.name for field in fields if field.metadata == _KEY_METADATA]
+        return cls(spark, path, fields.toDDL(), keys)
+
     def exists(self) -> bool:
         """Whether any version has been committed."""
         return bool(self._commits())
@@ -89,7 +100,7 @@ class KeyedTable:
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for marker in files.glob(self.spark, f"{self.path}/v[0-9]*-*-*{_MARKER}"):
+        for marker in files.glob(self.spark, f"{files.literal(self.path)}/v[0-9]*-*-*{_MARKER}"):
             folder = marker.removesuffix(_MARKER)
             version, kind, _ = folder.rsplit("/v", 1)[1].split("-")
             commits.append(_Commit(int(version), kind, folder))
@@ -117,6 +128,8 @@ class KeyedTable:
             kind, content = _SNAPSHOT, self._apply(self._read(base), materialize(changes))
         else:
             kind, content = _CHANGES, changes
+        for key in self.keys:
+            content = content.withMetadata(key, _KEY_METADATA)
         content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self.path}/v{version:012d}-{kind}-{uuid.uuid4().hex}"
         )
@@ -124,7 +137,7 @@ class KeyedTable:
     def _read(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             return constant_rows(self.spark, [], self.schema)
-        snapshot, *later = [commit.folder for commit in commits]
+        snapshot, *later = [files.literal(commit.folder) for commit in commits]
         rows = self.spark.read.schema(self.schema).parquet(snapshot)
         if not later:
             return rows

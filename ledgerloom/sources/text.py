@@ -1,11 +1,11 @@
 """Text files as tables of lines. A folder of files is one text, in the order of their names."""
 
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.files import literal
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import materialize
 
@@ -21,7 +21,7 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     ``first()`` on the whole text would not do: Spark reads the largest file first.
     """
     for file in sorted(spark.read.text(path).inputFiles()):
-        beginning = spark.read.text(_literal_path(file)).where("_metadata.file_block_start = 0")
+        beginning = spark.read.text(literal(unquote(file))).where("_metadata.file_block_start = 0")
         if line := beginning.first():
             return line.value
     return None
@@ -53,8 +53,3 @@ def write_lines(numbered_lines: DataFrame, path: str, ordered: bool = True) -> N
     """Write numbered lines back to text files. Where order is of no account, no sort is needed."""
     lines = numbered_lines.orderBy("line_no") if ordered else numbered_lines
     lines.select("raw_line").write.text(path)
-
-
-def _literal_path(uri: str) -> str:
-    """The path of a listed file, with nothing left that Spark would take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))

@@ -1,9 +1,10 @@
-"""Comparing a Spark result with what DuckDB makes of the same tables."""
+"""Independent answers from DuckDB and NumPy, and comparing results with them."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
@@ -18,6 +19,31 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of the SQL over the tables in the folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def lines_in(folder: Path) -> list[str]:
+    """The lines of a folder's part files, in the order of their names."""
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text("utf-8").splitlines()]
+
+
+def least_squares(features, labels, new_features) -> np.ndarray:
+    """What an unpenalised linear fit with an intercept predicts for the new rows."""
+    known, labels, new = (np.asarray(rows, float) for rows in (features, labels, new_features))
+    mean, spread = known.mean(axis=0), known.std(axis=0)
+    weights = np.linalg.lstsq((known - mean) / spread, labels - labels.mean(), rcond=None)[0]
+    return labels.mean() + (new - mean) / spread @ weights
+
+
+def mse(labels, predictions) -> float:
+    """The mean squared error."""
+    return float(np.mean((np.asarray(labels) - np.asarray(predictions)) ** 2))
+
+
 def assert_same_rows(actual, expected, rel_tol: float = 1e-9) -> None:
     """Both hold the same rows in any order; floats may differ in their last digits."""
     if isinstance(actual, DataFrame):
@@ -47,5 +73,6 @@ def _same(got, wanted, rel_tol: float) -> bool:
 
 def _order(row: tuple) -> list:
     """Sorts by the exact columns first, so that noise in floats cannot pair the wrong rows."""
-    exact = [(0,) if value is None else (1,) if isinstance(value, float) else (2, value) for value in row]
-    return [exact, [value for value in row if isinstance(value, float)]]
+    floats = [value for value in row if isinstance(value, float)]
+    exact = [(value is None, 0 if isinstance(value, float | None) else value) for value in row]
+    return [exact, floats]
