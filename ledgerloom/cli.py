@@ -13,7 +13,7 @@ from ledgerloom.jobs import maintenance, modelling, reports
 from ledgerloom.jobs.loading import load_export
 from ledgerloom.models.forecasts import CUTOFF
 from ledgerloom.models.price import DEFAULT_SEED, PriceModels
-from ledgerloom.operators import activity, balances
+from ledgerloom.operators import activity, balances, export_quality
 from ledgerloom.operators.labels import CHARITY, addresses_in
 from ledgerloom.plans.files import SAVE_MODES, check_output
 from ledgerloom.plans.scratch import temporary_scratch
@@ -120,11 +120,30 @@ def _command(name: str, *options: str) -> Callable[[_Handler], _Handler]:
 @_command("load", "kind", "source", "output", "strict", "price-index", "mode")
 def _load(spark: SparkSession, args: Namespace) -> dict:
     """Load a raw export into a typed table and quarantine its bad lines."""
-    layout = _LAYOUTS.get(args.kind) or exports.price_layout(args.price_index)
+    layout = _layout(args)
     result = load_export(spark, args.source, args.output, layout, args.strict, args.mode)
     return {layout.name: result.line_counts}
 
 
+@_command("reject-report", "kind", "source", "price-index")
+def _reject_report(spark: SparkSession, args: Namespace) -> dict:
+    """Tell how many lines of a raw export have each outcome, and where the first of them is."""
+    report = export_quality.reject_report({_layout(args): scan_numbered_lines(spark, args.source)})
+    return {
+        row.outcome: {"lines": row.line_count, "first_line": row.first_line_no}
+        for row in report.collect()
+    }
+
+
+@_command("recover-joint-outputs", "vout", "output", "format", "mode")
+def _recover_joint_outputs(spark: SparkSession, args: Namespace) -> dict:
+    """List the members of the joint addresses in a raw output export."""
+    check_output(spark, args.output, args.mode)
+    members = export_quality.recover_joint_outputs(scan_numbered_lines(spark, args.vout))
+    _WRITERS[args.format](members, args.output, args.mode)
+    return {"output": args.output}
+
+
 @_command("monthly-activity", "transactions", "output", "first-month", "last-month", "mode")
 def _monthly_activity(spark: SparkSession, args: Namespace) -> dict:
     """Count the transactions of a raw export by UTC month."""
@@ -307,6 +326,10 @@ def _stream_donation_alerts(spark: SparkSession, args: Namespace) -> dict:
     return _follow(alerts, args)
 
 
+def _layout(args: Namespace) -> exports.Layout:
+    return _LAYOUTS.get(args.kind) or exports.price_layout(args.price_index)
+
+
 def _follow(table: LiveTable, args: Namespace) -> dict:
     table.run(args.interval)
     return {"table": args.table}

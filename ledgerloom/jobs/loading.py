@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.files import check_output
 from ledgerloom.sources.exports import HEADER, CountedExport, Layout, LineCounts, is_rejected
-
-LOADED = "loaded"
-QUARANTINED = "quarantined"
+from ledgerloom.sources.tables import LOADED, QUARANTINED
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """From saved daily features and a price file to labelled tables, models and predictions."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +19,8 @@ from ledgerloom.sources.csv_files import read_csv, write_csv
 from ledgerloom.sources.exports import ADJUSTED_CLOSE, price_layout, read_export
 from ledgerloom.sources.tuple_text import read_tuple_text, write_tuple_text
 
+logger = logging.getLogger(__name__)
+
 MODEL_TABLE_SCHEMA = f"{DAILY_FEATURE_SCHEMA}, {LABEL} double"
 
 
@@ -89,15 +92,21 @@ def evaluate_price_models(
         lambda: write_tuple_text(forest, f"{output}/forest", mode),
     )
     terms = price.linear_terms(models.linear) if models else []
-    return ModelReport(
+    report = ModelReport(
         predictions=scored.select("date", LABEL, "is_test", *PREDICTIONS.values()),
         linear_weights={term: weight for term, weight, _ in terms},
         test_errors=[row.asDict() for row in errors],
     )
+    logger.info("linear weights: %s; test errors: %s", report.linear_weights, report.test_errors)
+    return report
 
 
 def train_models(
-    features: DataFrame, prices: DataFrame, output: str, cutoff: date, seed: int = price.DEFAULT_SEED
+    features: DataFrame,
+    prices: DataFrame,
+    output: str,
+    cutoff: date,
+    seed: int = price.DEFAULT_SEED,
 ) -> PriceModels | None:
     """Fit both models on the priced days up to the cutoff and save them, if there are any."""
     spark = features.sparkSession
@@ -121,6 +130,7 @@ def score_later_days(
 
     Without models there are no predictions, and so no rows.
     """
+    check_output(features.sparkSession, output, mode)
     later = features.where(F.col("date") > cutoff).join(
         prices.select("date", LABEL), "date", "left"
     )

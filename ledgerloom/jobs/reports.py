@@ -1,5 +1,6 @@
 """Reports straight from the raw exports, saved as printed tuples. Bad lines are skipped."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,6 +19,8 @@ from ledgerloom.sources.exports import (
 )
 from ledgerloom.sources.tuple_text import read_tuple_text, write_tuple_text
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -92,7 +95,7 @@ def save_dated_output_values(
 
 def _save(rows: DataFrame, exports: Sequence[CountedExport], output: str, mode: str) -> Report:
     write_tuple_text(rows, output, mode)
-    return Report(
-        rows=read_tuple_text(rows.sparkSession, output, rows.schema),
-        line_counts={export.layout.name: export.line_counts() for export in exports},
-    )
+    line_counts = {export.layout.name: export.line_counts() for export in exports}
+    for name, counts in line_counts.items():
+        logger.info("%s: %d lines used, %d rejected", name, counts.ok, counts.rejected)
+    return Report(read_tuple_text(rows.sparkSession, output, rows.schema), line_counts)

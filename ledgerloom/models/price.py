@@ -39,7 +39,7 @@ _TRAINING_PARTITIONS = 4
 
 
 def is_test_day(seed: int | None = None, train_percent: int = 80) -> Column:
-    """Whether a ``date`` is held out, by its MD5. Unlike ``randomSplit`` it ignores partitioning."""
+    """Whether a ``date`` is held out. Its MD5 decides, so partitioning plays no part."""
     text = F.concat_ws(":", F.lit(seed).cast("string"), F.col("date").cast("string"))
     number = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
     return number % 100 >= train_percent

@@ -57,11 +57,11 @@ def unspent_outputs(
     """The outputs that existed and were unspent at the end of a UTC day, with their age."""
     so_far = reused(ledger.transaction_times(transactions.where(within_days("tx_time", end=day))))
     spent = lookup(ledger.spends(vin), so_far, ["txid"]).select(*OUTPUT_KEY).distinct()
-    created = lookup(vout, so_far.withColumnRenamed("txid", "hash"), ["hash"]).withColumn(
-        "age_days", F.datediff(F.lit(day), utc_day("tx_time"))
+    outputs = ledger.distinct_outputs(vout, "address", "value_btc")
+    unspent = outputs.join(spent, OUTPUT_KEY, "left_anti")
+    return lookup(unspent, so_far.withColumnRenamed("txid", "hash"), ["hash"]).select(
+        *outputs.columns, F.datediff(F.lit(day), utc_day("tx_time")).alias("age_days")
     )
-    outputs = ledger.distinct_outputs(created, "address", "value_btc", "age_days")
-    return outputs.join(spent, OUTPUT_KEY, "left_anti")
 
 
 def balance_concentration(vout: DataFrame, vin: DataFrame) -> DataFrame:
@@ -86,7 +86,8 @@ def balance_concentration(vout: DataFrame, vin: DataFrame) -> DataFrame:
 
 def address_cohorts(transactions: DataFrame, vout: DataFrame, vin: DataFrame) -> DataFrame:
     """Of the addresses first active in each month, how many are active in each later one."""
-    touched = stack(ledger.paid_addresses(vout), ledger.spending_addresses(vin, vout))
+    outputs = reused(ledger.distinct_outputs(ledger.addressed(vout), "address"))
+    touched = stack(ledger.payments(outputs), lookup(ledger.spends(vin), outputs, OUTPUT_KEY))
     active = (
         ledger.with_time(touched, transactions)
         .select("address", utc_month("tx_time").alias("month"))

@@ -38,12 +38,13 @@ def funding_inputs(target_outputs: DataFrame, vin: DataFrame) -> DataFrame:
 def total_by_address(inputs: DataFrame, vout: DataFrame) -> DataFrame:
     """``(address, pairings, total_btc)``: what the ``funding_inputs`` spend, by its address."""
     claimed = inputs.groupBy(*OUTPUT_KEY).agg(F.sum("pairings").alias("pairings"))
+    vout, claimed = narrow(vout, claimed, OUTPUT_KEY)
     return (
-        lookup_selected(ledger.addressed(ledger.valued(vout)), claimed, OUTPUT_KEY)
+        lookup(_merge_copies(vout), claimed, OUTPUT_KEY)
         .groupBy("address")
         .agg(
-            F.sum("pairings").alias("pairings"),
-            total(repeated("value_btc", "pairings")).alias("total_btc"),
+            F.sum(F.col("copies") * F.col("pairings")).alias("pairings"),
+            total(repeated("btc", "pairings")).alias("total_btc"),
         )
     )
 
@@ -61,17 +62,16 @@ def top_donors(vout: DataFrame, vin: DataFrame, target: str, k: int = 10) -> Dat
 def top_donors_per_recipient(
     vout: DataFrame, vin: DataFrame, recipients: DataFrame, k: int = 10
 ) -> DataFrame:
-    """``(recipient, rank, donor, total_btc)``: ``top_donors`` of many distinct addresses at once."""
+    """``(recipient, rank, donor, total_btc)``: ``top_donors`` of many distinct addresses."""
     paid = shared(
         lookup_selected(ledger.payments(vout), recipients, ["address"])
         .groupBy("txid", F.col("address").alias("recipient"))
         .agg(F.count("*").alias("pairings"))
     )
     inputs = lookup_selected(ledger.spends(vin), paid.select("txid").distinct(), ["txid"])
-    spendable, inputs = narrow(ledger.addressed(ledger.valued(vout)), inputs, OUTPUT_KEY)
-    with_copies = spendable.groupBy(*OUTPUT_KEY, "address").agg(F.sum("value_btc").alias("btc"))
+    vout, inputs = narrow(vout, inputs, OUTPUT_KEY)
     funds = (
-        lookup(inputs, with_copies, OUTPUT_KEY)
+        lookup(inputs, _merge_copies(vout), OUTPUT_KEY)
         .groupBy("txid", F.col("address").alias("donor"))
         .agg(total("btc").alias("input_btc"))
     )
@@ -148,20 +148,16 @@ def donor_measures(vout: DataFrame, vin: DataFrame, target: str) -> DataFrame:
             F.sum("donated_btc").alias("attributed_btc"),
         )
     )
-    # Both rankings share one sort.
-    entries = donors.select(
-        "*",
-        F.stack(F.lit(2), F.lit("paired"), "paired_btc", F.lit("input"), "input_btc").alias(
-            "ranking", "btc"
-        ),
-    )
+    # Both rankings share one sort: each donor enters it twice, and is then put together again.
+    both = F.stack(F.lit(2), F.lit("paired"), "paired_btc", F.lit("input"), "input_btc")
+    entries = donors.select("*", both.alias("ranking", "btc"))
     ranked = number_rows(entries, "rank", [F.desc("btc"), "address"], ["ranking"])
-    return ranked.groupBy(*donors.columns).agg(
-        *(
-            F.max(F.when(F.col("ranking") == ranking, F.col("rank"))).alias(f"{ranking}_rank")
-            for ranking in ("paired", "input")
-        )
-    )
+    measures = [F.first(name).alias(name) for name in donors.columns if name != "address"]
+    ranks = [
+        F.max(F.when(F.col("ranking") == ranking, F.col("rank"))).alias(f"{ranking}_rank")
+        for ranking in ("paired", "input")
+    ]
+    return ranked.groupBy("address").agg(*measures, *ranks)
 
 
 def donations_by_month(
@@ -216,6 +212,15 @@ def target_outflows(
     )
 
 
+def _merge_copies(vout: DataFrame) -> DataFrame:
+    """One row per output and address, with its number of ``copies`` and their summed ``btc``."""
+    return (
+        ledger.addressed(ledger.valued(vout))
+        .groupBy(*OUTPUT_KEY, "address")
+        .agg(F.count("*").alias("copies"), F.sum("value_btc").alias("btc"))
+    )
+
+
 def _attribution(vout: DataFrame, vin: DataFrame, target: str) -> DataFrame:
     """One row per gift and funding address, with the columns of ``gifts``."""
     vout = ledger.valued(vout)

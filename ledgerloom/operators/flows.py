@@ -18,7 +18,7 @@ from ledgerloom.plans.scratch import materialize, reused, shared
 
 
 def address_flows(vout: DataFrame, vin: DataFrame) -> DataFrame:
-    """``(from_address, to_address, tx_count, flow_btc)`` for every pair that a transaction links."""
+    """``(from_address, to_address, tx_count, flow_btc)`` for each pair linked by a transaction."""
     outputs = ledger.distinct_outputs(ledger.valued(vout), "address", "value_btc")
     senders, receivers = _parties(outputs, vin, "address")
     return _sum_flows(senders, receivers, "from_address", "to_address")

@@ -39,7 +39,7 @@ def price_volatility(prices: DataFrame, window_days: int = 30) -> DataFrame:
 
 
 def baseline_forecast_errors(prices: DataFrame) -> DataFrame:
-    """The yearly error of forecasting by yesterday's price or by the last week's or month's mean."""
+    """The yearly error of forecasting by yesterday's price or a trailing mean."""
     spans = {"previous_day": 1, "week_mean": 7, "month_mean": 30}
     forecasts = _quotes(prices).withColumns(
         {model: F.avg("value_usd").over(days_back(days, 1)) for model, days in spans.items()}

@@ -1,26 +1,29 @@
 """Estimates from mergeable sketches, which stay small however many rows a group has."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import AMOUNT, from_units, to_units
 from ledgerloom.functions.dates import utc_month
 from ledgerloom.operators import ledger
 from ledgerloom.plans.frames import stack
-from ledgerloom.plans.joins import lookup, lookup_selected
+from ledgerloom.plans.joins import lookup, lookup_selected, narrow
 from ledgerloom.plans.scratch import reused, shared
 
 # Distinct counts use 2^14 buckets: a standard error of 0.8%, and all but exact for small sets.
 _LOG2_BUCKETS = 14
 
 # Quantiles are off by at most 1 in this many positions.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50_btc": 0.5, "p90_btc": 0.9, "p99_btc": 0.99}
 
 # The quantile sketch works in doubles. Counted from the middle of their range, all amounts in
 # whole units lie below 2^53 and so come back unchanged.
 _MIDDLE_UNITS = 5 * 10**15
 
+# The scan tasks' frequent-item sketches are merged in this many groups, not all in one task.
+_MERGE_GROUPS = 256
+
 
 def approx_active_addresses(transactions: DataFrame, vout: DataFrame) -> DataFrame:
     """About how many addresses were paid in each month, each year and overall (``all``).
@@ -64,18 +67,22 @@ def approx_output_quantiles(transactions: DataFrame, vout: DataFrame) -> DataFra
 def approx_frequent_addresses(vout: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every address on at least ``min_share`` of the output rows, and none on under half that.
 
-    One scan and no shuffle of addresses. A frequent-items sketch of ``m`` entries errs by at most
-    ``3.5 / m`` of the rows, which is kept below a quarter of ``min_share``.
+    One scan, and only sketches are shuffled. A frequent-items sketch of ``m`` entries misses or
+    overstates a count by less than ``6 / m`` of its rows, here a quarter of ``min_share``.
     """
-    if not 2e-5 <= min_share <= 1:
-        raise ValueError("min_share must lie between 0.00002 and 1")
-    entries = F.lit(int(20 / min_share))
-    summary = ledger.addressed(vout).agg(
-        F.call_function("approx_top_k", F.col("address"), entries, entries).alias("frequent"),
-        F.count("*").alias("total_outputs"),
-    )
-    return summary.select(F.inline("frequent").alias("address", "outputs"), "total_outputs").where(
-        F.col("outputs") >= 0.75 * min_share * F.col("total_outputs")
+    if not 0.0001 <= min_share <= 1:
+        raise ValueError("min_share must lie between 0.0001 and 1")
+    entries = F.lit(round(24 / min_share))
+    frequent = F.call_function("approx_top_k", F.col("address"), entries, entries)
+    return (
+        ledger.addressed(vout)
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
+        .agg(frequent.alias("frequent"), F.count("*").alias("rows"))
+        .withColumn("total_outputs", F.sum("rows").over(Window.partitionBy()))
+        .select(F.inline("frequent").alias("address", "outputs"), "total_outputs")
+        .groupBy("address")
+        .agg(F.sum("outputs").alias("outputs"), F.max("total_outputs").alias("total_outputs"))
+        .where(F.col("outputs") >= 0.75 * min_share * F.col("total_outputs"))
     )
 
 
@@ -85,7 +92,8 @@ def approx_donor_counts(vout: DataFrame, vin: DataFrame, recipients: DataFrame)
     A transaction's senders become one sketch, which each of its recipients merges, so senders and
     recipients are never paired.
     """
-    paid = shared(lookup_selected(ledger.paid_addresses(vout), recipients, ["address"]).distinct())
+    candidates, recipients = narrow(ledger.paid_addresses(vout), recipients, ["address"])
+    paid = shared(lookup(candidates.distinct(), recipients, ["address"]))
     inputs = lookup_selected(vin, paid.select("txid").distinct(), ["txid"])
     senders = reused(ledger.spending_addresses(inputs, vout).distinct())
     sketches = senders.groupBy("txid").agg(_address_sketch().alias("sketch"))

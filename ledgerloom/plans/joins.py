@@ -89,4 +89,6 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_R
 
 def _digest(typed_like: DataFrame, keys: list[str]) -> Column:
     """A 64-bit hash of the keys that agrees on both sides even if their integer widths differ."""
-    return F.xxhash64(*(F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys))
+    types = dict(typed_like.dtypes)
+    typed_keys = ", ".join(f"try_cast(`{key}` AS {types[key]})" for key in keys)
+    return F.expr(f"xxhash64({typed_keys})")

@@ -145,7 +145,7 @@ FROM kinds GROUP BY ALL
 
 
 def daily_payment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's true payments: its volume less minted coins and change, also to fresh addresses."""
+    """Each day's true payments: its volume less minted coins and all detected change."""
     tables = Tables(spark, data_dir)
     return change.daily_payment_volume(tables.vout, tables.vin, tables.transactions)
 

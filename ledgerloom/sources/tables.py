@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TRANSACTION_SCHEMA = (
     "tx_hash string, block_hash string, tx_time bigint, input_count int, output_count int"
@@ -16,11 +17,16 @@ FX_RATE_SCHEMA = "rate_date date, gbp_per_usd decimal(8,4)"
 LABEL_SCHEMA = "address string, owner_name string, category string, noted_on date"
 LINE_SCHEMA = "line_no bigint, raw_line string"
 
+# The values of the partition column ``status`` in a folder that ``jobs.loading`` wrote.
+LOADED = "loaded"
+QUARANTINED = "quarantined"
+
 
 @dataclass(frozen=True)
 class Tables:
     """The tables in a folder, each a Parquet file or folder named ``<table>.parquet``.
 
+    A ledger table may be the output of the loader, whose quarantined lines are then passed over.
     Schemas are declared, so opening a table starts no Spark job.
     """
 
@@ -71,4 +77,8 @@ class Tables:
         return self._read(name, LINE_SCHEMA)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        fields = StructType.fromDDL(schema)
+        rows = self.spark.read.schema(fields).parquet(f"{self.folder}/{name}.parquet")
+        if "status" in rows.columns:
+            rows = rows.where(F.col("status") == LOADED)
+        return rows.selectExpr(*fields.names)

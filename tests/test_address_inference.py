@@ -1,6 +1,6 @@
 """Change detection and classification: by hand, and against labels that they never saw."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -34,9 +34,9 @@ def test_each_change_rule(spark, tmp_path):
         vin += [(txid, f"before {txid}", n) for n in range(inputs)] or [(txid, MINTING_HASH, -1)]
         for n, (address, value) in enumerate(outputs):
             vout.append((txid, Decimal(value), n, f"{txid} {n}" if address == "{new}" else address))
-    folder = write_tables(tmp_path, ledger_tx=transactions, ledger_vout=vout * 2, ledger_vin=vin * 2)
+    write_tables(tmp_path, ledger_tx=transactions, ledger_vout=vout * 2, ledger_vin=vin * 2)
 
-    judged = addresses.detect_change_outputs(spark, folder).collect()
+    judged = addresses.detect_change_outputs(spark, str(tmp_path)).collect()
     assert len(judged) == len(vout)
     assert_same_rows(
         [(row.hash, row.n, row.evidence) for row in judged if row.is_change],
@@ -50,7 +50,8 @@ def test_fresh_change_goes_to_the_payers_owner(spark, larger_sample_dir):
         owners AS (
           SELECT address, min(lower(trim(owner_name))) AS owner
           FROM wallet_labels WHERE owner_name IS NOT NULL GROUP BY address),
-        payers AS (SELECT txid, mode(owner) AS payer FROM spent JOIN owners USING (address) GROUP BY 1)
+        payers AS (
+          SELECT txid, mode(owner) AS payer FROM spent JOIN owners USING (address) GROUP BY 1)
         SELECT hash, n, owner = payer
         FROM outputs JOIN owners USING (address) JOIN payers ON txid = hash"""
     truth = {(tx_hash, n): same for tx_hash, n, same in fetch(same_owner, larger_sample_dir)}

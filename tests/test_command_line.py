@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from ledgerloom.cli import main
 from ledgerloom.jobs import maintenance
+from ledgerloom.sources.tables import Tables
 from tests.comparison import assert_same_rows, lines_in
 from tests.ledgers import epoch, write_tables
 
@@ -125,16 +126,31 @@ def test_daily_features_feed_the_model_table_and_the_models(run, tmp_path):
 
 
 def test_dated_output_values_can_be_appended(run, tmp_path):
-    for mode in ("error", "append"):
-        run(f"dated-output-values --transactions @transactions --vout @vout --output @o --mode {mode}")
-    lines = lines_in(tmp_path / "o")
+    command = "dated-output-values --transactions @transactions --vout @vout --output @out"
+    run(command)
+    run(f"{command} --mode append")
+    lines = lines_in(tmp_path / "out")
     assert len(lines) == 16 and lines.count("('2014-12-31', 4.0)") == 2
 
 
+def test_rejected_lines_are_located_and_joint_outputs_recovered(run, tmp_path):
+    assert run("reject-report --kind vout --source @vout") == {
+        "bad_value": {"lines": 1, "first_line": 1},
+        "ok": {"lines": 9, "first_line": 2},
+        "field_count": {"lines": 1, "first_line": 10},
+    }
+    run("recover-joint-outputs --vout @vout --format tuples --output @out")
+    assert lines_in(tmp_path / "out") == [
+        "(10, 0, 't5', 0, 1.0, '{W}', 2)",
+        "(10, 1, 't5', 0, 1.0, '{X}', 2)",
+    ]
+
+
 def test_loading_quarantines_bad_lines_with_their_reason(run, spark, tmp_path):
-    run("load --kind vout --source @vout --output @out")
-    assert spark.read.parquet(f"{tmp_path}/out/status=loaded").count() == 9
-    quarantine = spark.read.parquet(f"{tmp_path}/out/status=quarantined")
+    run("load --kind vout --source @vout --output @data/ledger_vout.parquet")
+    loaded = Tables(spark, f"{tmp_path}/data").vout.collect()
+    assert len(loaded) == 9 and ("t3", 11, 2, "{A}") in loaded
+    quarantine = spark.read.parquet(f"{tmp_path}/data/ledger_vout.parquet/status=quarantined")
     assert_same_rows(
         quarantine.select("raw_line", "reason"),
         [("hash,value,n,address", "bad_value"), ("t5,1.0,0,{W,X}", "field_count")],
@@ -187,8 +203,9 @@ def test_a_backfill_rewrites_only_the_days_it_touches(run, spark, tmp_path, load
         (date(2014, 12, 31), 1, 4),
         (date(2015, 1, 1), 1, 0),
     ]
+    backfill = "--transactions @transactions --vout @vout"
     for _ in range(2):
-        run("refresh-daily-volume --data @data --transactions @transactions --vout @vout --table @v")
+        run(f"refresh-daily-volume --data @data {backfill} --table @v")
         assert_same_rows(maintenance.daily_volume_table(spark, f"{tmp_path}/v").read(), expected)
     rewritten = {row.date for row in spark.read.parquet(f"{tmp_path}/v/*changes*").collect()}
     assert date(2010, 5, 5) in rewritten and date(2011, 7, 7) not in rewritten

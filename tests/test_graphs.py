@@ -40,8 +40,9 @@ def distances(starts, edges):
 def test_components_of_long_paths_stars_and_tangles(spark):
     star = [(5000, leaf) for leaf in range(5001, 7000)]
     edges = [*path(0, 1000), *star, *ring(8000, 3), *tangle(9000, 400, 250), (9999, 9999)]
+    components = graphs.connected_components(constant_rows(spark, edges, EDGES))
     members = defaultdict(list)
-    for node, component in graphs.connected_components(constant_rows(spark, edges, EDGES)).collect():
+    for node, component in components.collect():
         members[component].append(node)
 
     links = [link for a, b in edges if a != b for link in ((a, b), (b, a))]

@@ -92,7 +92,8 @@ def test_cross_validation_without_a_penalty_is_least_squares(examples, days):
     errors = []
     for fold in range(3):
         train, test = days[days.index % 3 != fold], days[days.index % 3 == fold]
-        errors.append(mse(test[LABEL], least_squares(train[FEATURES], train[LABEL], test[FEATURES])))
+        predictions = least_squares(train[FEATURES], train[LABEL], test[FEATURES])
+        errors.append(mse(test[LABEL], predictions))
     rows = sorted(evaluation.tune_linear_model(examples).collect())
     assert [(row.penalty, row.l1_share) for row in rows] == list(evaluation.PENALTY_GRID)
     assert (rows[0].days, rows[0].cv_mse) == (len(days), pytest.approx(np.mean(errors)))
@@ -142,13 +143,15 @@ def test_the_model_report_agrees_with_the_saved_predictions(spark, sample_dir, e
     report = modelling.evaluate_price_models(spark, f"{tmp_path}/features", prices, f"{tmp_path}/o")
     linear_errors, forest_errors = report.test_errors
 
-    labels, predictions, _ = zip(*map(ast.literal_eval, lines_in(tmp_path / "o/forest")))
+    tuples = map(ast.literal_eval, lines_in(tmp_path / "o/forest"))
+    labels, predictions, _ = zip(*tuples, strict=True)
     assert len(labels) == forest_errors["test_days"]
     assert mse(labels, predictions) == pytest.approx(forest_errors["mse"])
 
     header, *rows = csv.reader(lines_in(tmp_path / "o/linear"))
     assert header == ["prediction", "value_usd", "features", "date"]
-    predictions, labels, features = zip(*(map(json.loads, row[:3]) for row in rows if row != header))
+    numbers = [map(json.loads, row[:3]) for row in rows if row != header]
+    predictions, labels, features = zip(*numbers, strict=True)
     *weights, intercept = report.linear_weights.values()
     assert np.dot(features, weights) + intercept == pytest.approx(predictions)
     assert mse(labels, predictions) == pytest.approx(linear_errors["mse"])
