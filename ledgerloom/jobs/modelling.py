@@ -71,7 +71,8 @@ def evaluate_price_models(
     ``output/linear`` is CSV of prediction, price, features and date. ``output/forest`` holds the
     printed tuples ``(price, prediction, date)``.
     """
-    check_output(spark, output, mode)
+    for name in PREDICTIONS:
+        check_output(spark, f"{output}/{name}", mode)
     examples = _read_examples(spark, features, prices, price_index)
     split = materialize(price.train_test_split(examples, seed))
     models = PriceModels.fit(split.where(~F.col("is_test")), seed)

@@ -57,8 +57,9 @@ def save_top_donors(
     """Save ``(address, total)`` for the target's ``k`` largest donors, largest first."""
     check_output(spark, output, mode)
     outputs, inputs = CountedExport(spark, vout, OUTPUTS), CountedExport(spark, vin, INPUTS)
-    ranked = donors.top_donors(outputs.rows, inputs.rows, target, k)
-    return _save(ranked.drop("rank"), [outputs, inputs], output, mode)
+    gifts = donors.outputs_to_address(outputs.rows_containing(target), target)
+    totals = donors.total_by_address(donors.funding_inputs(gifts, inputs.rows), outputs.rows)
+    return _save(donors.largest_totals(totals, k).drop("rank"), [outputs, inputs], output, mode)
 
 
 def save_daily_features(

@@ -54,9 +54,14 @@ def donor_totals(vout: DataFrame, vin: DataFrame, target: str) -> DataFrame:
     return total_by_address(funding_inputs(outputs_to_address(vout, target), vin), vout)
 
 
+def largest_totals(totals: DataFrame, k: int = 10) -> DataFrame:
+    """``(rank, address, total_btc)`` for the ``k`` largest totals; ties go to the least address."""
+    return top_k(totals.select("address", "total_btc"), "total_btc", "address", k)
+
+
 def top_donors(vout: DataFrame, vin: DataFrame, target: str, k: int = 10) -> DataFrame:
-    """``(rank, address, total_btc)`` for the ``k`` largest classic totals."""
-    return top_k(donor_totals(vout, vin, target).drop("pairings"), "total_btc", "address", k)
+    """The ``k`` donors with the largest classic totals."""
+    return largest_totals(donor_totals(vout, vin, target), k)
 
 
 def top_donors_per_recipient(
@@ -160,6 +165,34 @@ def donor_measures(vout: DataFrame, vin: DataFrame, target: str) -> DataFrame:
     return ranked.groupBy("address").agg(*measures, *ranks)
 
 
+def donor_totals_without_change(
+    vout: DataFrame, vin: DataFrame, judged_outputs: DataFrame, target: str
+) -> DataFrame:
+    """What each donor spent on donations, how much came back as change, and what is left.
+
+    ``judged_outputs`` comes from ``change.detect_change_outputs``. A transaction's change is shared
+    among its donors like its gift. Transactions of the target itself are no donations.
+    """
+    shares = reused(_attribution(vout, vin, target))
+    donations = shares.groupBy("txid").agg(F.bool_or(is_target(target)).alias("is_own"))
+    returned = (
+        ledger.payments(judged_outputs.where(F.col("is_change") & ~is_target(target)))
+        .groupBy("txid")
+        .agg(F.sum("value_btc").cast("double").alias("returned_btc"))
+    )
+    with_change = donations.where(~F.col("is_own")).join(returned, "txid", "left").fillna(0.0)
+    return (
+        lookup(shares, with_change, ["txid"])
+        .groupBy("address")
+        .agg(
+            F.count("*").alias("donations"),
+            total("input_btc").alias("input_btc"),
+            F.sum(F.col("returned_btc") * ratio("input_btc", "spent_btc")).alias("change_btc"),
+        )
+        .withColumn("net_btc", F.col("input_btc") - F.col("change_btc"))
+    )
+
+
 def donations_by_month(
     vout: DataFrame, vin: DataFrame, transactions: DataFrame, target: str
 ) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # What a job does with an output that exists: refuse it, replace it, or add to it.
 SAVE_MODES = ("error", "overwrite", "append")
 
+# The file with which Spark marks a folder as completely written.
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a path."""
@@ -27,9 +30,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def check_output(spark: SparkSession, path: str, mode: str) -> None:
-    """Fail before any work is done if the save mode is going to refuse the path."""
+    """Fail before any work is done if the output may not be written in this save mode.
+
+    Even ``overwrite`` is allowed only on an earlier Spark output, so that a mistyped path cannot
+    cost a folder of source data.
+    """
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}")
     file_system, location = resolve(spark, path)
-    if mode == "error" and file_system.exists(location):
+    if mode == "append" or not file_system.exists(location):
+        return
+    if mode == "error":
         raise FileExistsError(f"{path} already exists; use the save mode 'overwrite' to replace it")
+    if not glob(spark, f"{literal(path)}/{SUCCESS_MARKER}"):
+        if file_system.isFile(location) or glob(spark, f"{literal(path)}/[^_.]*"):
+            raise FileExistsError(f"{path} is not the output of a Spark job and is not replaced")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize, materialize_counted, reused
+from ledgerloom.plans.scratch import materialize, materialize_counted, release, reused
 
 # ``shortest_hops`` takes this many steps per pass, all over one shuffle of the edges.
 STEPS_PER_PASS = 6
@@ -86,9 +86,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while size:
         merged = materialize(_merge_neighbours(edges, seed=len(merges)))
         merges.append(merged)
-        for end in ("source", "target"):
-            edges = _rename_nodes(edges, end, merged)
-        edges, size = materialize_counted(_undirected(edges))
+        previous = edges
+        renamed = _rename_nodes(_rename_nodes(edges, "source", merged), "target", merged)
+        edges, size = materialize_counted(_undirected(renamed))
+        release(previous)
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     while merges:
@@ -108,7 +109,9 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     while (horizon := frontier.agg(F.min("hops")).first()[0]) is not None:
         settled.append(best.where(F.col("hops") <= horizon))
         finished = settled[-1].select(F.col("node").alias("target"))
+        previous = edges
         edges = materialize(lookup(edges, finished, ["target"], "left_anti"))
+        release(previous)
         if len(settled) == PASSES_BEFORE_SHORTCUTS + 1:
             edges = _with_shortcuts(edges)
 
@@ -122,6 +125,7 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
         )
         best = stepped.drop("step")
         frontier = stepped.where(F.col("step") == STEPS_PER_PASS).drop("step")
+    release(edges)
     return stack(*settled, best)
 
 
@@ -157,6 +161,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         .groupBy("node")
         .agg(F.array(*by_step).alias("amounts"))
     )
+    release(links, edges)
     amounts = [F.col("amounts")[s] for s in steps]
     surviving = delivered.agg(*map(F.sum, amounts)).fillna(0.0).first()
 
@@ -228,6 +233,9 @@ def _rename_nodes(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
 
 
 def _with_shortcuts(edges: DataFrame) -> DataFrame:
-    """Add real paths of 2, 4, 8, ... edges as single edges, which changes no distance."""
+    """Replace the edges by a table that also has real paths of 2, 4, 8, ... as single edges."""
     one_way = edges.groupBy("source").agg(F.min("target").alias("target"), F.lit(1).alias("length"))
-    return materialize(stack(edges, *jump_tables(one_way)[1:]))
+    jumps = jump_tables(one_way)
+    extended = materialize(stack(edges, *jumps[1:]))
+    release(edges, *jumps)
+    return extended

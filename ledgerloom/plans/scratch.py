@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from ledgerloom.plans import files
 # The paths handed out inside the innermost ``temporary_scratch`` block, if there is one.
 _TEMPORARY_PATHS: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
 
+# Where ``materialize`` put each table that it returned.
+_STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique path in the scratch folder."""
@@ -42,8 +46,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _TEMPORARY_PATHS.reset(token)
         for path in made:
-            file_system, location = files.resolve(spark, path)
-            file_system.delete(location, True)
+            _remove(spark, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,7 +54,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _STORED_AT[stored] = path
+    return stored
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -61,6 +66,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing reads any more; ignore any others."""
+    for table in tables:
+        if path := _STORED_AT.pop(table, None):
+            _remove(table.sparkSession, path)
+
+
 def reused(rows: DataFrame) -> DataFrame:
     """Prepare rows that several branches of one plan read, so that their shuffles run once.
 
@@ -82,6 +94,11 @@ def reads_little(rows: DataFrame) -> bool:
     return all(tables.apply(i).stats().sizeInBytes() <= limit for i in range(tables.size()))
 
 
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, location = files.resolve(spark, own_path)
+    file_system.delete(location, True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

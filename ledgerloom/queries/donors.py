@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import donors, labels
+from ledgerloom.operators import change, donors, labels
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.common import TARGET
 from ledgerloom.sources.tables import Tables
@@ -155,6 +155,15 @@ FROM totals
 """
 
 
+def donor_totals_without_change(
+    spark: SparkSession, data_dir: str, target: str = TARGET
+) -> DataFrame:
+    """What every donor parted with in donations: the value spent, less the detected change."""
+    tables = Tables(spark, data_dir)
+    judged = change.detect_change_outputs(tables.vout, tables.vin, tables.transactions)
+    return donors.donor_totals_without_change(tables.vout, tables.vin, judged, target)
+
+
 def donations_by_month(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """The target's income, donors and first-time donors by month, without its own change."""
     tables = Tables(spark, data_dir)

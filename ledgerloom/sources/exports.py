@@ -202,6 +202,10 @@ class CountedExport:
         self.lines = self._unobserved.observe(self._observation, *self._counters)
         self.rows = valid_rows(self.lines)
 
+    def rows_containing(self, text: str) -> DataFrame:
+        """The valid rows whose line holds the text. No other line is parsed, and none counted."""
+        return valid_rows(self._unobserved.where(F.col("raw_line").contains(text)))
+
     def line_counts(self) -> LineCounts:
         """The counts. Call it after an action on ``rows`` or ``lines``; it waits for one."""
         try:

@@ -19,7 +19,6 @@ from ledgerloom.plans.scratch import materialize
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
-_MARKER = "/_SUCCESS"
 _KEY_METADATA = {"key": True}
 
 
@@ -100,8 +99,9 @@ class KeyedTable:
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for marker in files.glob(self.spark, f"{files.literal(self.path)}/v[0-9]*-*-*{_MARKER}"):
-            folder = marker.removesuffix(_MARKER)
+        pattern = f"{files.literal(self.path)}/v[0-9]*-*-*/{files.SUCCESS_MARKER}"
+        for marker in files.glob(self.spark, pattern):
+            folder = marker.rpartition("/")[0]
             version, kind, _ = folder.rsplit("/v", 1)[1].split("-")
             commits.append(_Commit(int(version), kind, folder))
         return commits

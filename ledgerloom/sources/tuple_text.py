@@ -35,7 +35,9 @@ def read_tuple_text(spark: SparkSession, path: str, schema: StructType | str) ->
 
     def column(index: int, field: StructField) -> Column:
         item = F.get(items, index)
-        value = F.coalesce(_unquoted(item).try_cast(field.dataType), misfit)
+        is_text = isinstance(field.dataType, StringType)
+        bare = _unquoted(item) if is_text else F.btrim(item, F.lit("'\""))
+        value = F.coalesce(bare.try_cast(field.dataType), misfit)
         return F.when(F.size(items) != len(schema), misfit).when(item != _NONE, value)
 
     return (

@@ -7,8 +7,9 @@ import pytest
 
 from ledgerloom.functions.addresses import MINTING_HASH
 from ledgerloom.operators import change
-from ledgerloom.queries import activity, addresses
+from ledgerloom.queries import activity, addresses, donors
 from ledgerloom.queries import sql_parts as sql
+from ledgerloom.queries.common import TARGET
 from tests.comparison import assert_same_rows, fetch
 from tests.ledgers import write_tables
 
@@ -71,6 +72,33 @@ def test_payment_volume_refines_the_split_without_change(spark, odd_dir):
     )
 
 
+def test_donors_share_the_change_of_their_donation(spark, tmp_path):
+    coins = [(6, "{A}"), (2, "{B}"), (1, TARGET)]
+    paid = {"start": coins, "gift": [(3, TARGET), (4, "{new}")], "own": [(1, TARGET)]}
+    folder = write_tables(
+        tmp_path,
+        ledger_tx=[(txid, "b", time, 1, 1) for time, txid in enumerate(paid)],
+        ledger_vout=[
+            (txid, Decimal(value), n, address)
+            for txid, outputs in paid.items()
+            for n, (value, address) in enumerate(outputs)
+        ],
+        ledger_vin=[("gift", "start", 0), ("gift", "start", 1), ("own", "start", 2)],
+    )
+    totals = donors.donor_totals_without_change(spark, folder)
+    assert_same_rows(totals, [("{A}", 1, 6, 3.0, 3.0), ("{B}", 1, 2, 1.0, 1.0)])
+
+
+def test_a_single_known_category_is_predicted_for_all(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        ledger_vout=[("t", None, n, f"{{a{n}}}") for n in range(5)],
+        wallet_labels=[(f"{{a{n}}}", None, "", None) for n in range(3)],
+    )
+    rows = addresses.classify_addresses(spark, folder).collect()
+    assert [row.predicted_category for row in rows] == [""] * 5
+
+
 @pytest.mark.parametrize(("tables", "margin"), [("sample_dir", 0.05), ("larger_sample_dir", 0.2)])
 def test_classification_beats_the_commonest_category_on_held_out_addresses(
     spark, request, tables, margin

@@ -86,6 +86,13 @@ def test_an_existing_output_is_refused_unless_it_is_to_be_replaced(run, tmp_path
     assert lines_in(tmp_path / "out") == ["('2008-12', 1)"]
 
 
+@pytest.mark.parametrize("output", ["@", "@vout"])
+def test_source_files_are_never_overwritten(run, tmp_path, output):
+    with pytest.raises(SystemExit, match="not the output of a Spark job"):
+        run(f"monthly-activity --transactions @transactions --output {output} --mode overwrite")
+    assert (tmp_path / "vout").read_text() == EXPORTS["vout"]
+
+
 def test_top_donors_count_inputs_once_per_target_output(run, tmp_path):
     counts = run("top-donors --vout @vout --vin @vin --target {W} --output @all")
     assert lines_in(tmp_path / "all") == ["('{A}', 20.0)", "('{C}', 12.0)", "('{B}', 4.0)"]

@@ -41,6 +41,14 @@ def test_only_what_a_block_made_is_removed(spark):
     assert set(root.iterdir()) == before and earlier.count() == 2
 
 
+def test_only_materialized_tables_can_be_released(spark, tmp_path):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    spark.range(3).write.parquet(f"{tmp_path}/source")
+    source, before = spark.read.parquet(f"{tmp_path}/source"), set(root.iterdir())
+    scratch.release(source, scratch.materialize(source))
+    assert set(root.iterdir()) == before and source.count() == 3
+
+
 def test_shared_rows_are_stored_only_if_their_sources_are_large(spark, large_scale):
     assert not scratch.shared(spark.range(5)).inputFiles()
     assert scratch.shared(large_scale.range(5)).inputFiles()
