@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.frames import stack
-from ledgerloom.plans.scratch import materialize_counted, reads_little, shared
+from ledgerloom.plans.scratch import materialize_counted, shared
+from ledgerloom.plans.sizing import partitions_for, reads_little
 
 # The most keys that ``narrow`` broadcasts. Each is one 64-bit digest, however long the key.
 MAX_SCREEN_KEYS = 2_000_000
@@ -71,7 +72,8 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_R
     )
     grids = shared(grids.where(F.col("_rows") * F.col("_columns") > 1))
     tile = [key, "_row", "_column"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    partitions = partitions_for(left, right, at_least=cores)
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         bands, copies = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import files
+from ledgerloom.plans.sizing import reads_little
 
 # The paths handed out inside the innermost ``temporary_scratch`` block, if there is one.
 _TEMPORARY_PATHS: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
@@ -87,13 +88,6 @@ def shared(rows: DataFrame) -> DataFrame:
     return reused(rows) if reads_little(rows) else materialize(rows)
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether every table behind the rows is small enough that Spark would broadcast it."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(tables.apply(i).stats().sizeInBytes() <= limit for i in range(tables.size()))
-
-
 def _remove(spark: SparkSession, own_path: str) -> None:
     file_system, location = files.resolve(spark, own_path)
     file_system.delete(location, True)

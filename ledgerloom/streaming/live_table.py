@@ -1,5 +1,6 @@
 """Running the streaming queries behind a table."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -28,31 +31,45 @@ class LiveTable:
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
-    def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        """Look for new files at every interval, or without one, stop when none are left."""
+    def start(
+        self, interval: str | None = None, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        """Look for new files at every interval, or without one, stop when none are left.
+
+        The first start fixes the number of state partitions for good. By default it is the
+        session's number of shuffle partitions.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _unless_set(self.spark, STATE_DEFAULTS):
-            return [writer.trigger(**trigger).start() for writer in self.writers]
+        with _STARTING:
+            conf = self.spark.conf
+            settings = {key: conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+            if state_partitions:
+                settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+            with _applied(self.spark, settings):
+                return [writer.trigger(**trigger).start() for writer in self.writers]
 
-    def run(self, interval: str | None = None) -> None:
+    def run(self, interval: str | None = None, state_partitions: int | None = None) -> None:
         """``start`` and wait. If one writer fails, the others are stopped and its error raised."""
-        queries = self.start(interval)
+        running = self.start(interval, state_partitions)
         try:
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                continue
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings just long enough for a starting query to copy them."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.plans.frames import concurrently
 from ledgerloom.plans.scratch import scratch_path
+from ledgerloom.plans.sizing import partitions_for
 from ledgerloom.streaming.arrivals import Inbox
 from ledgerloom.streaming.live_table import LiveTable
 
@@ -28,7 +29,7 @@ def replay(job: Callable[..., LiveTable], *tables: DataFrame, deliveries: int =
     for parts in zip(*dealt, strict=True):
         concurrently(spark, *map(partial, (inbox.deliver for inbox in inboxes), parts))
         live = live or job(*(inbox.read(spark) for inbox in inboxes), folder=folder)
-        live.run()
+        live.run(state_partitions=partitions_for(*tables))
     return live.read()
 
 
