@@ -103,13 +103,14 @@ def _outputs_in_context(vout: DataFrame, vin: DataFrame, transactions: DataFrame
         )
     )
     paid = reused(lookup(ledger.payments(outputs), context, ["txid"], "left"))
-    first_paid = paid.groupBy("address").agg(F.min("tx_time").alias("first_time"))
-    own = payers.select("txid", "address", F.lit(True).alias("is_payer"))
-    return (
-        lookup(lookup(paid, first_paid, ["address"], "left"), own, ["txid", "address"], "left")
-        .withColumn("is_fresh", F.col("tx_time") == F.col("first_time"))
-        .fillna(False, ["is_fresh", "is_payer", "mints"])
+    first_paid = paid.groupBy("address").agg(
+        F.min("tx_time").alias("tx_time"), F.lit(True).alias("is_fresh")
     )
+    own = payers.select("txid", "address", F.lit(True).alias("is_payer"))
+    # With the time in the key, the outputs of a busy address spread over many tasks.
+    dated = lookup(paid, first_paid, ["address", "tx_time"], "left")
+    judged = lookup(dated, own, ["txid", "address"], "left")
+    return judged.fillna(False, ["is_fresh", "is_payer", "mints"])
 
 
 def _guess_fresh_change(paid: DataFrame) -> DataFrame:

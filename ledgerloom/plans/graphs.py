@@ -15,6 +15,9 @@ from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import materialize, materialize_counted, release, reused
 
+# The most steps that ``unroll`` puts in one plan, whose size grows with their square.
+STEPS_PER_PLAN = 10
+
 # ``shortest_hops`` takes this many steps per pass, all over one shuffle of the edges.
 STEPS_PER_PASS = 6
 
@@ -25,13 +28,19 @@ PASSES_BEFORE_SHORTCUTS = 3
 def unroll(start: DataFrame, advance: Callable[[DataFrame], DataFrame], steps: int) -> DataFrame:
     """``start`` and what ``advance`` makes of it again and again, numbered from 0 in ``step``.
 
-    All steps form one plan, so Spark computes each once, and shuffles a table that they all join
-    only once.
+    Several steps form one plan, so Spark computes each once, and shuffles a table that they all
+    join only once.
     """
     results = [reused(start)]
-    for _ in range(steps):
+    for _ in range(min(steps, STEPS_PER_PLAN)):
         results.append(reused(advance(results[-1])))
-    return stack(*(rows.withColumn("step", F.lit(step)) for step, rows in enumerate(results)))
+    numbered = stack(*(rows.withColumn("step", F.lit(n)) for n, rows in enumerate(results)))
+    if steps <= STEPS_PER_PLAN:
+        return numbered
+    stored, step = materialize(numbered), F.col("step")
+    last = stored.where(step == STEPS_PER_PLAN).drop("step")
+    rest = unroll(last, advance, steps - STEPS_PER_PLAN).where(step > 0)
+    return stack(stored, rest.withColumn("step", step + STEPS_PER_PLAN))
 
 
 def spread(edges: DataFrame, amounts: DataFrame) -> DataFrame:

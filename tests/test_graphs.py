@@ -77,8 +77,9 @@ def test_chains_are_followed_to_their_end_and_cycles_give_nothing(spark):
     assert_same_rows(chains, [*expected, (700, 700, 700)])
 
 
-@pytest.mark.parametrize("iterations", [0, 4])
-def test_page_rank_equals_plain_iteration(spark, iterations):
+@pytest.mark.parametrize("iterations", [0, 4, 7])
+def test_page_rank_equals_plain_iteration(spark, monkeypatch, iterations):
+    monkeypatch.setattr(graphs, "STEPS_PER_PLAN", 4)
     repeated_links = [*tangle(0, 30, 80), *path(29, 3), *path(29, 3), (50, 0)]
     links = set(repeated_links)
     outs, ins = (Counter(link[end] for link in links) for end in (0, 1))
