@@ -12,8 +12,8 @@ from ledgerloom.functions.amounts import ratio
 from ledgerloom.functions.dates import utc_month
 from ledgerloom.operators import ledger
 from ledgerloom.operators.labels import latest_categories
-from ledgerloom.plans.graphs import page_rank
 from ledgerloom.plans.joins import lookup, pair_up
+from ledgerloom.plans.page_rank import link_layers, page_rank
 from ledgerloom.plans.scratch import materialize, reused, shared
 
 
@@ -47,8 +47,8 @@ def address_rank(
 
     senders = ledger.spending_addresses(vin, outputs).distinct().toDF("txid", "source")
     receivers = ledger.paid_addresses(outputs).distinct().toDF("txid", "target")
-    links = pair_up(senders, receivers, "txid").where(F.col("source") != F.col("target"))
-    return numbers.join(page_rank(links.drop("txid"), iterations, damping), "node").drop("node")
+    ranks = page_rank(link_layers(senders, receivers, "txid"), iterations, damping)
+    return numbers.join(ranks, "node").drop("node")
 
 
 def _parties(outputs: DataFrame, vin: DataFrame, party: str) -> tuple[DataFrame, DataFrame]:

@@ -138,51 +138,6 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     return stack(*settled, best)
 
 
-def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``(node, score, in_links, out_links)`` from a uniform start; repeated links count once.
-
-    Nodes without outgoing links share their score among all nodes.
-
-    Each iteration gives every node the same base score, plus the damped inflow along its links.
-    The final score is therefore a weighted sum of what 0, 1, 2, ... steps along the links deliver
-    when every node starts with 1. Those steps run as one plan that shuffles the links once, and
-    the weights follow from the total that survives each step.
-    """
-    links = materialize(links.distinct())
-    ends = stack(
-        links.select(F.col("source").alias("node"), F.lit(True).alias("leaves")),
-        links.select(F.col("target").alias("node"), F.lit(False).alias("leaves")),
-    )
-    nodes, size = materialize_counted(
-        ends.groupBy("node").agg(
-            F.count_if(~F.col("leaves")).alias("in_links"), F.count_if("leaves").alias("out_links")
-        )
-    )
-    weights = nodes.where(F.col("out_links") > 0).select(
-        F.col("node").alias("source"), (1 / F.col("out_links")).alias("weight")
-    )
-    edges = materialize(lookup(links, weights, ["source"]))
-    ones = nodes.select("node", F.lit(1.0).alias("amount"))
-    steps = range(iterations + 1)
-    by_step = [F.sum(F.when(F.col("step") == s, F.col("amount")).otherwise(0.0)) for s in steps]
-    delivered = materialize(
-        unroll(ones, partial(spread, edges), iterations)
-        .groupBy("node")
-        .agg(F.array(*by_step).alias("amounts"))
-    )
-    release(links, edges)
-    amounts = [F.col("amounts")[s] for s in steps]
-    surviving = delivered.agg(*map(F.sum, amounts)).fillna(0.0).first()
-
-    # bases[s] is the base score given out s iterations ago. Scores always add up to 1.
-    bases: list[float] = []
-    for _ in steps:
-        inflow = sum(base * damping**s * surviving[s] for s, base in enumerate(bases, 1))
-        bases.insert(0, (1 - inflow) / max(size, 1))
-    score = sum(base * damping**s * amounts[s] for s, base in enumerate(bases))
-    return delivered.select("node", score.alias("score")).join(nodes, "node")
-
-
 def _leave(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges that leave the nodes, with the nodes' columns."""
     return lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"])

@@ -54,6 +54,17 @@ def lookup_selected(table: DataFrame, selection: DataFrame, keys: list[str]) ->
     return lookup(*narrow(table, selection, keys), keys)
 
 
+def side_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Each key's number of ``left_rows`` and ``right_rows``."""
+    sides = stack(
+        left.select(key, F.lit(True).alias("is_left")),
+        right.select(key, F.lit(False).alias("is_left")),
+    )
+    return sides.groupBy(key).agg(
+        F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
+    )
+
+
 def pair_up(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """A many-to-many inner join, for results that are the pairs themselves.
 
@@ -62,20 +73,17 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_R
     A row goes to one band of the grid and is copied along it, so each pair meets exactly once.
     """
     left, right = shared(left), shared(right)
-    sides = stack(
-        left.select(key, F.lit(True).alias("_is_left")),
-        right.select(key, F.lit(False).alias("_is_left")),
-    )
-    grids = sides.groupBy(key).agg(
-        F.ceil(F.count_if("_is_left") / tile_rows).alias("_rows"),
-        F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_columns"),
+    grids = side_sizes(left, right, key).select(
+        key,
+        F.ceil(F.col("left_rows") / tile_rows).alias("_rows"),
+        F.ceil(F.col("right_rows") / tile_rows).alias("_columns"),
     )
     grids = shared(grids.where(F.col("_rows") * F.col("_columns") > 1))
     tile = [key, "_row", "_column"]
     cores = left.sparkSession.sparkContext.defaultParallelism
     partitions = partitions_for(left, right, at_least=cores)
 
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+    def place(side: DataFrame, own: str, other: str) -> DataFrame:
         bands, copies = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
         placed = lookup(side, grids, [key], "left").select(
             *side.columns,
@@ -85,7 +93,7 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_R
         # A stated number of partitions keeps Spark from merging tiles that only look small.
         return placed.repartition(partitions, *tile)
 
-    pairs = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
+    pairs = place(left, "_row", "_column").join(place(right, "_column", "_row"), tile)
     return pairs.drop("_row", "_column")
 
 

@@ -85,6 +85,8 @@ def reused(rows: DataFrame) -> DataFrame:
 
 def shared(rows: DataFrame) -> DataFrame:
     """Prepare rows that several actions may read: store them unless they come cheap."""
+    if rows in _STORED_AT:
+        return rows
     return reused(rows) if reads_little(rows) else materialize(rows)
 
 

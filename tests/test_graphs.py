@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ledgerloom.plans import graphs
+from ledgerloom.plans import graphs, page_rank
 from ledgerloom.plans.frames import constant_rows
 from tests.comparison import assert_same_rows
 
@@ -77,19 +77,43 @@ def test_chains_are_followed_to_their_end_and_cycles_give_nothing(spark):
     assert_same_rows(chains, [*expected, (700, 700, 700)])
 
 
-@pytest.mark.parametrize("iterations", [0, 4, 7])
-def test_page_rank_equals_plain_iteration(spark, monkeypatch, iterations):
-    monkeypatch.setattr(graphs, "STEPS_PER_PLAN", 4)
-    repeated_links = [*tangle(0, 30, 80), *path(29, 3), *path(29, 3), (50, 0)]
-    links = set(repeated_links)
+def plain_page_rank(groups, iterations, damping):
+    links = {(a, b) for senders, receivers in groups for a in senders for b in receivers if a != b}
     outs, ins = (Counter(link[end] for link in links) for end in (0, 1))
     nodes = outs.keys() | ins.keys()
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
-        base = (0.2 + 0.8 * sum(scores[node] for node in nodes - outs.keys())) / len(nodes)
-        scores = {
-            node: base + 0.8 * sum(scores[a] / outs[a] for a, b in links if b == node)
-            for node in nodes
-        }
-    ranked = graphs.page_rank(constant_rows(spark, repeated_links, EDGES), iterations, damping=0.8)
-    assert_same_rows(ranked, [(node, scores[node], ins[node], outs[node]) for node in nodes])
+        stranded = sum(scores[node] for node in nodes - outs.keys())
+        previous, scores = scores, dict.fromkeys(nodes, (1 - damping * (1 - stranded)) / len(nodes))
+        for a, b in links:
+            scores[b] += damping * previous[a] / outs[a]
+    return [(node, scores[node], ins[node], outs[node]) for node in nodes]
+
+
+def layers_of(spark, groups):
+    senders, receivers = (
+        [(key, node) for key, group in enumerate(groups) for node in group[side]] for side in (0, 1)
+    )
+    return page_rank.link_layers(
+        constant_rows(spark, senders, "key int, source bigint"),
+        constant_rows(spark, receivers, "key int, target bigint"),
+        "key",
+    )
+
+
+@pytest.mark.parametrize("iterations", [0, 7])
+def test_page_rank_equals_plain_iteration(spark, monkeypatch, iterations):
+    monkeypatch.setattr(graphs, "STEPS_PER_PLAN", 4)
+    groups = [([a], [b]) for a, b in [*tangle(0, 30, 80), *path(29, 3), *path(29, 3), (50, 0)]]
+    groups += [([1, 2, 3], [3, 4, 60]), ([70], [70])]
+    ranked = page_rank.page_rank(layers_of(spark, groups), iterations, damping=0.8)
+    assert_same_rows(ranked, plain_page_rank(groups, iterations, damping=0.8))
+
+
+def test_wide_groups_are_ranked_exactly_without_listing_their_pairs(spark):
+    groups = [(range(0, 600), range(400, 1000)), (range(595, 800), range(700, 1100))]
+    groups += [([a], [b]) for a, b in tangle(0, 1200, 900)]
+    layers = layers_of(spark, groups)
+    assert sum(edges.count() for edges in layers) < 5_000
+    ranked = page_rank.page_rank(layers, iterations=3, damping=0.85)
+    assert_same_rows(ranked, plain_page_rank(groups, iterations=3, damping=0.85))
