@@ -71,7 +71,7 @@ def with_latest(rows: DataFrame, series: DataFrame, column: str) -> DataFrame:
     Each quote is repeated for the days on which it holds. That gives at most one row for each day
     that a ledger time can fall on, so the lookup is a bounded broadcast.
     """
-    until = F.lead(F.date_sub("date", 1)).over(series_order("date"))
+    until = F.lead(F.date_sub("date", 1)).over(series_order("date", column))
     spans = series.where(F.col(column).isNotNull() & F.col("date").isNotNull()).select(
         F.greatest("date", F.lit(FIRST_DAY)).alias("first"),
         F.least(until, F.lit(LAST_DAY)).alias("last"),

@@ -38,14 +38,14 @@ def _fields(table: str, has_header: bool = False) -> str:
     return f"(SELECT line_no, string_split(raw_line, ',') AS f FROM {table} WHERE {kept})"
 
 
-_TIME = number("f[3]", "DOUBLE")
+_EPOCH = f"TRY_CAST(floor({number('f[3]', 'DOUBLE')}) AS UINTEGER)::BIGINT"
 
 # The valid lines of each export.
 TX_ROWS = f"""tx_rows AS (
-  SELECT line_no, f[1] AS tx_hash, f[2] AS block_hash, floor({_TIME})::BIGINT AS tx_time,
+  SELECT line_no, f[1] AS tx_hash, f[2] AS block_hash, {_EPOCH} AS tx_time,
          {integer("f[4]")} AS input_count, {integer("f[5]")} AS output_count
   FROM {_fields("tx_lines", has_header=True)}
-  WHERE len(f) = 5 AND {_TIME} >= 0 AND {_TIME} < 4294967296)"""
+  WHERE len(f) = 5 AND tx_time IS NOT NULL)"""
 
 VOUT_ROWS = f"""vout_rows AS (
   SELECT line_no, f[1] AS hash, {number("f[2]", "DECIMAL(16,8)")} AS value_btc,
@@ -60,10 +60,9 @@ VIN_ROWS = f"""vin_rows AS (
 
 BLOCK_ROWS = f"""block_rows AS (
   SELECT line_no, {integer("f[1]", "BIGINT")} AS height, f[2] AS block_hash,
-         floor({_TIME})::BIGINT AS block_time, {number("f[4]", "DOUBLE")} AS difficulty
+         {_EPOCH} AS block_time, {number("f[4]", "DOUBLE")} AS difficulty
   FROM {_fields("block_lines", has_header=True)}
-  WHERE len(f) = 4 AND height IS NOT NULL AND isfinite(difficulty)
-    AND {_TIME} >= 0 AND {_TIME} < 4294967296)"""
+  WHERE len(f) = 4 AND height IS NOT NULL AND block_time IS NOT NULL AND isfinite(difficulty))"""
 
 PRICE_ROWS = f"""price_rows AS (
   SELECT line_no, TRY_CAST(f[1] AS DATE) AS date, {number("f[6]", "DOUBLE")} AS value_usd

@@ -15,7 +15,7 @@ SQL_DEFAULTS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, filling in ``SQL_DEFAULTS`` where nothing else is set."""
+    """Start or join a session without a web UI, using ``SQL_DEFAULTS`` where nothing is set."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     for key, value in SQL_DEFAULTS.items():

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Bounds the work of one batch, and with it the rows that any one key can bring to a task.
 MAX_BYTES_PER_BATCH = 8 * 2**30
 
+# By default Spark passes over a new file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -18,7 +21,9 @@ class Inbox:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stream of its rows; lines of text come as ``raw_line``."""
-        reader = spark.readStream.option("maxBytesPerTrigger", self.max_bytes_per_batch)
+        reader = spark.readStream.options(
+            maxBytesPerTrigger=self.max_bytes_per_batch, maxFileAge=_ANY_AGE
+        )
         if self.schema is None:
             return reader.text(self.path).toDF("raw_line")
         return reader.schema(self.schema).parquet(self.path)

@@ -1,6 +1,7 @@
 """The batch jobs from end to end, on made-up exports small enough to check by hand."""
 
 import json
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -237,10 +238,11 @@ def test_saved_models_score_in_a_later_run(run, tmp_path, sample_dir):
     assert lines_in(tmp_path / "out")[0] == "date,value_usd,linear_prediction,forest_prediction"
 
 
-def test_a_stream_picks_up_new_files_on_each_run(run, tmp_path):
+def test_a_stream_picks_up_new_files_however_old_they_look(run, tmp_path):
     (tmp_path / "inbox").mkdir()
-    for delivery in ("monday", "tuesday"):
-        (tmp_path / "inbox" / delivery).write_text(EXPORTS["transactions"])
+    for day in ("2015-01-01", "2009-01-01"):
+        (tmp_path / "inbox" / day).write_text(EXPORTS["transactions"])
+        os.utime(tmp_path / "inbox" / day, (epoch(day), epoch(day)))
         run("stream-monthly-activity --transactions @inbox --table @live")
     run("export-table --table @live/table --format tuples --output @out")
     months = sorted(lines_in(tmp_path / "out"))
