@@ -15,7 +15,7 @@ from ledgerloom.operators import ledger
 from ledgerloom.operators.labels import undisputed_categories
 from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize, reused
+from ledgerloom.plans.scratch import materialize
 
 _TRAINING_ROWS_PER_PARTITION = 100_000
 _MIN_TRAINING_PARTITIONS = 8
@@ -27,7 +27,7 @@ _ABSENT = -1e6
 
 def address_behaviour(vout: DataFrame, vin: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per ``address``, with numeric features of what it receives and how it spends."""
-    outputs = reused(ledger.distinct_outputs(vout, "address", "value_btc"))
+    outputs = ledger.reused_outputs(vout, "address", "value_btc")
     movements = stack(
         ledger.payments(outputs).withColumn("is_spend", F.lit(False)),
         ledger.spent_outputs(vin, outputs).withColumn("is_spend", F.lit(True)),

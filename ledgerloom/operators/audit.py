@@ -26,9 +26,7 @@ def integrity_audit(
     listed = transactions.groupBy(F.col("tx_hash").alias("hash")).agg(
         copies, F.min("tx_time").alias("earliest"), F.max("tx_time").alias("latest")
     )
-    # One of the joins below implies this filter. Stating it lets both share the shuffle.
-    keyed = vout.where(F.col("hash").isNotNull() & F.col("n").isNotNull())
-    outputs = keyed.groupBy(*OUTPUT_KEY).agg(copies)
+    outputs = reused(vout.groupBy(*OUTPUT_KEY).agg(copies), OUTPUT_KEY)
     made = outputs.groupBy("hash").agg(F.count("*").alias("outputs"), surplus.alias("surplus"))
     is_listed = F.col("copies").isNotNull()
     by_transaction = _checks(
@@ -106,7 +104,7 @@ def transaction_fees(vin: DataFrame, vout: DataFrame) -> DataFrame:
     The fee is given only if the ``status`` is ``complete``: the transaction mints nothing, has an
     output, and the value of every input and output is known.
     """
-    outputs = reused(ledger.distinct_outputs(vout, "value_btc"))
+    outputs = ledger.reused_outputs(vout, "value_btc")
     unknown = F.col("value_btc").isNull().alias("is_unknown")
     unnamed = F.col("tx_hash").isNull() | F.col("vout").isNull()
     parts = stack(

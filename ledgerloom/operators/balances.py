@@ -36,7 +36,7 @@ def address_balances(vout: DataFrame, vin: DataFrame) -> DataFrame:
 def address_statements(vout: DataFrame, vin: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each timed transaction that pays or spends from an address, with the running balance."""
     known = ledger.addressed(ledger.valued(vout))
-    outputs = reused(ledger.distinct_outputs(known, "address", "value_btc"))
+    outputs = ledger.reused_outputs(known, "address", "value_btc")
     movements = stack(
         ledger.payments(outputs).withColumnRenamed("value_btc", "credit"),
         ledger.spent_outputs(vin, outputs).withColumnRenamed("value_btc", "debit"),
@@ -55,7 +55,8 @@ def unspent_outputs(
     vout: DataFrame, vin: DataFrame, transactions: DataFrame, day: date
 ) -> DataFrame:
     """The outputs that existed and were unspent at the end of a UTC day, with their age."""
-    so_far = reused(ledger.transaction_times(transactions.where(within_days("tx_time", end=day))))
+    listed = transactions.where(within_days("tx_time", end=day))
+    so_far = reused(ledger.transaction_times(listed), ["txid"])
     spent = lookup(ledger.spends(vin), so_far, ["txid"]).select(*OUTPUT_KEY).distinct()
     outputs = ledger.distinct_outputs(vout, "address", "value_btc")
     unspent = outputs.join(spent, OUTPUT_KEY, "left_anti")
@@ -86,7 +87,7 @@ def balance_concentration(vout: DataFrame, vin: DataFrame) -> DataFrame:
 
 def address_cohorts(transactions: DataFrame, vout: DataFrame, vin: DataFrame) -> DataFrame:
     """Of the addresses first active in each month, how many are active in each later one."""
-    outputs = reused(ledger.distinct_outputs(ledger.addressed(vout), "address"))
+    outputs = ledger.reused_outputs(ledger.addressed(vout), "address")
     touched = stack(ledger.payments(outputs), lookup(ledger.spends(vin), outputs, OUTPUT_KEY))
     active = (
         ledger.with_time(touched, transactions)

@@ -83,7 +83,7 @@ def _judge_outputs(vout: DataFrame, vin: DataFrame, transactions: DataFrame) ->
 
 def _outputs_in_context(vout: DataFrame, vin: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each output with its transaction's time and inputs, ``is_fresh`` and ``is_payer``."""
-    outputs = reused(ledger.distinct_outputs(vout, "address", "value_btc"))
+    outputs = ledger.reused_outputs(vout, "address", "value_btc")
     payers = reused(
         ledger.spent_outputs(vin, outputs)
         .groupBy("txid", "address")
@@ -94,13 +94,11 @@ def _outputs_in_context(vout: DataFrame, vin: DataFrame, transactions: DataFrame
         vin.where(is_minting()).select("txid", F.lit(True).alias("mints")),
         transactions.select(F.col("tx_hash").alias("txid"), "tx_time"),
     )
-    context = reused(
-        facts.groupBy("txid").agg(
-            F.sum("inputs").alias("inputs"),
-            F.min("least_input").alias("least_input"),
-            F.bool_or("mints").alias("mints"),
-            F.min("tx_time").alias("tx_time"),
-        )
+    context = facts.groupBy("txid").agg(
+        F.sum("inputs").alias("inputs"),
+        F.min("least_input").alias("least_input"),
+        F.bool_or("mints").alias("mints"),
+        F.min("tx_time").alias("tx_time"),
     )
     paid = reused(lookup(ledger.payments(outputs), context, ["txid"], "left"))
     first_paid = paid.groupBy("address").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.addresses import MINTING_HASH, MINTING_INDEX
 from ledgerloom.functions.dates import utc_day
 from ledgerloom.plans.joins import lookup, lookup_selected, narrow
+from ledgerloom.plans.scratch import reused
 
 OUTPUT_KEY = ["hash", "n"]
 
@@ -42,6 +43,11 @@ def distinct_outputs(vout: DataFrame, *columns: str) -> DataFrame:
     return vout.groupBy(*OUTPUT_KEY).agg(*values) if values else vout.select(*OUTPUT_KEY).distinct()
 
 
+def reused_outputs(vout: DataFrame, *columns: str) -> DataFrame:
+    """``distinct_outputs`` for plans that read them twice, as what is paid and what is spent."""
+    return reused(distinct_outputs(vout, *columns), OUTPUT_KEY)
+
+
 def valued(vout: DataFrame) -> DataFrame:
     """The outputs whose value is known."""
     return vout.where(F.col("value_btc").isNotNull())

@@ -11,8 +11,8 @@ from ledgerloom.operators import ledger
 from ledgerloom.operators.donors import outputs_to_address
 from ledgerloom.operators.ledger import OUTPUT_KEY
 from ledgerloom.plans import graphs
-from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize, reused, shared
+from ledgerloom.plans.joins import lookup, narrow
+from ledgerloom.plans.scratch import materialize
 
 
 def donation_ancestry(vout: DataFrame, vin: DataFrame, target: str) -> DataFrame:
@@ -41,41 +41,40 @@ def trace_donated_funds(vout: DataFrame, vin: DataFrame, target: str, hops: int
     if hops < 1:
         raise ValueError("hops must be at least 1")
     positive = vout.where(F.col("value_btc") > 0)
-    outputs = reused(ledger.distinct_outputs(positive, "address", "value_btc"))
-    paid = outputs.groupBy("hash").agg(F.sum("value_btc").alias("paid_btc"))
-    outputs = shared(
-        lookup(outputs, paid, ["hash"]).select(
-            *outputs.columns, ratio("value_btc", "paid_btc").alias("weight")
-        )
+    outputs = ledger.reused_outputs(
+        positive.withColumn("is_target", is_target(target)), "value_btc", "is_target"
     )
-    spent = materialize(
-        ledger.spent_outputs(vin, outputs).select(
+    paid = ledger.payments(outputs).groupBy("txid").agg(F.sum("value_btc").alias("paid_btc"))
+    # What travels between transactions is the traced amount per coin of their outputs.
+    spends = materialize(
+        lookup(ledger.spent_outputs(vin, outputs), paid, ["txid"]).select(
             F.col("hash").alias("source"),
             F.col("txid").alias("target"),
-            "weight",
-            F.when(is_target(target), F.col("value_btc")).alias("target_btc"),
+            ratio("value_btc", "paid_btc").alias("weight"),
+            "is_target",
         )
     )
-    from_target = F.col("target_btc").isNotNull()
-    first_spends = (
-        spent.where(from_target)
+    first_hop = (
+        spends.where("is_target")
         .groupBy(F.col("target").alias("node"))
-        .agg(F.sum("target_btc").cast("double").alias("amount"))
+        .agg(F.sum("weight").alias("amount"))
     )
-    onward = spent.where(~from_target)
-    collected = graphs.unroll(first_spends, partial(graphs.spread, onward), hops - 1)
-
+    onward = partial(graphs.spread, spends.where(~F.col("is_target")))
     # One row per transaction, holding at most ``hops`` amounts.
-    by_transaction = collected.groupBy(F.col("node").alias("hash")).agg(
-        F.collect_list(F.struct((F.col("step") + 1).alias("hop"), "amount")).alias("arrivals")
+    reached = (
+        graphs.unroll(first_hop, onward, hops - 1)
+        .groupBy(F.col("node").alias("hash"))
+        .agg(F.collect_list(F.struct((F.col("step") + 1).alias("hop"), "amount")).alias("arrivals"))
     )
+
+    landing, reached = narrow(positive.where(~is_target(target)), reached, ["hash"])
     return (
-        lookup(outputs.where(~is_target(target)), by_transaction, ["hash"])
-        .select("address", "weight", F.inline("arrivals"))
+        lookup(ledger.distinct_outputs(landing, "address", "value_btc"), reached, ["hash"])
+        .select("address", "value_btc", F.inline("arrivals"))
         .groupBy("hop", or_unknown("address"))
         .agg(
             F.count("*").alias("outputs"),
-            F.sum(F.col("amount") * F.col("weight")).alias("traced_btc"),
+            F.sum(F.col("amount") * F.col("value_btc")).alias("traced_btc"),
         )
     )
 

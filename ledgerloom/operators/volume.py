@@ -21,7 +21,7 @@ def daily_volume_without_change(
 
     Change is what a transaction pays back to an address that it spends from.
     """
-    outputs = reused(ledger.distinct_outputs(vout, "address", "value_btc"))
+    outputs = ledger.reused_outputs(vout, "address", "value_btc")
     spent = lookup(ledger.spends(vin), outputs, ledger.OUTPUT_KEY)
     by_address = (
         stack(
@@ -101,7 +101,7 @@ def monthly_top_receivers(transactions: DataFrame, vout: DataFrame, k: int = 10)
 
 def daily_coin_age(transactions: DataFrame, vout: DataFrame, vin: DataFrame) -> DataFrame:
     """How long the coins spent each day had been held: value times age, and the mean age."""
-    times = reused(ledger.transaction_times(transactions))
+    times = reused(ledger.transaction_times(transactions), ["txid"])
     outputs = ledger.distinct_outputs(ledger.valued(vout), "value_btc")
     dated_outputs = lookup(outputs, times.toDF("hash", "paid_time"), ["hash"])
     held_seconds = F.greatest(F.col("tx_time") - F.col("paid_time"), F.lit(0))

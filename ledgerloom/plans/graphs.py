@@ -31,9 +31,9 @@ def unroll(start: DataFrame, advance: Callable[[DataFrame], DataFrame], steps: i
     Several steps form one plan, so Spark computes each once, and shuffles a table that they all
     join only once.
     """
-    results = [reused(start)]
+    results = [reused(start, ["node"])]
     for _ in range(min(steps, STEPS_PER_PLAN)):
-        results.append(reused(advance(results[-1])))
+        results.append(reused(advance(results[-1]), ["node"]))
     numbered = stack(*(rows.withColumn("step", F.lit(n)) for n, rows in enumerate(results)))
     if steps <= STEPS_PER_PLAN:
         return numbered

@@ -7,7 +7,7 @@ optimizer its true size, so Spark broadcasts it only when it really is small.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -74,13 +74,18 @@ def release(*tables: DataFrame) -> None:
             _remove(table.sparkSession, path)
 
 
-def reused(rows: DataFrame) -> DataFrame:
+def reused(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Prepare rows that several branches of one plan read, so that their shuffles run once.
 
     Spark shares a shuffle only between identical plans, and pushing each branch's own filters and
     columns down into the rows would make them differ. Neither can pass a generator.
+
+    ``keys``, which must not be null, bypass the generator, so the rows stay partitioned by them.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    for key in keys:
+        rows = rows.where(F.isnotnull(key))
+    return rows.select(*keys, F.inline(F.array(others)))
 
 
 def shared(rows: DataFrame) -> DataFrame:

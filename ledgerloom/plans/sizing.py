@@ -15,6 +15,14 @@ def reads_little(rows: DataFrame) -> bool:
     return max(_table_sizes(rows)) <= limit
 
 
+def may_be_skewed(rows: DataFrame) -> bool:
+    """Whether a table behind the rows reaches the size from which Spark splits a partition."""
+    spark = rows.sparkSession
+    threshold = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(threshold)
+    return max(_table_sizes(rows)) > limit
+
+
 def partitions_for(*frames: DataFrame, at_least: int = 2) -> int:
     """A number of partitions for work that adaptive execution cannot or must not resize.
 

@@ -53,9 +53,10 @@ def epoch(day: date | str, seconds: int = 0) -> int:
 
 
 def as_if_large(spark: SparkSession) -> SparkSession:
-    """A session that broadcasts nothing of its own accord."""
+    """A session that broadcasts nothing of its own accord and expects skew everywhere."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1b")
     return session
 
 
