@@ -42,11 +42,12 @@ def address_rank(
     # Numbers stand in for addresses while the links are made and walked; they sort far faster.
     addresses = ledger.addressed(vout).select("address").distinct()
     numbers = materialize(addresses.withColumn("node", F.monotonically_increasing_id()))
-    numbered = shared(lookup(vout, numbers, ["address"]).select("hash", "n", "node"))
-    outputs = numbered.withColumnRenamed("node", "address")
+    outputs = ledger.distinct_outputs(ledger.addressed(vout), "address")
+    numbered = shared(lookup(outputs, numbers, ["address"]).drop("address"))
 
-    senders = ledger.spending_addresses(vin, outputs).distinct().toDF("txid", "source")
-    receivers = ledger.paid_addresses(outputs).distinct().toDF("txid", "target")
+    spent = lookup(ledger.spends(vin), numbered, ledger.OUTPUT_KEY)
+    senders = spent.select("txid", F.col("node").alias("source")).distinct()
+    receivers = ledger.payments(numbered).select("txid", F.col("node").alias("target")).distinct()
     ranks = page_rank(link_layers(senders, receivers, "txid"), iterations, damping)
     return numbers.join(ranks, "node").drop("node")
 
