@@ -34,7 +34,7 @@ def approx_active_addresses(transactions: DataFrame, vout: DataFrame) -> DataFra
         F.col("tx_hash").alias("txid"), utc_month("tx_time").alias("month")
     )
     monthly = (
-        lookup(ledger.paid_addresses(vout), listings.distinct(), ["txid"])
+        lookup(ledger.paid_addresses(vout).distinct(), listings.distinct(), ["txid"])
         .groupBy("month")
         .agg(_address_sketch().alias("sketch"))
     )
