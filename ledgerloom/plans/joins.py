@@ -69,6 +69,19 @@ def side_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
+def tile_grids(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> DataFrame:
+    """The ``_rows`` and ``_columns`` of tiles for each key that needs more than one.
+
+    A key that one side lacks gives no pairs, but its rows are shuffled and so must be spread too.
+    """
+    rows, columns = (
+        F.greatest(F.ceil(F.col(size) / tile_rows), F.lit(1)).alias(name)
+        for name, size in (("_rows", "left_rows"), ("_columns", "right_rows"))
+    )
+    grids = side_sizes(left, right, key).select(key, rows, columns)
+    return grids.where(F.col("_rows") * F.col("_columns") > 1)
+
+
 def pair_up(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """A many-to-many inner join, for results that are the pairs themselves.
 
@@ -77,12 +90,7 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_R
     A row goes to one band of the grid and is copied along it, so each pair meets exactly once.
     """
     left, right = shared(left), shared(right)
-    grids = side_sizes(left, right, key).select(
-        key,
-        F.ceil(F.col("left_rows") / tile_rows).alias("_rows"),
-        F.ceil(F.col("right_rows") / tile_rows).alias("_columns"),
-    )
-    grids = shared(grids.where(F.col("_rows") * F.col("_columns") > 1))
+    grids = shared(tile_grids(left, right, key, tile_rows))
     tile = [key, "_row", "_column"]
     cores = left.sparkSession.sparkContext.defaultParallelism
     partitions = partitions_for(left, right, at_least=cores)

@@ -81,6 +81,11 @@ def test_pairs_of_a_wide_key_meet_once_and_in_many_tasks(tiny_partitions):
     assert max(task_sizes(pairs)) < len(expected) / 6
 
 
+def test_a_hot_key_is_tiled_even_if_the_other_side_lacks_it(spark):
+    others = constant_rows(spark, [[1]], "key bigint")
+    assert joins.tile_grids(hot_rows(spark), others, "key", 1000).collect() == [(0, 20, 1)]
+
+
 def test_reused_rows_are_shuffled_once(large_scale):
     totals = reused(hot_rows(large_scale).groupBy("key").agg(F.min("id").alias("a"), F.max("id")))
     both = totals.where("key < 5").select("a").union(totals.where("key = 7").select("key"))
