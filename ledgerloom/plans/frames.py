@@ -20,6 +20,12 @@ def stack(*frames: DataFrame) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    name = f"_{name}"
+    return unused_name(rows, name) if name in map(str.lower, rows.columns) else name
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a model's weights, as a DataFrame that needs no Python workers."""
     fields = StructType.fromDDL(schema)

@@ -83,27 +83,40 @@ def whole_chains(paths: DataFrame, links: DataFrame) -> DataFrame:
     return paths.select(*links.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """``(node, component)`` for each node with a neighbour; a component is named by some member.
 
     Randomised contraction, after Borůvka and Bögeholz et al. (2020): every node merges into a
     nearby node with a low hash, which shrinks the graph by a constant factor whatever its shape.
     When no edge is left, the merges are replayed backwards.
+
+    If given, ``finish`` finds the components of the last ``finish_at`` edges or fewer.
     """
     merges = []
     edges, size = materialize_counted(_undirected(edges))
     while size:
+        if finish and size <= finish_at:
+            merges.append(materialize(finish(edges)))
+            break
         merged = materialize(_merge_neighbours(edges, seed=len(merges)))
         merges.append(merged)
         previous = edges
         renamed = _rename_nodes(_rename_nodes(edges, "source", merged), "target", merged)
         edges, size = materialize_counted(_undirected(renamed))
         release(previous)
+    if not merges:
+        return edges.toDF("node", "component")
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    while merges:
-        components = _rename_nodes(merges.pop(), "component", components)
-    return components.select("node", "component")
+    release(edges)
+    *earlier, components = merges
+    for merged in reversed(earlier):
+        components = _rename_nodes(merged, "component", components)
+    if earlier:
+        components = materialize(components)
+        release(*merges)
+    return components
 
 
 def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ Two sides that both have one row per key need none of this and use a plain join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.frames import stack
+from ledgerloom.plans.frames import stack, unused_name
 from ledgerloom.plans.scratch import materialize_counted, shared
-from ledgerloom.plans.sizing import may_be_skewed, partitions_for, reads_little
+from ledgerloom.plans.sizing import partitions_for, reads_little
 
 # The most keys that ``narrow`` broadcasts. Each is one 64-bit digest, however long the key.
 MAX_SCREEN_KEYS = 2_000_000
@@ -23,17 +23,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. Neither holds next to an aggregate on the same
     key, which is the usual case. Joining on a digest as well as on the keys gives the join a
-    partitioning of its own. That can cost a shuffle, which is spared if the tables are too small
-    for any partition to be split.
+    partitioning of its own.
     """
-    plain = rows.join(table, keys, how)
-    if not may_be_skewed(plain):
-        return plain
-    digest = _digest(rows, keys)
-    joined = rows.withColumn("_digest", digest).join(
-        table.withColumn("_digest", digest), ["_digest", *keys], how
-    )
-    return joined.drop("_digest")
+    name, digest = unused_name(rows, "digest"), _digest(rows, keys)
+    joined = rows.withColumn(name, digest).join(table.withColumn(name, digest), [name, *keys], how)
+    return joined.drop(name)
 
 
 def narrow(table: DataFrame, selection: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -15,15 +15,7 @@ def reads_little(rows: DataFrame) -> bool:
     return max(_table_sizes(rows)) <= limit
 
 
-def may_be_skewed(rows: DataFrame) -> bool:
-    """Whether a table behind the rows reaches the size from which Spark splits a partition."""
-    spark = rows.sparkSession
-    threshold = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
-    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(threshold)
-    return max(_table_sizes(rows)) > limit
-
-
-def partitions_for(*frames: DataFrame, at_least: int = 2) -> int:
+def partitions_for(*frames: DataFrame, at_least: int = 2, largest: int = _LARGEST_PARTITION) -> int:
     """A number of partitions for work that adaptive execution cannot or must not resize.
 
     It uses all cores as soon as the data allows, and never exceeds the session's own setting.
@@ -31,7 +23,7 @@ def partitions_for(*frames: DataFrame, at_least: int = 2) -> int:
     spark = frames[0].sparkSession
     size = sum(size for rows in frames for size in _table_sizes(rows))
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(size / _SMALLEST_PARTITION))
-    wanted = max(at_least, busy, math.ceil(size / _LARGEST_PARTITION))
+    wanted = max(at_least, busy, math.ceil(size / largest))
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
