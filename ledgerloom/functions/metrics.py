@@ -19,9 +19,19 @@ def r_squared(label: str, prediction: str) -> Column:
 
     It is negative for predictions worse than the mean, which ``regr_r2`` would hide.
     """
-    return 1 - F.try_divide(mean_squared_error(label, prediction), F.var_pop(label))
+    unexplained = F.try_divide(mean_squared_error(label, prediction), F.var_pop(label))
+    return F.when(varies(label), 1 - unexplained)
 
 
 def correlation(x: str, y: str) -> Column:
     """Aggregate: Pearson's correlation of two non-null columns, null if either is constant."""
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), coefficient)
+
+
+def varies(column: Column | str) -> Column:
+    """Aggregate: whether a column has two different values.
+
+    Its variance cannot tell: merging the moments of partitions gives a constant a tiny one.
+    """
+    return F.min(column) < F.max(column)

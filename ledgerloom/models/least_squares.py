@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.metrics import varies
 from ledgerloom.plans.frames import constant_rows
 from ledgerloom.plans.scratch import materialize
 
@@ -35,6 +36,7 @@ def with_fitted_values(
         .agg(
             F.count("*").alias("rows"),
             F.array(*map(F.avg, values)).alias("means"),
+            F.array(*map(varies, values)).alias("varying"),
             F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariances"),
         )
     )
@@ -63,9 +65,10 @@ def _solve(moments: Row) -> list[float]:
     covariance = np.zeros((len(means), len(means)))
     covariance[np.triu_indices(len(means))] = moments.covariances
     covariance += np.triu(covariance, 1).T
+    covariance *= np.outer(moments.varying, moments.varying)
     spread = np.sqrt(np.diag(covariance)[:-1])
     spread[spread == 0] = 1.0
     correlation = covariance[:-1, :-1] / np.outer(spread, spread)
     scaled = np.linalg.lstsq(correlation, covariance[:-1, -1] / spread, rcond=_COLLINEAR)[0]
-    weights = scaled / spread
+    weights = scaled / spread * moments.varying[:-1]
     return [float(means[-1] - weights @ means[:-1]), *weights.tolist()]
