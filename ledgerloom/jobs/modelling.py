@@ -1,6 +1,7 @@
 """From saved daily features and a price file to labelled tables, models and predictions."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -38,9 +39,12 @@ def read_daily_features(spark: SparkSession, path: str) -> DataFrame:
     return read_tuple_text(spark, path, DAILY_FEATURE_SCHEMA)
 
 
-def read_model_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``save_model_table`` wrote, or any CSV with those column names."""
-    return read_csv(spark, path, MODEL_TABLE_SCHEMA)
+def read_model_table(
+    spark: SparkSession, path: str, extra_features: Sequence[str] = ()
+) -> DataFrame:
+    """Read what ``save_model_table`` wrote, or any CSV with those and the extra columns."""
+    extra = (f"`{name}` double" for name in extra_features)
+    return read_csv(spark, path, ", ".join([MODEL_TABLE_SCHEMA, *extra]))
 
 
 def save_model_table(
@@ -65,24 +69,56 @@ def evaluate_price_models(
     seed: int = price.DEFAULT_SEED,
     price_index: int = ADJUSTED_CLOSE,
     mode: str = "error",
+    **settings: Mapping,
+) -> ModelReport:
+    """``evaluate_examples`` for saved daily features and a price file."""
+    examples = _read_examples(spark, features, prices, price_index)
+    return evaluate_examples(examples, output, seed, mode, **settings)
+
+
+def evaluate_model_table(
+    spark: SparkSession,
+    table: str,
+    output: str,
+    seed: int = price.DEFAULT_SEED,
+    mode: str = "error",
+    extra_features: Sequence[str] = (),
+    **settings: Mapping,
+) -> ModelReport:
+    """``evaluate_examples`` for the complete rows of a model table, which may hold other series."""
+    examples = read_model_table(spark, table, extra_features).dropna()
+    return evaluate_examples(examples, output, seed, mode, extra_features, **settings)
+
+
+def evaluate_examples(
+    examples: DataFrame,
+    output: str,
+    seed: int = price.DEFAULT_SEED,
+    mode: str = "error",
+    extra_features: Sequence[str] = (),
+    **settings: Mapping,
 ) -> ModelReport:
     """Fit both models on four fifths of the days, and save their predictions for the rest.
 
+    The earliest day always trains. ``settings`` are passed to ``PriceModels.fit``.
+
     ``output/linear`` is CSV of prediction, price, features and date. ``output/forest`` holds the
     printed tuples ``(price, prediction, date)``.
     """
+    spark = examples.sparkSession
     for name in PREDICTIONS:
         check_output(spark, f"{output}/{name}", mode)
-    examples = _read_examples(spark, features, prices, price_index)
-    split = materialize(price.train_test_split(examples, seed))
-    models = PriceModels.fit(split.where(~F.col("is_test")), seed)
+    examples = materialize(examples)
+    is_later = F.col("date") > examples.agg(F.min("date")).first()[0]
+    split = examples.withColumn("is_test", price.is_test_day(seed) & is_later)
+    models = PriceModels.fit(split.where(~F.col("is_test")), seed, extra_features, **settings)
     scored = price.score(models, split)
 
     held_out = scored.where("is_test")
     linear = held_out.select(
         F.col(PREDICTIONS["linear"]).alias("prediction"),
         LABEL,
-        F.array(*price.LINEAR_FEATURES).alias("features"),
+        F.array(*price.LINEAR_FEATURES, *extra_features).alias("features"),
         "date",
     )
     forest = held_out.select(LABEL, PREDICTIONS["forest"], "date")

@@ -4,9 +4,10 @@ Randomly held-out days lie between training days, so this measures interpolation
 days that come later, see ``ledgerloom.models.forecasts``.
 """
 
+from functools import partial
+from statistics import fmean
+
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from ledgerloom.functions.metrics import mean_squared_error, r_squared
 from ledgerloom.models import price
 from ledgerloom.models.price import LABEL, PREDICTIONS, PriceModels
 from ledgerloom.operators.series import series_order
-from ledgerloom.plans.frames import constant_rows
+from ledgerloom.plans.frames import concurrently, constant_rows
 from ledgerloom.plans.scratch import materialize, materialize_counted
 
 # The (penalty, L1 share) settings that cross-validation chooses from.
@@ -52,9 +53,10 @@ def compare_models(examples: DataFrame) -> DataFrame:
 
 
 def linear_coefficients(examples: DataFrame) -> DataFrame:
-    """The linear model's weights and intercept; they are null if no day trains."""
+    """The linear model's weights and intercept; they are zero if no day trains."""
     train, days = _training_days(examples)
-    unfitted = [(term, None, None) for term in (*price.FEATURE_NAMES.values(), "intercept")]
+    unfitted = [(term, 0.0, None) for term in price.FEATURE_NAMES.values()]
+    unfitted.append(("intercept", 0.0, 1.0))
     terms = price.linear_terms(price.fit_linear(train)) if days else unfitted
     return constant_rows(train.sparkSession, terms, "term string, weight double, train_mean double")
 
@@ -90,10 +92,13 @@ def forest_feature_importance(examples: DataFrame) -> DataFrame:
 
 
 def tune_linear_model(examples: DataFrame, folds: int = 3) -> DataFrame:
-    """Cross-validate ``PENALTY_GRID``, dealing the days into folds in date order."""
+    """Cross-validate ``PENALTY_GRID``, dealing the days into folds in date order.
+
+    The error is the mean over the folds that have days both inside and outside, null if none has.
+    """
     position = F.row_number().over(series_order("date")) - 1
     dealt, days = materialize_counted(examples.withColumn("fold", position % folds))
-    errors = _cross_validate(dealt, min(folds, days)) if days > 1 else [None] * len(PENALTY_GRID)
+    errors = _cross_validate(dealt, days)
     results = list(zip(errors, PENALTY_GRID, strict=True))
     _, best = min(results)
     return constant_rows(
@@ -123,21 +128,21 @@ def _shuffle_each_feature(days: DataFrame) -> DataFrame:
     )
 
 
-def _cross_validate(dealt: DataFrame, folds: int) -> list[float]:
+def _cross_validate(dealt: DataFrame, days: int) -> list[float | None]:
+    """The mean error of each setting of ``PENALTY_GRID``."""
     *preparation, regression = price.linear_pipeline(max_iterations=100).getStages()
-    # The regression standardises again within each fold, so scaling once leaks nothing.
-    prepared = Pipeline(stages=preparation).fit(dealt).transform(dealt)
-    validator = CrossValidator(
-        estimator=regression,
-        estimatorParamMaps=[
-            {regression.regParam: penalty, regression.elasticNetParam: l1_share}
-            for penalty, l1_share in PENALTY_GRID
-        ],
-        evaluator=RegressionEvaluator(
-            labelCol=LABEL, predictionCol=PREDICTIONS["linear"], metricName="mse"
-        ),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(PENALTY_GRID),
-    )
-    return [float(error) for error in validator.fit(prepared).avgMetrics]
+
+    def split(fold: int) -> tuple[DataFrame, DataFrame]:
+        train, test = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
+        scaling = Pipeline(stages=preparation).fit(train)
+        return scaling.transform(train), scaling.transform(test)
+
+    def validate(penalty: float, l1_share: float) -> float | None:
+        setting = {regression.regParam: penalty, regression.elasticNetParam: l1_share}
+        scored = (regression.fit(train, setting).transform(test) for train, test in splits)
+        error = mean_squared_error(LABEL, PREDICTIONS["linear"])
+        return fmean(test.agg(error).first()[0] for test in scored) if splits else None
+
+    sizes = sorted(dealt.groupBy("fold").count().collect())
+    splits = [split(fold) for fold, size in sizes if size < days]
+    return concurrently(dealt.sparkSession, *(partial(validate, *s) for s in PENALTY_GRID))

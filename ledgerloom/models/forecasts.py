@@ -47,9 +47,13 @@ def forecast_error_by_horizon(
 
 
 def error_by_volatility(
-    features: DataFrame, prices: DataFrame, cutoff: date = CUTOFF, window_days: int = 30
+    features: DataFrame,
+    prices: DataFrame,
+    cutoff: date = CUTOFF,
+    window_days: int = 30,
+    buckets: int = 4,
 ) -> DataFrame:
-    """The same-day models' error after the cutoff, by quartile of volatility, calmest first."""
+    """The same-day models' error after the cutoff, in equal groups by volatility, calmest first."""
     market = price_volatility(prices, window_days).withColumn(
         "naive_prediction", F.lag(LABEL).over(series_order("date"))
     )
@@ -57,7 +61,7 @@ def error_by_volatility(
     later = F.col("date") > cutoff
     return (
         _forecast(examples.where(~later), examples.where(later & F.isnotnull("volatility")))
-        .withColumn("quartile", F.ntile(4).over(series_order("volatility", "date")))
+        .withColumn("quartile", F.ntile(buckets).over(series_order("volatility", "date")))
         .groupBy("quartile")
         .agg(F.count("*").alias("days"), F.avg("volatility").alias("mean_volatility"), *_errors())
     )

@@ -4,7 +4,7 @@
 reads them many times, so they should be a stored table and not a plan over the ledger.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -104,7 +104,13 @@ def fit_linear(train: DataFrame, **settings) -> PipelineModel:
 def fit_forest(train: DataFrame, **settings) -> PipelineModel:
     """Fit ``forest_pipeline``. The same examples and seed always give the same forest."""
     arranged = train.repartition(_TRAINING_PARTITIONS, "date").sortWithinPartitions("date", LABEL)
-    return forest_pipeline(**settings).fit(arranged)
+    pipeline = forest_pipeline(**settings)
+    model = pipeline.fit(arranged)
+    trees = model.stages[-1]._java_obj.trees()
+    if all(tree.rootNode().impurityStats().count() for tree in trees):
+        return model
+    # From a handful of days a tree can draw none at all, and would then predict a price of zero.
+    return pipeline.fit(arranged, {pipeline.getStages()[-1].bootstrap: False})
 
 
 def predict(model: PipelineModel, days: DataFrame) -> DataFrame:
@@ -137,11 +143,24 @@ class PriceModels:
     forest: PipelineModel
 
     @classmethod
-    def fit(cls, train: DataFrame, seed: int = DEFAULT_SEED) -> "PriceModels | None":
-        """Fit both models side by side. Returns None if there is nothing to learn from."""
+    def fit(
+        cls,
+        train: DataFrame,
+        seed: int = DEFAULT_SEED,
+        extra_features: Sequence[str] = (),
+        linear: Mapping | None = None,
+        forest: Mapping | None = None,
+    ) -> "PriceModels | None":
+        """Fit both models side by side. Returns None if there is nothing to learn from.
+
+        Both also learn from the ``extra_features``. ``linear`` and ``forest`` hold further
+        arguments of ``linear_pipeline`` and ``forest_pipeline``.
+        """
         if train.isEmpty():
             return None
-        fits = (lambda: fit_linear(train), lambda: fit_forest(train, seed=seed))
+        linear = {"features": [*LINEAR_FEATURES, *extra_features], **(linear or {})}
+        forest = {"features": [*FOREST_FEATURES, *extra_features], "seed": seed, **(forest or {})}
+        fits = (partial(fit_linear, train, **linear), partial(fit_forest, train, **forest))
         return cls(*concurrently(train.sparkSession, *fits))
 
     @classmethod

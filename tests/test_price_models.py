@@ -155,3 +155,22 @@ def test_the_model_report_agrees_with_the_saved_predictions(spark, sample_dir, e
     *weights, intercept = report.linear_weights.values()
     assert np.dot(features, weights) + intercept == pytest.approx(predictions)
     assert mse(labels, predictions) == pytest.approx(linear_errors["mse"])
+
+
+@pytest.mark.parametrize(("count", "error"), [(1, None), (2, 25.0)])
+def test_cross_validation_averages_the_folds_that_can_be_scored(spark, count, error):
+    rows = sorted(evaluation.tune_linear_model(made_up_examples(spark, count)).collect())
+    assert [(row.cv_mse, row.is_best) for row in rows] == [(error, n == 0) for n in range(7)]
+
+
+def test_weights_are_zero_if_no_day_trains(spark):
+    terms = evaluation.linear_coefficients(made_up_examples(spark, 0)).collect()
+    assert [term[1:] for term in terms] == [(0, None)] * 5 + [(0, 1)]
+
+
+def test_one_day_trains_even_if_the_split_holds_out_all(spark, tmp_path):
+    held_out = made_up_examples(spark, 20).where(price.is_test_day(price.DEFAULT_SEED))
+    report = modelling.evaluate_examples(held_out, str(tmp_path))
+    first, *later = sorted(report.predictions.collect())
+    assert not first.is_test
+    assert {row[2:] for row in later} == {(True, first[LABEL], first[LABEL])}
