@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.addresses import MINTING_HASH, MINTING_INDEX
 from ledgerloom.functions.dates import utc_day
-from ledgerloom.plans.joins import lookup, lookup_selected, narrow
+from ledgerloom.plans.joins import lookup, lookup_all, lookup_selected, narrow
 from ledgerloom.plans.scratch import reused
 
 OUTPUT_KEY = ["hash", "n"]
@@ -80,7 +80,7 @@ def spends(vin: DataFrame) -> DataFrame:
 
 def resolve_inputs(vin: DataFrame, vout: DataFrame) -> DataFrame:
     """Give each input the address and value of the output it spends. Repeated rows multiply."""
-    return lookup(spends(vin), vout, OUTPUT_KEY).select(
+    return lookup_all(spends(vin), vout, OUTPUT_KEY).select(
         "txid", F.col("hash").alias("tx_hash"), F.col("n").alias("vout"), "address", "value_btc"
     )
 
@@ -119,4 +119,4 @@ def timestamp_outputs(vout: DataFrame, transactions: DataFrame) -> DataFrame:
     listings = transactions.where(F.col("tx_time").isNotNull()).select(
         F.col("tx_hash").alias("hash"), "tx_time", utc_day("tx_time").alias("date")
     )
-    return lookup(vout, listings, ["hash"])
+    return lookup_all(vout, listings, ["hash"])

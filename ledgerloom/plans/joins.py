@@ -16,6 +16,10 @@ MAX_SCREEN_KEYS = 2_000_000
 # ``pair_up`` joins tiles of about this many rows from each side.
 TILE_ROWS = 1_000
 
+# ``lookup_all`` tiles the keys that its table holds more often than this, and in smaller tiles.
+MAX_FAN_OUT = 64
+_FAN_OUT_TILE_ROWS = 128
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is able to split over many tasks.
@@ -87,7 +91,7 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_R
     grids = shared(tile_grids(left, right, key, tile_rows))
     tile = [key, "_row", "_column"]
     cores = left.sparkSession.sparkContext.defaultParallelism
-    partitions = partitions_for(left, right, at_least=cores)
+    partitions = partitions_for(left, right, at_least=4 * cores)
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         bands, copies = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
@@ -103,6 +107,44 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_R
     return pairs.drop("_row", "_column")
 
 
+def lookup_all(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner ``lookup`` in a table that may repeat a key, or a whole row, any number of times.
+
+    The table's keys are counted first. Ordinary keys take one join. The others would multiply the
+    rows of a single task, so they go through ``pair_up``.
+    """
+    digest, table = _digest(rows, keys), table.dropna(subset=keys)
+    counted = table.groupBy(digest.alias("_hot")).count()
+    hot, hot_keys = materialize_counted(counted.where(F.col("count") > MAX_FAN_OUT).select("_hot"))
+    if not hot_keys:
+        return lookup(rows, table, keys)
+
+    def part(side: DataFrame, how: str) -> DataFrame:
+        return lookup(side.withColumn("_hot", digest), hot, ["_hot"], how).drop("_hot")
+
+    key = F.struct(*keys).cast(rows.select(*keys).schema.toNullable())
+    left, right = (
+        _numbered_copies(part(side, "left_semi"), name).withColumn("_key", key).drop(*keys)
+        for side, name in ((rows, "_left"), (table, "_right"))
+    )
+    tiled = pair_up(left, right, "_key", _FAN_OUT_TILE_ROWS).select("_key.*", "*")
+    ordinary = lookup(part(rows, "left_anti"), part(table, "left_anti"), keys)
+    return stack(ordinary, tiled.select(*ordinary.columns))
+
+
+def _numbered_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Number equal rows from 0, so that they hash apart. They are counted, spread and repeated."""
+    runs = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(TILE_ROWS))
+    numbers = F.sequence("_first", F.least(F.col("_first") + TILE_ROWS, "_copies") - 1)
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(runs))
+        .repartition(partitions_for(rows), "_first", *rows.columns)
+        .select(*rows.columns, F.explode(numbers).alias(name))
+    )
+
+
 def _digest(typed_like: DataFrame, keys: list[str]) -> Column:
     """A 64-bit hash of the keys that agrees on both sides even if their integer widths differ."""
     types = dict(typed_like.dtypes)

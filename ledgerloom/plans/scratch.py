@@ -50,9 +50,9 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, store them, and return the stored table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows now, store them, and return the stored table, in ``spark`` if given."""
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)

@@ -15,13 +15,18 @@ def reads_little(rows: DataFrame) -> bool:
     return max(_table_sizes(rows)) <= limit
 
 
+def source_bytes(*frames: DataFrame) -> int:
+    """The compressed size of all tables behind the frames."""
+    return sum(size for rows in frames for size in _table_sizes(rows))
+
+
 def partitions_for(*frames: DataFrame, at_least: int = 2, largest: int = _LARGEST_PARTITION) -> int:
     """A number of partitions for work that adaptive execution cannot or must not resize.
 
     It uses all cores as soon as the data allows, and never exceeds the session's own setting.
     """
     spark = frames[0].sparkSession
-    size = sum(size for rows in frames for size in _table_sizes(rows))
+    size = source_bytes(*frames)
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(size / _SMALLEST_PARTITION))
     wanted = max(at_least, busy, math.ceil(size / largest))
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
@@ -44,6 +45,12 @@ def mse(labels, predictions) -> float:
     return float(np.mean((np.asarray(labels) - np.asarray(predictions)) ** 2))
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows that each task of the last stage makes."""
+    whole_rows = F.count(F.to_json(F.struct(*rows.columns)))
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).agg(whole_rows).collect()]
+
+
 def assert_same_rows(actual, expected, rel_tol: float = 1e-9) -> None:
     """Both hold the same rows in any order; floats may differ in their last digits."""
     if isinstance(actual, DataFrame):

@@ -8,10 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import joins, ranking
+from ledgerloom.operators import ledger
+from ledgerloom.plans import buckets, joins, ranking
 from ledgerloom.plans.frames import constant_rows
-from ledgerloom.plans.scratch import reused
-from tests.comparison import assert_same_rows
+from ledgerloom.plans.scratch import materialize, reused
+from ledgerloom.sources.tables import INPUT_SCHEMA, OUTPUT_SCHEMA, TRANSACTION_SCHEMA
+from tests.comparison import assert_same_rows, task_sizes
 
 ROWS = 60_000
 
@@ -33,11 +35,6 @@ def hot_rows(spark):
     return spark.range(ROWS, numPartitions=16).withColumns({"key": key, "payload": payload})
 
 
-def task_sizes(rows):
-    whole_rows = F.count(F.to_json(F.struct(*rows.columns)))
-    return [size for _, size in rows.groupBy(F.spark_partition_id()).agg(whole_rows).collect()]
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_in_an_aggregate_splits_the_hot_key(tiny_partitions, how):
     rows = hot_rows(tiny_partitions)
@@ -81,6 +78,30 @@ def test_pairs_of_a_wide_key_meet_once_and_in_many_tasks(tiny_partitions):
     assert max(task_sizes(pairs)) < len(expected) / 6
 
 
+@pytest.mark.parametrize("join", ["resolve_inputs", "timestamp_outputs"])
+def test_copies_on_both_sides_are_paired_in_many_tasks(spark, join):
+    hashes = ["hot"] * 2_000 + ["a", "b", "b"]
+    vout = constant_rows(spark, [(name, None, 0, "{A}") for name in hashes], OUTPUT_SCHEMA)
+    vin = constant_rows(spark, [("t", name, 0) for name in [*hashes, None]], INPUT_SCHEMA)
+    listings = constant_rows(spark, [(name, "b", 5, 1, 1) for name in hashes], TRANSACTION_SCHEMA)
+    if join == "resolve_inputs":
+        pairs = ledger.resolve_inputs(vin, vout).withColumnRenamed("tx_hash", "hash")
+    else:
+        pairs = ledger.timestamp_outputs(vout, listings)
+    made = pairs.groupBy("hash", F.spark_partition_id().alias("task")).count().toPandas()
+    assert made.groupby("hash")["count"].sum().to_dict() == {"hot": 4_000_000, "a": 1, "b": 4}
+    assert made.groupby("task")["count"].sum().max() < 1_000_000
+
+
+def test_a_small_selection_reads_few_buckets(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 100_000)
+    table = buckets.BucketedTable.store(materialize(hot_rows(spark)), "id")
+    near = table.near(spark.range(2), "id")
+    assert {0, 1} <= (found := {row.id for row in near.collect()}) and len(found) < ROWS / 10
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*_bucket", plan)
+
+
 def test_a_hot_key_is_tiled_even_if_the_other_side_lacks_it(spark):
     others = constant_rows(spark, [[1]], "key bigint")
     assert joins.tile_grids(hot_rows(spark), others, "key", 1000).collect() == [(0, 20, 1)]
