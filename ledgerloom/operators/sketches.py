@@ -7,7 +7,7 @@ from ledgerloom.functions.amounts import AMOUNT, from_units, to_units
 from ledgerloom.functions.dates import utc_month
 from ledgerloom.operators import ledger
 from ledgerloom.plans.frames import stack
-from ledgerloom.plans.joins import lookup, lookup_selected, narrow
+from ledgerloom.plans.joins import lookup, narrow
 from ledgerloom.plans.scratch import reused, shared
 
 # Distinct counts use 2^14 buckets: a standard error of 0.8%, and all but exact for small sets.
@@ -94,8 +94,8 @@ def approx_donor_counts(vout: DataFrame, vin: DataFrame, recipients: DataFrame)
     """
     candidates, recipients = narrow(ledger.paid_addresses(vout), recipients, ["address"])
     paid = shared(lookup(candidates.distinct(), recipients, ["address"]))
-    inputs = lookup_selected(vin, paid.select("txid").distinct(), ["txid"])
-    senders = reused(ledger.spending_addresses(inputs, vout).distinct())
+    spent = ledger.outputs_spent_by(paid.select("txid").distinct(), vin, ledger.addressed(vout))
+    senders = reused(spent.select("txid", "address").distinct())
     sketches = senders.groupBy("txid").agg(_address_sketch().alias("sketch"))
     marked = paid.join(senders.withColumn("itself", F.lit(1)), ["txid", "address"], "left")
     others = _merged_estimate() - F.coalesce(F.max("itself"), F.lit(0))

@@ -11,16 +11,22 @@ from ledgerloom.operators.donors import gifts
 from ledgerloom.plans.graphs import connected_components
 from ledgerloom.plans.joins import lookup, lookup_selected
 from ledgerloom.plans.ranking import top_k
-from ledgerloom.plans.scratch import materialize, reused, shared
+from ledgerloom.plans.scratch import materialize, release, reused, shared
 
 
 def wallet_clusters(vout: DataFrame, vin: DataFrame) -> DataFrame:
     """``(address, wallet, wallet_size)`` for every address; the least address names the wallet."""
-    spenders = reused(ledger.spending_addresses(vin, vout).distinct())
+    spent = materialize(ledger.spending_addresses(vin, vout).distinct())
+    # Numbers stand in for addresses while the graph is contracted; they are far smaller.
+    numbers = materialize(
+        spent.select("address").distinct().withColumn("node", F.monotonically_increasing_id())
+    )
+    spenders = reused(lookup(spent, numbers, ["address"]).select("txid", "node"))
     # Linking a transaction's addresses to one of them connects as much as linking all pairs.
-    anchors = spenders.groupBy("txid").agg(F.min("address").alias("target"))
-    links = lookup(spenders, anchors, ["txid"]).select(F.col("address").alias("source"), "target")
-    members = materialize(connected_components(links).withColumnRenamed("node", "address"))
+    anchors = spenders.groupBy("txid").agg(F.min("node").alias("target"))
+    links = lookup(spenders, anchors, ["txid"]).select(F.col("node").alias("source"), "target")
+    members = reused(connected_components(links).join(numbers, "node").drop("node"))
+    release(spent)
     wallets = members.groupBy("component").agg(
         F.min("address").alias("wallet"), F.count("*").alias("wallet_size")
     )

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.frames import stack
+from ledgerloom.plans.frames import concurrently, stack
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import materialize, materialize_counted, release, reused
 
@@ -24,6 +24,9 @@ STEPS_PER_PASS = 6
 # A search that outlasts this many passes is in long chains, where shortcuts repay their cost.
 PASSES_BEFORE_SHORTCUTS = 3
 
+# ``spreader`` never splits a node with at most this many edges.
+MIN_HUB_EDGES = 10_000
+
 
 def unroll(start: DataFrame, advance: Callable[[DataFrame], DataFrame], steps: int) -> DataFrame:
     """``start`` and what ``advance`` makes of it again and again, numbered from 0 in ``step``.
@@ -45,11 +48,42 @@ def unroll(start: DataFrame, advance: Callable[[DataFrame], DataFrame], steps: i
 
 def spread(edges: DataFrame, amounts: DataFrame) -> DataFrame:
     """Pass each node's ``amount`` along its edges, times their ``weight``, and sum what arrives."""
-    return (
-        _leave(amounts, edges)
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
-    )
+    return _arrive(_leave(amounts, edges))
+
+
+def spreader(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``spread`` along stored edges that are used many times, with hubs split beforehand.
+
+    Adaptive execution judges skew by compressed bytes, and the edges of a hub compress too well.
+    """
+    leave = split_hubs(edges)
+    return lambda amounts: _arrive(leave(amounts))
+
+
+def split_hubs(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from nodes to the edges that leave them, in which no task gets a whole hub.
+
+    A hub has more edges than a quarter of a task's share. They are dealt into shards of that size,
+    and its node is copied to each. There are at most four hubs per task, so they are broadcast.
+    """
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_edges = max(MIN_HUB_EDGES, edges.count() / (4 * tasks))
+    shards = edges.groupBy("source").agg(F.ceil(F.count("*") / shard_edges).alias("shards"))
+    hubs, hub_count = materialize_counted(shards.where(F.col("shards") > 1))
+    if not hub_count:
+        return partial(_leave, edges=edges)
+
+    def sharded(rows: DataFrame, shard: Column) -> DataFrame:
+        counted = rows.join(F.broadcast(hubs), "source", "left").fillna(1, ["shards"])
+        return counted.withColumn("shard", shard).drop("shards")
+
+    def leave(nodes: DataFrame) -> DataFrame:
+        dealt = sharded(edges, F.pmod(F.xxhash64("target"), "shards"))
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        copied = sharded(nodes.withColumnRenamed("node", "source"), every_shard)
+        return lookup(dealt, copied, ["source", "shard"]).drop("shard")
+
+    return leave
 
 
 def jump_tables(links: DataFrame) -> list[DataFrame]:
@@ -123,31 +157,35 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, hops)`` for every node that can be reached from a start ``node``, at any depth.
 
     Each pass takes several steps from the frontier. Distances up to that of the nearest frontier
-    node are then final, and the edges into those nodes leave the graph.
+    node are then final. The edges are stored once; if the search goes deep, shortcuts through the
+    part that is left are added, and they are renewed whenever the number of passes has tripled.
     """
-    edges = edges.withColumn("length", F.lit(1))
+    edges = routes = materialize(edges.withColumn("length", F.lit(1)))
     best = materialize(starts.distinct().withColumn("hops", F.lit(0)))
-    frontier, settled = best, []
+    frontier, settled, shortcuts = best, [], []
+    passes, shortcuts_due = 0, PASSES_BEFORE_SHORTCUTS
     while (horizon := frontier.agg(F.min("hops")).first()[0]) is not None:
         settled.append(best.where(F.col("hops") <= horizon))
-        finished = settled[-1].select(F.col("node").alias("target"))
-        previous = edges
-        edges = materialize(lookup(edges, finished, ["target"], "left_anti"))
-        release(previous)
-        if len(settled) == PASSES_BEFORE_SHORTCUTS + 1:
-            edges = _with_shortcuts(edges)
-
-        found = unroll(frontier, partial(_relax, edges), STEPS_PER_PASS).where(F.col("step") > 0)
+        if len(settled) > STEPS_PER_PLAN:
+            settled = [materialize(stack(*settled))]
+        finished = stack(*settled).select("node")
+        if passes == shortcuts_due:
+            release(*shortcuts)
+            shortcuts = _shortcuts(lookup(edges, finished.toDF("target"), ["target"], "left_anti"))
+            routes, shortcuts_due = stack(edges, *shortcuts), 3 * shortcuts_due
+
+        found = unroll(frontier, partial(_relax, routes), STEPS_PER_PASS).where(F.col("step") > 0)
         tentative = best.where(F.col("hops") > horizon).withColumn("step", F.lit(0))
         stepped = materialize(
             stack(tentative, found)
             .groupBy("node")
             .agg(F.min(F.struct("hops", "step")).alias("best"))
+            .join(finished, "node", "left_anti")
             .select("node", "best.*")
         )
-        best = stepped.drop("step")
+        best, passes = stepped.drop("step"), passes + 1
         frontier = stepped.where(F.col("step") == STEPS_PER_PASS).drop("step")
-    release(edges)
+    release(edges, *shortcuts)
     return stack(*settled, best)
 
 
@@ -156,6 +194,11 @@ def _leave(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"])
 
 
+def _arrive(leaving: DataFrame) -> DataFrame:
+    arriving = F.sum(F.col("amount") * F.col("weight")).alias("amount")
+    return leaving.groupBy(F.col("target").alias("node")).agg(arriving)
+
+
 def _relax(edges: DataFrame, reached: DataFrame) -> DataFrame:
     """The least ``hops`` to each node that lies one edge beyond those reached."""
     return (
@@ -209,10 +252,24 @@ def _rename_nodes(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
 
 
-def _with_shortcuts(edges: DataFrame) -> DataFrame:
-    """Replace the edges by a table that also has real paths of 2, 4, 8, ... as single edges."""
-    one_way = edges.groupBy("source").agg(F.min("target").alias("target"), F.lit(1).alias("length"))
-    jumps = jump_tables(one_way)
-    extended = materialize(stack(edges, *jumps[1:]))
-    release(edges, *jumps)
-    return extended
+def _shortcuts(edges: DataFrame) -> list[DataFrame]:
+    """Tables of real paths of 2, 4, 8, ... edges, along two choices of one edge per node.
+
+    Going forward, each node follows one edge that is not a dead end, which crosses chains that
+    other paths run into. Going backward, each node follows one edge that leads to it, which crosses
+    chains with side branches of any depth.
+    """
+    onward = edges.select(F.col("source").alias("target")).distinct()
+    through = materialize(lookup(edges, onward, ["target"]).select("source", "target"))
+
+    def jumps(start: str, end: str) -> DataFrame:
+        links = through.groupBy(start).agg(F.min(end), F.lit(1)).toDF("source", "target", "length")
+        tables = jump_tables(links)
+        stored = materialize(stack(links.limit(0), *tables[1:]).toDF(start, end, "length"))
+        release(*tables)
+        return stored
+
+    directions = partial(jumps, "source", "target"), partial(jumps, "target", "source")
+    shortcuts = concurrently(edges.sparkSession, *directions)
+    release(through)
+    return shortcuts

@@ -5,13 +5,14 @@ the other. The weights of all ways from one node to another add up to 1 if the f
 second, and to 0 if not. A plain graph is a single layer. Nodes are numbers from 0 up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.frames import stack
-from ledgerloom.plans.graphs import spread, unroll
+from ledgerloom.plans.graphs import spread, spreader, unroll
 from ledgerloom.plans.joins import lookup, pair_up, side_sizes
 from ledgerloom.plans.scratch import materialize, materialize_counted, release
 
@@ -23,34 +24,41 @@ def link_layers(senders: DataFrame, receivers: DataFrame, key: str) -> list[Data
     """Link each distinct ``(key, source)`` to each distinct ``(key, target)`` other than itself.
 
     A wide group becomes a relay node, with edges from its senders and to its receivers. Each
-    sender uses the relay of its widest group, and gets direct edges only to those receivers of its
-    other groups that the relay does not reach. So every link still counts exactly once.
+    sender uses the relay of its widest group. Senders with the same set of wide groups form a
+    *circle*, whose relay leads to the receivers that the first does not reach. Direct edges go only
+    to the receivers of narrow groups that neither reaches. So every link counts exactly once.
     """
     senders, receivers = materialize(senders), materialize(receivers)
     wide, wide_groups = materialize_counted(
         side_sizes(senders, receivers, key)
         .where(F.least("left_rows", "right_rows") > WIDE_GROUP)
-        .withColumn("relay", -1 - F.monotonically_increasing_id())
+        .withColumn("relay", -1 - 2 * F.monotonically_increasing_id())
     )
     if not wide_groups:
         return [materialize(_edges(_pairs(senders, receivers, key)))]
 
-    reached = materialize(lookup(receivers, wide, [key]).select("relay", "target"))
-    homes = materialize(
-        lookup(senders, wide, [key])
-        .groupBy("source")
-        .agg(F.max(F.struct("right_rows", "relay", key)).alias("widest"))
-        .select("source", "widest.*")
+    sent = materialize(lookup(senders, wide, [key]))
+    homes = _homes(sent)
+    in_use = wide.join(homes.select("relay").distinct(), "relay")
+    from_home = materialize(lookup(receivers, in_use, [key]).select("relay", "target"))
+    founders = homes.where(F.col("circle") == _circle_of(F.col("source")))
+    other_groups = lookup(sent.withColumnRenamed("relay", "other"), founders, ["source"]).where(
+        F.col("other") != F.col("relay")
     )
-    pairs = _pairs(senders.join(homes, [key, "source"], "left_anti"), receivers, key)
-    with_relay = lookup(pairs, homes, ["source"], "left")
-    reaching_itself = homes.withColumn("target", F.col("source")).join(reached, ["relay", "target"])
+    further = pair_up(other_groups.select(key, "relay", "circle"), receivers, key)
+    from_circle = lookup(further, from_home, ["relay", "target"], "left_anti")
+    from_circle = from_circle.select(F.col("circle").alias("relay"), "target").distinct()
+    reached = stack(from_home, materialize(from_circle))
+
+    narrow_pairs = _pairs(lookup(senders, wide, [key], "left_anti"), receivers, key)
+    direct = lookup(narrow_pairs, homes, ["source"], "left")
+    for relay in ("relay", "circle"):
+        direct = lookup(direct, reached.toDF(relay, "target"), [relay, "target"], "left_anti")
+    relays = F.explode(F.array_compact(F.array("relay", "circle"))).alias("relay")
+    relayed = homes.select("source", F.col("source").alias("target"), relays)
+    reaching_itself = relayed.join(reached, ["relay", "target"])
     first = materialize(
-        stack(
-            _edges(lookup(with_relay, reached, ["relay", "target"], "left_anti")),
-            _edges(homes, target="relay"),
-            _edges(reaching_itself, weight=-1),
-        )
+        stack(_edges(direct), _edges(relayed, target="relay"), _edges(reaching_itself, weight=-1))
     )
     already_there = first.where(F.col("target") >= 0).select("target").distinct()
     second = stack(_edges(reached, source="relay"), _edges(already_there, source="target"))
@@ -77,8 +85,9 @@ def page_rank(layers: Sequence[DataFrame], iterations: int, damping: float) -> D
     ones = nodes.select("node", F.lit(1.0).alias("amount"))
     steps = range(iterations + 1)
     by_step = [F.sum(F.when(F.col("step") == s, F.col("amount")).otherwise(0.0)) for s in steps]
+    spreaders = [spreader(edges) for edges in (shares, *rest)]
     delivered = materialize(
-        unroll(ones, lambda amounts: _follow([shares, *rest], amounts), iterations)
+        unroll(ones, partial(_follow, spreaders), iterations)
         .groupBy("node")
         .agg(F.array(*by_step).alias("amounts"))
     )
@@ -108,7 +117,7 @@ def _step_weights(surviving: Sequence[float], damping: float) -> list[float]:
 def _count_links(layers: Sequence[DataFrame]) -> DataFrame:
     def arriving(first: DataFrame, *rest: DataFrame) -> DataFrame:
         counts = first.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("amount"))
-        return _follow(rest, counts)
+        return _follow([partial(spread, edges) for edges in rest], counts)
 
     backwards = (edges.toDF("target", "source", "weight") for edges in reversed(layers))
     incoming = arriving(*layers).toDF("node", "in_links")
@@ -116,12 +125,33 @@ def _count_links(layers: Sequence[DataFrame]) -> DataFrame:
     return incoming.join(outgoing, "node", "full").fillna(0, ["in_links", "out_links"])
 
 
-def _follow(layers: Sequence[DataFrame], amounts: DataFrame) -> DataFrame:
-    for edges in layers:
-        amounts = spread(edges, amounts)
+def _follow(steps: Sequence[Callable[[DataFrame], DataFrame]], amounts: DataFrame) -> DataFrame:
+    for step in steps:
+        amounts = step(amounts)
     return amounts
 
 
+def _homes(sent: DataFrame) -> DataFrame:
+    """Each sender's widest ``relay`` and, if it has several wide groups, its ``circle``."""
+    homes = materialize(
+        sent.groupBy("source").agg(
+            F.max(F.struct("right_rows", "relay")).relay.alias("relay"),
+            F.count("*").alias("groups"),
+            F.sum(F.xxhash64("relay").cast("decimal(28)")).alias("signature"),
+        )
+    )
+    same_groups = ["relay", "groups", "signature"]
+    circles = homes.where(F.col("groups") > 1).groupBy(*same_groups)
+    circles = circles.agg(_circle_of(F.min("source")).alias("circle"))
+    placed = lookup(homes, circles, same_groups, "left")
+    return materialize(placed.select("source", "relay", "circle"))
+
+
+def _circle_of(founder: Column) -> Column:
+    """Circles take the even negative numbers, and the relays of groups the odd ones."""
+    return -2 - 2 * founder
+
+
 def _pairs(senders: DataFrame, receivers: DataFrame, key: str) -> DataFrame:
     pairs = pair_up(senders, receivers, key).select("source", "target")
     return pairs.where(F.col("source") != F.col("target")).distinct()

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerloom.plans import graphs, page_rank
 from ledgerloom.plans.frames import constant_rows
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, task_sizes
 
 EDGES = "source bigint, target bigint"
 
@@ -63,6 +63,28 @@ def test_shortest_hops_cross_long_chains_in_few_passes(spark, monkeypatch):
     assert len(passes) < 12
 
 
+def test_side_branches_do_not_slow_a_deep_search(spark, monkeypatch):
+    edges = path(0, 1000)
+    for node in range(1000):
+        side = (10_000 + 10 * node) * (-1) ** node
+        edges += [(node, side), *(path(side, 4) if node < 500 else [(-side, node)])]
+    routes, unroll = [], graphs.unroll
+    monkeypatch.setattr(graphs, "unroll", lambda *a: routes.append(a[1].args[0]) or unroll(*a))
+    starts = constant_rows(spark, [[0]], "node bigint")
+    hops = graphs.shortest_hops(starts, constant_rows(spark, edges, EDGES))
+    assert_same_rows(hops, distances([0], edges).items())
+    assert len(routes) < 10 and len(set(routes)) == 2
+
+
+def test_no_task_gets_a_whole_hub(large_scale, monkeypatch):
+    monkeypatch.setattr(graphs, "MIN_HUB_EDGES", 100)
+    large_scale.conf.set("spark.sql.adaptive.enabled", "false")
+    large_scale.conf.set("spark.sql.shuffle.partitions", "16")
+    edges = large_scale.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS source", "id AS target")
+    sizes = task_sizes(graphs.split_hubs(edges)(large_scale.range(30_000).toDF("node")))
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 7
+
+
 def test_chains_are_followed_to_their_end_and_cycles_give_nothing(spark):
     lengths = {0: 1, 10: 2, 20: 3, 30: 8, 100: 130}
     links = [link for start, length in lengths.items() for link in path(start, length)]
@@ -117,3 +139,11 @@ def test_wide_groups_are_ranked_exactly_without_listing_their_pairs(spark):
     assert sum(edges.count() for edges in layers) < 5_000
     ranked = page_rank.page_rank(layers, iterations=3, damping=0.85)
     assert_same_rows(ranked, plain_page_rank(groups, iterations=3, damping=0.85))
+
+
+def test_wide_groups_with_the_same_senders_take_a_linear_number_of_edges(spark):
+    groups = [(range(300), range(300, 700)), (range(300), range(150, 450)), ([1, 2], [160, 900])]
+    layers = layers_of(spark, groups)
+    assert sum(edges.count() for edges in layers) < 1_500
+    ranked = page_rank.page_rank(layers, iterations=2, damping=0.85)
+    assert_same_rows(ranked, plain_page_rank(groups, iterations=2, damping=0.85))
