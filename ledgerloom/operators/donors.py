@@ -104,6 +104,27 @@ def attributed_donations(vout: DataFrame, vin: DataFrame, target: str) -> DataFr
     return _attribution(vout, vin, target).select("txid", "address", "input_btc", "donated_btc")
 
 
+def outside_donations(vout: DataFrame, vin: DataFrame, target: str) -> DataFrame:
+    """``(txid, address, donated_btc)``: the shares of gifts that a known donor paid for.
+
+    A transaction that spends the target's coins only returns its change, whoever else funds it.
+    The share of an input without an address goes to nobody.
+    """
+    funds = reused(
+        ledger.outputs_spent_by(gifts(ledger.valued(vout), target), vin, vout)
+        .groupBy("txid", "gift_btc", "address")
+        .agg(total("value_btc").alias("input_btc"))
+    )
+    funding = funds.groupBy("txid").agg(
+        total("input_btc").alias("spent_btc"), F.bool_or(is_target(target)).alias("is_own")
+    )
+    donors = ledger.addressed(funds).where(F.col("input_btc") > 0)
+    share = F.col("gift_btc").cast("double") * ratio("input_btc", "spent_btc")
+    return lookup(donors, funding.where(~F.col("is_own")), ["txid"]).select(
+        "txid", "address", share.alias("donated_btc")
+    )
+
+
 def donations_in_fiat(
     donations: DataFrame, transactions: DataFrame, prices: DataFrame, fx_rates: DataFrame
 ) -> DataFrame:
@@ -125,18 +146,14 @@ def donations_in_fiat(
     )
 
 
-def top_donors_in_fiat(valued_donations: DataFrame, target: str, k: int = 10) -> DataFrame:
-    """The ``k`` donors, other than the target, whose ``donations_in_fiat`` were worth most."""
+def top_donors_in_fiat(valued_donations: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` donors whose ``donations_in_fiat`` were worth most."""
     unvalued = F.when(F.col("donated_gbp").isNull(), F.col("donated_btc")).otherwise(0.0)
-    totals = (
-        valued_donations.where(~is_target(target))
-        .groupBy("address")
-        .agg(
-            F.count("*").alias("donations"),
-            F.sum("donated_btc").alias("donated_btc"),
-            F.sum(unvalued).alias("unvalued_btc"),
-            F.sum("donated_gbp").alias("donated_gbp"),
-        )
+    totals = valued_donations.groupBy("address").agg(
+        F.count("*").alias("donations"),
+        F.sum("donated_btc").alias("donated_btc"),
+        F.sum(unvalued).alias("unvalued_btc"),
+        F.sum("donated_gbp").alias("donated_gbp"),
     )
     return top_k(totals, "donated_gbp", "address", k)
 

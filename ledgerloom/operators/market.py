@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.metrics import correlation, mean_squared_error, r_squared
@@ -26,24 +26,29 @@ def attach_later_prices(features: DataFrame, prices: DataFrame, leads: Sequence[
 
 def price_volatility(prices: DataFrame, window_days: int = 30) -> DataFrame:
     """Each positive price, its log return on the previous one, and their trailing deviation."""
-    previous = F.lag("value_usd").over(series_order("date"))
-    returns = prices.where(F.col("value_usd") > 0).select(
+    quotes = _quotes(prices).where(F.col("value_usd") > 0).withColumn("year", F.year("date"))
+    closes = quotes.groupBy("year").agg(F.max_by("value_usd", "date").alias("close"))
+    carried = closes.select("year", F.lag("close").over(series_order("year")).alias("carried"))
+    in_year = Window.partitionBy("year").orderBy("date")
+    previous = F.coalesce(F.lag("value_usd").over(in_year), "carried")
+    returns = quotes.join(carried, "year").select(
         "date", "value_usd", F.log(F.col("value_usd") / previous).alias("log_return")
     )
-    trailing = days_back(window_days - 1)
-    return returns.select(
-        "*",
-        F.count("log_return").over(trailing).alias("return_count"),
-        F.stddev_samp("log_return").over(trailing).alias("volatility"),
-    )
+    trailing = _days_back_in_year(window_days - 1)
+    measures = {
+        "return_count": F.count("log_return").over(trailing),
+        "volatility": F.stddev_samp("log_return").over(trailing),
+    }
+    return _year_by_year(returns, window_days - 1, measures)
 
 
 def baseline_forecast_errors(prices: DataFrame) -> DataFrame:
     """The yearly error of forecasting by yesterday's price or a trailing mean."""
     spans = {"previous_day": 1, "week_mean": 7, "month_mean": 30}
-    forecasts = _quotes(prices).withColumns(
-        {model: F.avg("value_usd").over(days_back(days, 1)) for model, days in spans.items()}
-    )
+    means = {
+        model: F.avg("value_usd").over(_days_back_in_year(days, 1)) for model, days in spans.items()
+    }
+    forecasts = _year_by_year(_quotes(prices), max(spans.values()), means)
     return (
         forecasts.where(F.col("previous_day").isNotNull())
         .unpivot(["date", "value_usd"], list(spans), "model", "prediction")
@@ -78,5 +83,16 @@ def feature_price_correlations(
     return wanted.join(measured, ["feature", "lead_days"], "left").fillna(0, ["days"])
 
 
+def _days_back_in_year(farthest: int, nearest: int = 0) -> WindowSpec:
+    return days_back(farthest, nearest).partitionBy("_year")
+
+
+def _year_by_year(series: DataFrame, overlap_days: int, columns: dict[str, Column]) -> DataFrame:
+    """Add columns over ``_days_back_in_year``. Each year also sees the last days before it."""
+    years = F.sequence(F.year("date"), F.year(F.date_add("date", overlap_days)))
+    extended = series.withColumn("_year", F.explode(years)).withColumns(columns)
+    return extended.where(F.col("_year") == F.year("date")).drop("_year")
+
+
 def _quotes(prices: DataFrame) -> DataFrame:
     return prices.where(F.col("value_usd").isNotNull()).select("date", "value_usd")

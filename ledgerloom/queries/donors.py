@@ -50,10 +50,13 @@ def total_by_address(spark: SparkSession, data_dir: str, target: str = TARGET) -
 TOTAL_BY_ADDRESS_SQL = f"WITH {sql.donor_totals()} FROM donors"
 
 
-def labelled_top_donors(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
+def labelled_top_donors(
+    spark: SparkSession, data_dir: str, target: str = TARGET, k: int = 10
+) -> DataFrame:
     """The target's ten largest donors, with their owners where those are known."""
     tables = Tables(spark, data_dir)
-    return labels.label_wallets(donors.top_donors(tables.vout, tables.vin, target), tables.labels)
+    largest = donors.top_donors(tables.vout, tables.vin, target, k)
+    return labels.label_wallets(largest, tables.labels)
 
 
 LABELLED_TOP_DONORS_SQL = f"""
@@ -120,17 +123,29 @@ ASOF LEFT JOIN quotes USING (date) ASOF LEFT JOIN rates USING (date)
 """
 
 
-def top_donors_in_pounds(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
+def top_donors_in_pounds(
+    spark: SparkSession, data_dir: str, target: str = TARGET, k: int = 10
+) -> DataFrame:
     """The ten donors whose gifts were worth most in pounds on the days they were made."""
-    return donors.top_donors_in_fiat(donations_in_pounds(spark, data_dir, target), target)
+    tables = Tables(spark, data_dir)
+    donations = donors.outside_donations(tables.vout, tables.vin, target)
+    market = tables.prices, tables.fx_rates
+    return donors.top_donors_in_fiat(
+        donors.donations_in_fiat(donations, tables.transactions, *market), k
+    )
 
 
 TOP_DONORS_IN_POUNDS_SQL = f"""
-WITH totals AS (
-  SELECT address, count(*) AS donations, sum(d.donated_btc) AS donated_btc,
-         sum(if(d.donated_gbp IS NULL, d.donated_btc, 0)) AS unvalued_btc,
-         sum(d.donated_gbp) AS donated_gbp
-  FROM ({DONATIONS_IN_POUNDS_SQL}) AS d WHERE NOT {sql.IS_TARGET} GROUP BY address)
+WITH {sql.OUTPUTS}, {sql.SPENT},
+known AS (
+  SELECT txid, address, sum(value_btc)::DOUBLE / sum(sum(value_btc)) OVER named AS part
+  FROM spent WHERE value_btc > 0 AND txid NOT IN (SELECT txid FROM spent WHERE {sql.IS_TARGET})
+  GROUP BY txid, address WINDOW named AS (PARTITION BY txid, coalesce(address, 'unknown'))),
+totals AS (
+  SELECT address, count(*) AS donations, sum(d.donated_btc * part) AS donated_btc,
+         sum(if(d.donated_gbp IS NULL, d.donated_btc * part, 0)) AS unvalued_btc,
+         sum(d.donated_gbp * part) AS donated_gbp
+  FROM ({DONATIONS_IN_POUNDS_SQL}) AS d JOIN known USING (txid, address) GROUP BY address)
 SELECT row_number() OVER (ORDER BY donated_gbp DESC NULLS LAST, address)::INT AS rank, *
 FROM totals QUALIFY rank <= 10
 """
