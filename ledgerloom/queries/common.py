@@ -19,9 +19,10 @@ def unpack_exports(spark: SparkSession, data_dir: str, *layouts: Layout) -> list
     """Restore archived exports to the text files that the jobs read, and return their paths."""
     tables = Tables(spark, data_dir)
     paths = [scratch_path(spark, layout.name) for layout in layouts]
+    orders = ("first" if layout.starts_with_header else "none" for layout in layouts)
     writes = (
-        partial(write_lines, tables.lines(layout.name), path, ordered=layout.starts_with_header)
-        for layout, path in zip(layouts, paths, strict=True)
+        partial(write_lines, tables.lines(layout.name), path, order)
+        for layout, path, order in zip(layouts, paths, orders, strict=True)
     )
     concurrently(spark, *writes)
     return paths

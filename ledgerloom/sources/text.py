@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.files import literal
+from ledgerloom.plans.frames import constant_rows, stack
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.scratch import materialize, reused
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +52,33 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_lines(numbered_lines: DataFrame, path: str, ordered: bool = True) -> None:
-    """Write numbered lines back to text files. Where order is of no account, no sort is needed."""
-    lines = numbered_lines.orderBy("line_no") if ordered else numbered_lines
-    lines.select("raw_line").write.text(path)
+def write_lines(numbered_lines: DataFrame, path: str, order: str = "all") -> None:
+    """Write numbered lines back to text files.
+
+    ``order`` says which lines keep their place: ``all``, the ``first`` or ``none``. Only ``all``
+    needs a sort.
+    """
+    lines = numbered_lines
+    if order == "all":
+        lines = lines.orderBy("line_no")
+    elif order == "first":
+        first = lines.orderBy("line_no").take(1)
+        others = lines.where(~F.col("line_no").isin([line.line_no for line in first]))
+        lines = stack(constant_rows(lines.sparkSession, first, lines.schema.toDDL()), others)
+    elif order != "none":
+        raise ValueError("order must be 'all', 'first' or 'none'")
+    write_text(lines, path)
+
+
+def write_text(lines: DataFrame, path: str, mode: str = "error") -> None:
+    """Write each ``raw_line`` so that ``scan_lines`` reads it back unchanged.
+
+    The reader strips a byte-order mark from the start of a file. So a line that begins with one and
+    comes first in its file is given a second.
+    """
+    # The lower 33 bits of this id count the rows of a task, and each task writes one file.
+    # Without ``reused``, Spark would number constant rows before it deals them out to tasks.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    needs_mark = opens_file & F.col("raw_line").startswith(_BYTE_ORDER_MARK)
+    marked = F.concat(F.when(needs_mark, _BYTE_ORDER_MARK).otherwise(""), "raw_line")
+    reused(lines).select(marked).write.option("maxRecordsPerFile", 0).mode(mode).text(path)

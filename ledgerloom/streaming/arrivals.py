@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources.text import write_text
+
 # Bounds the work of one batch, and with it the rows that any one key can bring to a task.
 MAX_BYTES_PER_BATCH = 8 * 2**30
 
@@ -30,4 +32,7 @@ class Inbox:
 
     def deliver(self, rows: DataFrame) -> None:
         """Add the rows as new files."""
-        rows.write.save(self.path, "text" if self.schema is None else "parquet", mode="append")
+        if self.schema is None:
+            write_text(rows, self.path, "append")
+        else:
+            rows.write.parquet(self.path, "append")

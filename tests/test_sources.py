@@ -55,6 +55,15 @@ def test_numbered_lines_are_written_back_in_order(spark, tmp_path):
     assert lines_in(tmp_path / "out") == ["a", "", "c"]
 
 
+@pytest.mark.parametrize("order", ["all", "first", "none"])
+def test_lines_keep_a_byte_order_mark_wherever_they_land(spark, tmp_path, order):
+    numbered = [(number, f"\ufeff{number}") for number in range(40, 0, -1)]
+    lines = constant_rows(spark, numbered, "line_no bigint, raw_line string")
+    text.write_lines(lines, f"{tmp_path}/out", order)
+    assert_same_rows(text.scan_lines(spark, f"{tmp_path}/out"), [line[1:] for line in numbered])
+    assert order == "none" or text.first_line(spark, f"{tmp_path}/out") == "\ufeff1"
+
+
 def test_every_copy_of_the_first_line_is_a_header_even_if_valid(spark, tmp_path):
     (tmp_path / "tx.csv").write_text("t0,b,5,1,1\nt1,b,6.9,x,\nt0,b,5,1,1\nt2,b,-1,1,1\n\n")
     classified = exports.classify_export(spark, str(tmp_path), exports.TRANSACTIONS)
