@@ -1,6 +1,6 @@
 """A Parquet table that takes upserts and survives being stopped in the middle of one.
 
-Each version is a new folder, holding either the whole table or the rows that changed. It counts
+Each version is a new folder, holding the whole table or its new or changed rows. It counts
 only once Spark has written its ``_SUCCESS`` marker. Nothing is renamed, overwritten or removed, so
 readers see the old version or the new one, also on object stores. One writer at a time.
 """
@@ -19,6 +19,7 @@ from ledgerloom.plans.scratch import materialize
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_APPENDED = "appended"
 _KEY_METADATA = {"key": True}
 
 
@@ -71,40 +72,56 @@ class KeyedTable:
         version, base = self._next(version)
         self._commit(rows, version, base, delete_where)
 
-    def add(self, increments: DataFrame, version: int | None, count_column: str) -> None:
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add rows whose keys the table never had. Nothing stored is read or written again."""
+        self._write(rows.to(StructType.fromDDL(self.schema)), version, _APPENDED)
+
+    def add(
+        self,
+        increments: DataFrame,
+        version: int | None,
+        count_column: str,
+        derived: dict[str, Column] | None = None,
+    ) -> None:
         """Add to the stored totals of each key, removing keys whose count falls to zero.
 
         The totals are taken from the version before ``version``, so a replay adds nothing twice.
+        ``derived`` columns, such as means, are computed from the new totals.
         """
         version, base = self._next(version)
+        derived = derived or {}
         stored, increments = narrow(self._read(base), increments, self.keys)
         sums = [
             F.sum(field.name).cast(field.dataType).alias(field.name)
             for field in stored.schema
-            if field.name not in self.keys
+            if field.name not in [*self.keys, *derived]
         ]
         totals = (
             stack(stored, increments.withColumn("_changed", F.lit(True)))
             .groupBy(*self.keys)
             .agg(*sums, F.bool_or("_changed").alias("_changed"))
             .where("_changed")
+            .withColumns(derived)
         )
         self._commit(totals, version, base, F.col(count_column) == 0)
 
     def superseded(self) -> list[str]:
         """Committed folders that the latest version does not need, for a retention job."""
-        commits = self._commits()
+        commits = self._commits(snapshots=None)
         needed = _needed(commits)
         return [commit.folder for commit in commits if commit not in needed]
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        pattern = f"{files.literal(self.path)}/v[0-9]*-*-*/{files.SUCCESS_MARKER}"
-        for marker in files.glob(self.spark, pattern):
-            folder = marker.rpartition("/")[0]
-            version, kind, _ = folder.rsplit("/v", 1)[1].split("-")
-            commits.append(_Commit(int(version), kind, folder))
-        return commits
+    def _commits(self, snapshots: int | None = 2) -> list[_Commit]:
+        """The commits in order, going back so many snapshots. A replay can need the last two."""
+        commits, passed = [], set()
+        for folder in reversed(files.glob(self.spark, f"{files.literal(self.path)}/v[0-9]*-*-*")):
+            if len(passed) == snapshots:
+                break
+            if files.glob(self.spark, f"{files.literal(folder)}/{files.SUCCESS_MARKER}"):
+                version, kind, _ = folder.rsplit("/v", 1)[1].split("-")
+                commits.append(_Commit(int(version), kind, folder))
+                passed |= {version} if kind == _SNAPSHOT else set()
+        return commits[::-1]
 
     def _next(self, version: int | None) -> tuple[int, list[_Commit]]:
         """The version to write, and the commits that make up the one before it."""
@@ -128,6 +145,9 @@ class KeyedTable:
             kind, content = _SNAPSHOT, self._apply(self._read(base), materialize(changes))
         else:
             kind, content = _CHANGES, changes
+        self._write(content, version, kind)
+
+    def _write(self, content: DataFrame, version: int, kind: str) -> None:
         for key in self.keys:
             content = content.withMetadata(key, _KEY_METADATA)
         content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
@@ -137,8 +157,9 @@ class KeyedTable:
     def _read(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             return constant_rows(self.spark, [], self.schema)
-        snapshot, *later = [files.literal(commit.folder) for commit in commits]
-        rows = self.spark.read.schema(self.schema).parquet(snapshot)
+        whole = [files.literal(commit.folder) for commit in commits if commit.kind != _CHANGES]
+        later = [files.literal(commit.folder) for commit in commits if commit.kind == _CHANGES]
+        rows = self.spark.read.schema(self.schema).parquet(*whole)
         if not later:
             return rows
         changes = self.spark.read.schema(self._change_schema()).parquet(*later)

@@ -11,8 +11,10 @@ from ledgerloom.functions.dates import MAX_DAYS, utc_day, within_days
 from ledgerloom.operators import activity, donors, ledger
 from ledgerloom.operators.ledger import OUTPUT_KEY
 from ledgerloom.operators.series import with_latest
+from ledgerloom.plans.buckets import BucketedTable
 from ledgerloom.plans.frames import stack
-from ledgerloom.plans.scratch import shared, temporary_scratch
+from ledgerloom.plans.joins import lookup, narrow
+from ledgerloom.plans.scratch import materialize, shared, temporary_scratch
 from ledgerloom.sources.exports import (
     OUTPUTS,
     TRANSACTIONS,
@@ -36,41 +38,44 @@ def monthly_activity(
 
 def weekly_activity(transactions: DataFrame, folder: str, window_days: int = 7) -> LiveTable:
     """The distinct pairs of hash and time in each window of whole UTC days, sliding by a day."""
+    schema = "start_date date, end_date date, number_transactions bigint"
+    table = _table(transactions, folder, schema, ["start_date"])
     # Spark's own window() gives timestamps, whose dates would depend on the session's time zone.
     starts = F.array(*(F.date_sub(utc_day("tx_time"), days) for days in range(window_days)))
-    windows = (
-        transactions.where(within_days("tx_time"))
-        .select("tx_hash", "tx_time")
-        .dropDuplicates()
-        .select(F.explode(starts).alias("start_date"))
-        .groupBy("start_date", F.date_add("start_date", window_days - 1).alias("end_date"))
-        .agg(F.count("*").alias("number_transactions"))
-    )
-    return _upserted(windows, ["start_date"], folder)
+    ends = {"end_date": F.date_add("start_date", window_days - 1)}
+
+    def write(new: DataFrame, number: int) -> None:
+        windows = new.select(F.explode(starts).alias("start_date")).groupBy("start_date")
+        counts = windows.agg(F.count("*").alias("number_transactions"))
+        table.add(counts, number, "number_transactions", ends)
+
+    timed = transactions.where(within_days("tx_time")).select("tx_hash", "tx_time")
+    return _maintained_once(timed, table, write, folder)
 
 
 def daily_block_stats(blocks: DataFrame, folder: str) -> LiveTable:
     """Each UTC day's number of distinct blocks, and their combined and mean difficulty."""
-    days = activity.daily_block_stats(blocks.dropDuplicates(["block_hash"]))
-    return _upserted(days, ["date"], folder)
+    schema = activity.daily_block_stats(blocks).schema.toNullable().toDDL()
+    table = _table(blocks, folder, schema, ["date"])
+    means = {"average_difficulty": F.col("combined_difficulty") / F.col("number_blocks")}
 
+    def write(new: DataFrame, number: int) -> None:
+        table.add(activity.daily_block_stats(new), number, "number_blocks", means)
 
-def load_outputs(lines: DataFrame, folder: str) -> LiveTable:
-    """Each distinct output of the export, as plain Parquet; rejects go to ``folder/quarantine``."""
+    return _maintained_once(blocks, table, write, folder)
 
-    def append(rows: DataFrame, name: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").options(
-            path=f"{folder}/{name}", checkpointLocation=f"{folder}/checkpoint/{name}"
-        )
 
-    spark, classified = lines.sparkSession, classify_lines(lines, OUTPUTS)
-    writers = [
-        append(valid_rows(classified).dropDuplicates(), "table"),
-        append(rejected_lines(classified), "quarantine"),
-    ]
-    return LiveTable(
-        spark, writers, lambda: spark.read.schema(OUTPUT_SCHEMA).parquet(f"{folder}/table")
+def load_outputs(lines: DataFrame, folder: str) -> LiveTable:
+    """Each distinct output of the export; rejected lines go to ``folder/quarantine``."""
+    classified = classify_lines(lines, OUTPUTS)
+    outputs = valid_rows(classified)
+    table = _table(lines, folder, OUTPUT_SCHEMA, outputs.columns)
+    loading = _maintained_once(outputs, table, table.append, folder)
+    quarantining = rejected_lines(classified).writeStream.format("parquet")
+    quarantining = quarantining.options(
+        path=f"{folder}/quarantine", checkpointLocation=f"{folder}/quarantine-checkpoint"
     )
+    return LiveTable(table.spark, [*loading.writers, quarantining], table.read)
 
 
 def daily_volume(transactions: DataFrame, vout: DataFrame, folder: str) -> LiveTable:
@@ -128,14 +133,18 @@ def unspent_balances(vout: DataFrame, vin: DataFrame, folder: str) -> LiveTable:
 def donor_totals(vin: DataFrame, folder: str, stored_vout: DataFrame, target: str) -> LiveTable:
     """``operators.donors.donor_totals`` over all inputs so far.
 
-    The totals are sums over inputs, so each batch adds its own and no other state is needed.
+    The totals are sums over inputs, so each batch adds its own and no other state is needed. The
+    stored outputs are bucketed when the job is built, and a batch reads only the buckets it names.
     """
-    target_outputs = shared(donors.outputs_to_address(stored_vout, target).select("hash"))
+    outputs = BucketedTable.store(stored_vout, "hash")
+    paid = donors.outputs_to_address(stored_vout, target).select("hash")
+    target_outputs = BucketedTable.store(materialize(paid), "hash")
     table = _table(vin, folder, f"address string, pairings bigint, total_btc {TOTAL}", ["address"])
 
     def write(batch: DataFrame, number: int) -> None:
-        inputs = donors.funding_inputs(target_outputs, batch)
-        table.add(donors.total_by_address(inputs, stored_vout), number, "pairings")
+        batch = _adaptive(batch, table)
+        inputs = materialize(donors.funding_inputs(target_outputs.near(batch, "txid"), batch))
+        table.add(donors.total_by_address(inputs, outputs.near(inputs, "hash")), number, "pairings")
 
     return _maintained(vin, table, write, folder)
 
@@ -148,23 +157,26 @@ def donation_alerts(
     prices: DataFrame,
     min_btc: int = 1,
 ) -> LiveTable:
-    """One alert, with its date and dollar value, per large output to a ``watched`` address."""
-    large = (
-        vout.where(F.col("value_btc") >= min_btc)
-        .join(shared(watched), "address", "left_semi")
-        .dropDuplicates(OUTPUT_KEY)
-    )
+    """One alert, with its date and dollar value, per large output to a ``watched`` address.
+
+    A watch list of up to two million addresses screens the outputs before they enter the state.
+    The stored transactions are bucketed once, and a batch reads only the buckets it names.
+    """
+    large = ledger.addressed(vout).where(F.col("value_btc") >= min_btc)
+    large, watched = narrow(large, watched.select("address").distinct(), ["address"])
+    listings = BucketedTable.store(stored_transactions.select("tx_hash", "tx_time"), "tx_hash")
     schema = f"hash string, n int, address string, value_btc {AMOUNT}, date date, value_usd double"
     table = _table(vout, folder, schema, OUTPUT_KEY)
 
-    def write(batch: DataFrame, number: int) -> None:
-        alerts = batch.withColumn("txid", F.col("hash"))
-        timed = ledger.with_time_selected(alerts, stored_transactions, "left")
+    def write(new: DataFrame, number: int) -> None:
+        alerts = lookup(_adaptive(new, table), watched, ["address"])
+        alerts = shared(alerts.withColumn("txid", F.col("hash")))
+        timed = ledger.with_time_selected(alerts, listings.near(alerts, "txid"), "left")
         priced = with_latest(timed.withColumn("date", utc_day("tx_time")), prices, "value_usd")
         worth = F.col("value_btc").cast("double") * F.col("value_usd")
-        table.upsert(priced.withColumn("value_usd", worth), number)
+        table.append(priced.withColumn("value_usd", worth), number)
 
-    return _maintained(large, table, write, folder)
+    return _maintained_once(large, table, write, folder)
 
 
 def _new_pairs_by_day(changes: DataFrame) -> DataFrame:
@@ -220,6 +232,27 @@ def _upserted(aggregate: DataFrame, keys: list[str], folder: str) -> LiveTable:
     return _maintained(aggregate, table, table.upsert, folder)
 
 
+def _adaptive(batch: DataFrame, table: KeyedTable) -> DataFrame:
+    """Move a batch to the table's session: a stream's own does not split hot keys in joins."""
+    return materialize(batch, table.spark)
+
+
+def _maintained_once(
+    stream: DataFrame, table: KeyedTable, write: Callable[[DataFrame, int], None], folder: str
+) -> LiveTable:
+    """Pass each distinct row to ``write`` once, in the batch in which it first arrives.
+
+    Unlike ``dropDuplicates``, counting the arrivals combines copies before they are shuffled.
+    """
+    state = RunningState(stream.columns, {"arrivals": F.count("arrival")})
+
+    def write_new(batch: DataFrame, number: int) -> None:
+        write(state.changes(batch).where(_before("arrivals") == 0).select(*stream.columns), number)
+
+    arrivals = state.track(stream.withColumn("arrival", F.lit(1)))
+    return _maintained(arrivals, table, write_new, folder)
+
+
 def _maintained(
     stream: DataFrame, table: KeyedTable, write: Callable[[DataFrame, int], None], folder: str
 ) -> LiveTable:

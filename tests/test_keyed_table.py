@@ -63,3 +63,10 @@ def test_a_reader_keeps_the_version_it_opened(table):
     opened = table.read()
     table.upsert(rows(table, a=2))
     assert opened.collect() == [("a", 1)]
+
+
+def test_appended_versions_count_once_and_are_never_rewritten(table, tmp_path):
+    for version, key in [*enumerate("abcde"), (4, "e")]:
+        table.append(rows(table, **{key: version}), version)
+    assert contents(KeyedTable.open(table.spark, table.path)) == [*zip("abcde", range(5))]
+    assert not list(tmp_path.glob("*/*snapshot*"))

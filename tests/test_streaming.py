@@ -128,3 +128,26 @@ def test_an_output_raises_one_alert_even_without_a_date(spark, tmp_path):
     feed.deliver([output("a", 2), output("a", "0.99999999", 1), output("a", 9, 2, "{B}")])
     table = feed.deliver([output("a", 2), output("b", 1)])
     assert_same_rows(table, [("a", 0, "{A}", 2, LATE, 20.0), ("b", 0, "{A}", 1, None, None)])
+
+
+def test_alerts_for_a_hot_address_and_a_hot_row_shuffle_only_distinct_rows(large_scale, tmp_path):
+    def shuffled_bytes():
+        context = large_scale.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    inbox = Inbox(f"{tmp_path}/in", OUTPUT_SCHEMA)
+    index = "int(if(id < 100, id, id % 2)) AS n"
+    columns = "'a' AS hash", "cast(2 AS decimal(16,8)) AS value_btc", index, "'{A}' AS address"
+    inbox.deliver(large_scale.range(2_000_000).selectExpr(*columns))
+    alerts = live.donation_alerts(
+        inbox.read(large_scale),
+        str(tmp_path),
+        constant_rows(large_scale, [["{A}"]], "address string"),
+        constant_rows(large_scale, [listing("a", LATE)], TRANSACTION_SCHEMA),
+        constant_rows(large_scale, [], "date date, value_usd double"),
+    )
+    before = shuffled_bytes()
+    alerts.run()
+    assert shuffled_bytes() - before < 100_000
+    assert_same_rows(alerts.read(), [("a", n, "{A}", 2, LATE, None) for n in range(100)])
