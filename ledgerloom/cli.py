@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from ledgerloom.jobs import maintenance, modelling, reports
 from ledgerloom.jobs.loading import load_export
 from ledgerloom.models.forecasts import CUTOFF
-from ledgerloom.models.price import DEFAULT_SEED, PriceModels
+from ledgerloom.models.price import DEFAULT_SEED, PriceModels, forest_pipeline, linear_pipeline
 from ledgerloom.operators import activity, balances, export_quality
 from ledgerloom.operators.labels import CHARITY, addresses_in
 from ledgerloom.plans.files import SAVE_MODES, check_output
@@ -67,6 +67,11 @@ _OPTIONS = {
     "kind": dict(choices=[*_LAYOUTS, "prices"], help="what the export holds"),
     "name": dict(choices=QUERIES, metavar="NAME", help=f"one of: {', '.join(QUERIES)}"),
     "address": dict(default=None, help="the target, for queries that trace one"),
+    "set": dict(default=[], action="append", metavar="NAME=VALUE", help="a parameter of the query"),
+    "examples": dict(help="CSV written by model-table, perhaps with further columns"),
+    "feature": dict(default=[], action="append", help="a further column to learn from"),
+    "linear": dict(default=[], action="append", metavar="NAME=VALUE", help="such as penalty=0.1"),
+    "forest": dict(default=[], action="append", metavar="NAME=VALUE", help="such as trees=50"),
     "format": dict(default="parquet", choices=_WRITERS, help="form of the output"),
     "mode": dict(default="error", choices=SAVE_MODES, help="what to do if the output exists"),
     "strict": dict(default=False, action="store_true", help="fail on the first bad line"),
@@ -81,6 +86,11 @@ _OPTIONS = {
     "interval": dict(default=None, help="keep running and look for files this often: '1 minute'"),
 }
 
+_MODEL_OPTIONS = "seed", "linear", "forest"
+
+# How the value in ``NAME=VALUE`` is read, by the type of the parameter's default.
+_READERS = {int: int, float: float, date: date.fromisoformat}
+
 _COMMANDS: dict[str, tuple[_Handler, Sequence[str]]] = {}
 
 
@@ -188,11 +198,22 @@ def _model_table(spark: SparkSession, args: Namespace) -> dict:
     return {"rows": table.count()}
 
 
-@_command("price-models", "features", "prices", "output", "seed", "price-index", "mode")
+@_command("price-models", "features", "prices", "output", *_MODEL_OPTIONS, "price-index", "mode")
 def _price_models(spark: SparkSession, args: Namespace) -> dict:
     """Fit the linear and the forest price model and evaluate them on held-out days."""
+    paths = args.features, args.prices, args.output
     report = modelling.evaluate_price_models(
-        spark, args.features, args.prices, args.output, args.seed, args.price_index, args.mode
+        spark, *paths, args.seed, args.price_index, args.mode, **_model_settings(args)
+    )
+    return {"linear_weights": report.linear_weights, "test_errors": report.test_errors}
+
+
+@_command("table-models", "examples", "output", "feature", *_MODEL_OPTIONS, "mode")
+def _table_models(spark: SparkSession, args: Namespace) -> dict:
+    """Like price-models, from a saved model table to which other series may have been added."""
+    paths = args.examples, args.output
+    report = modelling.evaluate_model_table(
+        spark, *paths, args.seed, args.mode, args.feature, **_model_settings(args)
     )
     return {"linear_weights": report.linear_weights, "test_errors": report.test_errors}
 
@@ -247,15 +268,19 @@ def _unspent_outputs(spark: SparkSession, args: Namespace) -> dict:
     return {"output": args.output}
 
 
-@_command("query", "name", "data", "output", "address", "format", "mode")
+@_command("query", "name", "data", "output", "address", "set", "format", "mode")
 def _query(spark: SparkSession, args: Namespace) -> dict:
     """Run any named query on a folder of tables and write its result."""
     check_output(spark, args.output, args.mode)
     query = QUERIES[args.name]
-    if args.address and "target" not in inspect.signature(query).parameters:
+    settings = _settings(query, args.set)
+    if "target" in inspect.signature(query).parameters:
+        if not args.address:
+            raise SystemExit(f"ledgerloom: {args.name} needs --address")
+        settings["target"] = args.address
+    elif args.address:
         raise SystemExit(f"ledgerloom: {args.name} takes no --address")
-    target = {"target": args.address} if args.address else {}
-    _WRITERS[args.format](query(spark, args.data, **target), args.output, args.mode)
+    _WRITERS[args.format](query(spark, args.data, **settings), args.output, args.mode)
     return {"output": args.output}
 
 
@@ -326,6 +351,27 @@ def _stream_donation_alerts(spark: SparkSession, args: Namespace) -> dict:
     return _follow(alerts, args)
 
 
+def _settings(function: Callable, assignments: Sequence[str]) -> dict:
+    """The arguments that ``NAME=VALUE`` options give to a function's numbers and dates."""
+    parameters = inspect.signature(function).parameters.values()
+    readers = {p.name: _READERS[type(p.default)] for p in parameters if type(p.default) in _READERS}
+    settings = {}
+    for name, _, value in (assignment.partition("=") for assignment in assignments):
+        try:
+            settings[name] = readers[name](value)
+        except (KeyError, ValueError):
+            known = ", ".join(readers) or "none"
+            raise SystemExit(f"ledgerloom: cannot set {name}={value}; settings: {known}") from None
+    return settings
+
+
+def _model_settings(args: Namespace) -> dict:
+    return {
+        "linear": _settings(linear_pipeline, args.linear),
+        "forest": _settings(forest_pipeline, args.forest),
+    }
+
+
 def _layout(args: Namespace) -> exports.Layout:
     return _LAYOUTS.get(args.kind) or exports.price_layout(args.price_index)
 

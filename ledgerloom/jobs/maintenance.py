@@ -7,7 +7,9 @@ table, and running it again completes it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.amounts import AMOUNT
 from ledgerloom.operators import backfill
+from ledgerloom.operators.ledger import OUTPUT_KEY
 from ledgerloom.plans.scratch import materialize, shared
 from ledgerloom.sources.exports import (
     OUTPUTS,
@@ -19,6 +21,8 @@ from ledgerloom.sources.exports import (
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import TRANSACTION_SCHEMA
 
+_VALUE_SCHEMA = f"hash string, n int, value_btc {AMOUNT}"
+
 
 def transaction_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored transactions, one row per hash."""
@@ -55,18 +59,23 @@ def refresh_daily_volume(
 ) -> None:
     """Insert, update or delete the days that a backfill of numbered lines touches.
 
-    ``transactions`` and ``vout`` are the ledger before this backfill, earlier backfills included.
-    A table that does not exist yet is first filled from them.
+    ``transactions`` and ``vout`` are the loaded ledger; a table that does not exist yet is first
+    filled from them. What each backfill overrides is kept beside the series, so backfills add up.
     """
+    spark = table.spark
+    listings = transaction_table(spark, f"{table.path}/backfilled-transactions")
+    values = KeyedTable(spark, f"{table.path}/backfilled-outputs", _VALUE_SCHEMA, OUTPUT_KEY)
     if not table.exists():
         table.upsert(backfill.distinct_daily_volume(transactions, vout))
+    new_transactions = shared(_valid(transaction_lines, TRANSACTIONS))
+    new_outputs = shared(_valid(output_lines, OUTPUTS).drop("address"))
     days = backfill.backfilled_days(
-        transactions,
-        vout,
-        _valid(transaction_lines, TRANSACTIONS),
-        shared(_valid(output_lines, OUTPUTS).drop("address")),
+        transactions, vout, listings.read(), values.read(), new_transactions, new_outputs
     )
+    # The days go first: once a move is recorded, a rerun no longer knows the day that it left.
     table.upsert(days, delete_where=F.col("number_transactions") == 0)
+    listings.upsert(backfill.last_listings(new_transactions))
+    values.upsert(backfill.last_values(new_outputs))
 
 
 def _valid(numbered_lines: DataFrame, layout: Layout) -> DataFrame:

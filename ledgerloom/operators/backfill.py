@@ -16,6 +16,9 @@ from ledgerloom.plans.scratch import shared
 
 _DETAILS = ["block_hash", "tx_time", "input_count", "output_count"]
 
+# Puts the values of earlier backfills before every line of a new one.
+_EARLIEST_LINE = -(2**63)
+
 
 def earliest_listings(transactions: DataFrame) -> DataFrame:
     """One row per ``tx_hash``: the one with the earliest time, then the least block."""
@@ -29,6 +32,12 @@ def last_listings(new_transactions: DataFrame) -> DataFrame:
     return new_transactions.groupBy("tx_hash").agg(last.alias("row")).select("tx_hash", "row.*")
 
 
+def last_values(new_outputs: DataFrame) -> DataFrame:
+    """One ``value_btc`` per output: the one from its last line."""
+    last = F.max_by("value_btc", "line_no").alias("value_btc")
+    return new_outputs.groupBy(*ledger.OUTPUT_KEY).agg(last)
+
+
 def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming rows with their ``action``: ``inserted``, ``updated`` or ``unchanged``.
 
@@ -54,15 +63,23 @@ def distinct_daily_volume(transactions: DataFrame, vout: DataFrame) -> DataFrame
 
 
 def backfilled_days(
-    transactions: DataFrame, vout: DataFrame, new_transactions: DataFrame, new_outputs: DataFrame
+    transactions: DataFrame,
+    vout: DataFrame,
+    earlier_listings: DataFrame,
+    earlier_values: DataFrame,
+    new_transactions: DataFrame,
+    new_outputs: DataFrame,
 ) -> DataFrame:
     """``distinct_daily_volume`` after a backfill, only for the days that the backfill touches.
 
     Those are the old and the new day of each transaction that it names. They are computed anew
     rather than adjusted, so applying them twice is harmless. A day left empty has a count of zero.
+
+    The ``earlier_*`` tables hold the ``last_listings`` and ``last_values`` of earlier backfills.
     """
     mentions = stack(
         transactions.select(F.col("tx_hash").alias("txid"), "tx_time"),
+        earlier_listings.select("tx_hash", "tx_time").toDF("txid", "earlier_time"),
         new_transactions.select(
             F.col("tx_hash").alias("txid"), F.col("tx_time").alias("new_time"), "line_no"
         ),
@@ -71,7 +88,7 @@ def backfilled_days(
     moves = shared(
         mentions.groupBy("txid")
         .agg(
-            F.min(utc_day("tx_time")).alias("old_date"),
+            F.coalesce(F.min(utc_day("earlier_time")), F.min(utc_day("tx_time"))).alias("old_date"),
             F.max_by(utc_day("new_time"), "line_no").alias("new_date"),
             F.bool_or("has_new_output").alias("has_new_output"),
         )
@@ -85,7 +102,8 @@ def backfilled_days(
     # At most one row per day of the calendar is broadcast.
     affected = moves.select("txid", "date").join(F.broadcast(touched), "date", "left_semi")
 
-    candidates = ledger.payments(stack(vout, new_outputs))
+    earlier_values = earlier_values.withColumn("line_no", F.lit(_EARLIEST_LINE))
+    candidates = ledger.payments(stack(vout, earlier_values, new_outputs))
     candidates, affected = narrow(candidates, affected, ["txid"])
     volumes = (
         candidates.groupBy("txid", "n")

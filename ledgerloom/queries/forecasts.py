@@ -1,8 +1,11 @@
 """How far ahead, and under what conditions, the price can be forecast."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.models import forecasts
+from ledgerloom.models.forecasts import CUTOFF
 from ledgerloom.operators import market
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.common import ledger_features
@@ -45,22 +48,33 @@ FROM errors GROUP BY 1, 2
 """
 
 
-def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after September 2013 the next-day forecasts of both models stay accurate."""
+def forecast_error_by_horizon(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = CUTOFF,
+    lead_days: int = 1,
+    bucket_days: int = 30,
+) -> DataFrame:
+    """How long after the cutoff the forecasts of both models stay accurate."""
     tables = Tables(spark, data_dir)
-    return forecasts.forecast_error_by_horizon(ledger_features(tables), tables.prices)
+    return forecasts.forecast_error_by_horizon(
+        ledger_features(tables), tables.prices, cutoff, lead_days, bucket_days
+    )
 
 
-def error_by_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_volatility(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, buckets: int = 4
+) -> DataFrame:
     """How the price models' error differs between calm and volatile days."""
     tables = Tables(spark, data_dir)
-    return forecasts.error_by_volatility(ledger_features(tables), tables.prices)
+    features = ledger_features(tables)
+    return forecasts.error_by_volatility(features, tables.prices, cutoff, buckets=buckets)
 
 
-def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_by_lead(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """How the error grows when the price is predicted 1, 7, 30 or 90 days ahead."""
     tables = Tables(spark, data_dir)
-    return forecasts.forecast_error_by_lead(ledger_features(tables), tables.prices)
+    return forecasts.forecast_error_by_lead(ledger_features(tables), tables.prices, cutoff=cutoff)
 
 
 def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,11 +130,13 @@ FROM wallets JOIN owners USING (wallet)
 """
 
 
-def top_donor_wallets(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
+def top_donor_wallets(
+    spark: SparkSession, data_dir: str, target: str = TARGET, k: int = 10
+) -> DataFrame:
     """The target's ten largest donors by wallet, so that many addresses count as one donor."""
     tables = Tables(spark, data_dir)
     clusters = wallet_clusters(spark, data_dir)
-    return wallets.top_donor_wallets(clusters, tables.vout, tables.vin, target)
+    return wallets.top_donor_wallets(clusters, tables.vout, tables.vin, target, k)
 
 
 TOP_DONOR_WALLETS_SQL = f"""

@@ -26,11 +26,11 @@ FROM tx_rows WHERE month BETWEEN '2009-01' AND '2014-12' GROUP BY ALL
 """
 
 
-def top_donors(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
+def top_donors(spark: SparkSession, data_dir: str, target: str = TARGET, k: int = 10) -> DataFrame:
     """The ten addresses that put most into transactions paying the target, from the raw exports."""
     sources = unpack_exports(spark, data_dir, OUTPUTS, INPUTS)
-    saved = reports.save_top_donors(spark, *sources, scratch_path(spark, "donors"), target, k=10)
-    return top_k(saved.rows, "total_btc", "address", k=10)
+    saved = reports.save_top_donors(spark, *sources, scratch_path(spark, "donors"), target, k)
+    return top_k(saved.rows, "total_btc", "address", k)
 
 
 TOP_DONORS_SQL = f"""

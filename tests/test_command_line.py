@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,6 +10,8 @@ from pyspark.errors import PySparkException
 
 from ledgerloom.cli import main
 from ledgerloom.jobs import maintenance
+from ledgerloom.models.price import LINEAR_FEATURES
+from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import Tables
 from tests.comparison import assert_same_rows, lines_in
 from tests.ledgers import epoch, write_tables
@@ -219,6 +221,36 @@ def test_a_backfill_rewrites_only_the_days_it_touches(run, spark, tmp_path, load
     assert date(2010, 5, 5) in rewritten and date(2011, 7, 7) not in rewritten
 
 
+@pytest.mark.parametrize("stop_before", ["backfilled-transactions", "backfilled-outputs"])
+def test_backfills_add_up_even_after_a_stop(run, spark, tmp_path, monkeypatch, stop_before):
+    day, other = date(2012, 3, 4), date(2012, 9, 9)
+    write_tables(
+        tmp_path / "data",
+        ledger_tx=[("old", "b", epoch(day), 1, 1), ("moved", "b", epoch(day), 1, 1)],
+        ledger_vout=[("old", Decimal(1), 0, "{A}"), ("moved", Decimal(5), 0, "{A}")],
+    )
+
+    def backfill(times, values):
+        listings = "".join(f"{name},b,{epoch(when)},1,1\n" for name, when in times.items())
+        (tmp_path / "tx").write_text(f"header\n{listings}")
+        outputs = "".join(f"{name},{btc},0,x\n" for name, btc in values.items())
+        (tmp_path / "out").write_text(outputs)
+        run("refresh-daily-volume --data @data --transactions @tx --vout @out --table @v")
+        return maintenance.daily_volume_table(spark, f"{tmp_path}/v").read()
+
+    def upsert_or_stop(table, *args, upsert=KeyedTable.upsert, **options):
+        if table.path.endswith(stop_before):
+            raise RuntimeError("power cut")
+        upsert(table, *args, **options)
+
+    assert_same_rows(backfill({"a": day, "moved": other}, {"a": 10}), [(day, 2, 11), (other, 1, 5)])
+    second = {"b": day}, {"b": 100, "moved": 7}
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(KeyedTable, "upsert", upsert_or_stop)
+        backfill(*second)
+    assert_same_rows(backfill(*second), [(day, 3, 111), (other, 1, 7)])
+
+
 def test_unspent_outputs_are_written_for_the_chosen_day(run, spark, tmp_path, loaded_ledger):
     run("unspent-outputs --data @data --cutoff 2010-05-06 --output @out")
     snapshot = spark.read.parquet(f"{tmp_path}/out")
@@ -232,6 +264,26 @@ def test_a_named_query_takes_another_target(run, tmp_path, loaded_ledger):
         run("query --name usage_trend --data @data --address {A} --output @other")
 
 
+def test_a_named_query_takes_settings_and_never_assumes_a_target(run, tmp_path, sample_dir):
+    query = f"query --name labelled_top_donors --data {sample_dir} --format tuples --output @out"
+    with pytest.raises(SystemExit, match="needs --address"):
+        run(query)
+    with pytest.raises(SystemExit, match="cannot set depth=3; settings: k"):
+        run(f"{query} --address Give --set depth=3")
+    run(f"{query} --address Give --set k=3")
+    assert len(lines_in(tmp_path / "out")) == 3
+
+
+def test_both_models_learn_from_an_extra_column_of_a_model_table(run, tmp_path):
+    rows = [["date", *LINEAR_FEATURES, "mood", "value_usd"], [date(2012, 1, 1), *[1] * 5, "", 5]]
+    rows += [[date(2013, 1, 1) + timedelta(n), *[1] * 5, n % 9, n % 9 * 7] for n in range(90)]
+    (tmp_path / "table.csv").write_text("".join(",".join(map(str, row)) + "\n" for row in rows))
+    settings = "--feature mood --linear penalty=0 --forest trees=10"
+    report = run(f"table-models --examples @table.csv {settings} --output @models")
+    assert report["linear_weights"]["mood"] == pytest.approx(7)
+    assert all(errors["r2"] > 0.9 for errors in report["test_errors"])
+
+
 def test_saved_models_score_in_a_later_run(run, tmp_path, sample_dir):
     run(f"train-models --data {sample_dir} --models @models")
     assert run(f"score-models --data {sample_dir} --models @models --output @out")["rows"] > 0
