@@ -69,7 +69,9 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and their decoding."""
-    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    ranks = byte_bpe.read_ranks(tokenizer_path(BYTE_RANKS, tokenizer_dir))
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
+    return with_digests(encoded, ranks).drop("ids")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +126,13 @@ def standard_rates(docs: DataFrame, size: Column) -> DataFrame:
     return mixing.repetition_rates(ranked.withColumn("weight", weight), MIX_SCALE, MAX_RATE)
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def with_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Each row's byte-level ``ids``, with digests of the ids and of the bytes they decode to."""
-    ranks = byte_bpe.read_ranks(tokenizer_path(BYTE_RANKS, tokenizer_dir))
-    return byte_bpe.encode(docs, ranks).select(
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(_raw("ids"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(docs.sparkSession, "ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2(byte_bpe.decode(encoded.sparkSession, "ids", ranks), 256).alias("decoded_sha256"),
         "ids",
     )
 
