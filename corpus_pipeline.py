@@ -13,10 +13,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import mixing, passages, quality, queries, simhash
-from ledgerloom.llm.corpus import read_table
+from ledgerloom.llm import byte_bpe, mixing, passages, quality, queries, simhash
+from ledgerloom.llm.corpus import read_table, tokenizer_path
 from ledgerloom.plans.files import check_output
-from ledgerloom.plans.scratch import scratch_path, temporary_scratch
+from ledgerloom.plans.scratch import materialize, scratch_path, temporary_scratch
 from ledgerloom.session import build_session
 
 
@@ -43,8 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, with a digest of its decoding as proof of the round trip."""
-    return queries.encode_and_decode(docs)
+    """Encode every row of the mix, store the ids, and decode them as proof of the round trip."""
+    ranks = byte_bpe.read_ranks(tokenizer_path(queries.BYTE_RANKS))
+    return queries.with_digests(materialize(byte_bpe.encode(docs, ranks)), ranks)
 
 
 STAGES = [
