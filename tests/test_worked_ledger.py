@@ -183,7 +183,8 @@ def test_answer(spark, folder, name):
 
 
 def test_the_calendar_shows_which_days_have_all_features(spark, folder):
-    days = {row.date: row[1:] for row in QUERIES["daily_features_calendar"](spark, folder).collect()}
+    calendar = QUERIES["daily_features_calendar"](spark, folder)
+    days = {row.date: row[1:] for row in calendar.collect()}
     assert days.pop(JAN1) == (1, 22, 2, 2.0, 1.0, True)
     assert days.pop(JAN3) == (2, 48, 1, 2.0, 2.0, True)
     assert days.pop(FEB1) == (2, 30, 1, 4.0, 4.0, True)
