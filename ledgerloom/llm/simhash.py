@@ -150,7 +150,7 @@ def _links(tiles: DataFrame, segments: int, radius: int) -> DataFrame:
         F.when(F.array_max("step") == 0, F.col("part")).otherwise(0).alias("first"),
         F.col("members").alias("visitors"),
     )
-    cells = tiles.where(F.col("part") == 0).select("cell", "parts")
+    cells = tiles.select("cell", "parts").distinct()
     visits = lookup(sent, cells, ["cell"]).select(
         "cell", F.explode(F.sequence("first", F.col("parts") - 1)).alias("part"), "visitors"
     )
