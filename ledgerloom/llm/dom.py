@@ -195,11 +195,10 @@ def _clean(node: Node, page_size: int, in_article: bool) -> None:
 def _spared(furniture: Node, page_size: int, in_article: bool) -> list[Node]:
     """What stays of an element: all if it wraps the page's body, else an article's headline."""
     inside = list(furniture.walk())
-    is_wrapper = (
-        furniture.tag not in _FURNITURE
-        and any(node.tag in ("h1", "main") for node in inside)
-        and 2 * sum(node.size for node in inside) > page_size
-    )
-    if is_wrapper:
+    tags = {node.tag for node in inside}
+    has_article = "h1" in tags and not tags.isdisjoint(("article", "main"))
+    has_most_text = 2 * sum(node.size for node in inside) > page_size
+    is_wrapper = has_article or (has_most_text and not tags.isdisjoint(("h1", "main")))
+    if is_wrapper and furniture.tag not in _FURNITURE:
         return [furniture]
     return [node for node in inside if in_article and node.tag == "h1"][:1]

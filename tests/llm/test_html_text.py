@@ -44,11 +44,12 @@ def paragraphs(seed):
         ('<main><p>a</p><div id="userComments"><p>a much longer comment</p></div></main>', "a"),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1>by X</header>b", "T b"),
         ('<form class="has-sidebar"><h1>T</h1><p>the body</p></form>', "T the body"),
+        ('<article class="tag-ads"><h1>T</h1>b</article><aside>a longer aside</aside>', "T b"),
         ("<p>body</p><ul><li><a href=/a>A</a><li><a href=/b>B</a></ul><ul><li>x<li>y", "body x y"),
         ("<p>notice</p><div><article><h1>T</h1><p>b</p></article><div>long aside</div>", "T b"),
         ("<section><h1>T</h1><p>a</p></section><section><h2>U</h2><p>b</p></section>", "T a U b"),
         ('<pre>x <span class="comment"># why</span></pre>', "x # why"),
-        ("<div>a" * 3_000 + "<nav>n</nav>" + "</div>b" * 3_000, " ".join("a" * 3_000 + "b" * 3_000)),
+        ("<div>a" * 3000 + "<nav>n</nav>" + "</div>b" * 3000, " ".join("a" * 3000 + "b" * 3000)),
     ],
     ids=lambda value: value[:25],
 )
