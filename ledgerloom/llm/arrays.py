@@ -38,6 +38,13 @@ def lists_from(offsets: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def raw_integers(sequences: pa.Array) -> pa.Array:
+    """Each list as the bytes of little-endian 32-bit integers."""
+    offsets = 4 * offsets_of(sequences.value_lengths().to_numpy())
+    data = sequences.flatten().to_numpy().astype("<i4", copy=False)
+    return strings_from(offsets, data, pa.large_binary()).cast(pa.binary())
+
+
 def substitute(sequences: pa.ListArray, replacements: pa.ListArray) -> pa.ListArray:
     """Replace every number ``n`` in the sequences by the elements of ``replacements[n]``."""
     replaced = replacements.take(sequences.flatten())

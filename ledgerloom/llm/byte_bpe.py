@@ -13,7 +13,7 @@ which keeps all shuffles together smaller than the compressed text.
 
 import base64
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -26,13 +26,14 @@ import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ledgerloom.llm.arrays import (
     bytes_of,
     cut_into_chunks,
     lists_from,
     offsets_of,
+    raw_integers,
     strings_from,
     substitute,
 )
@@ -71,8 +72,55 @@ def encode(
     Every row gives one row, also if it repeats or its kept columns are null; other columns are
     ignored. A null or empty text has no ids, and a text of any length is encoded whole.
     """
-    if "ids" in keep:
-        raise ValueError("a column named 'ids' cannot be kept")
+    return _shuffle_words(docs, ranks, keep, _reassemble, "ids array<int>")
+
+
+def round_trip(
+    docs: DataFrame, ranks: dict[bytes, int], keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """``encode``, with ``raw_ids`` (little-endian, 32 bits each) and their ``decoded`` bytes.
+
+    Each block is decoded where it is reassembled, which spares ``decode``'s own Python worker.
+    """
+    token_bytes = _token_bytes(docs.sparkSession, ranks)
+
+    def reassemble_and_decode(layouts: pa.Table, answers: pa.Table) -> pa.Table:
+        encoded = _reassemble(layouts, answers)
+        ids = encoded["ids"].chunk(0)
+        decoded = _join_token_bytes(ids, token_bytes.value)
+        return encoded.append_column("raw_ids", raw_integers(ids)).append_column("decoded", decoded)
+
+    columns = "ids array<int>, raw_ids binary, decoded binary"
+    return _shuffle_words(docs, ranks, keep, reassemble_and_decode, columns)
+
+
+def decode(spark: SparkSession, ids: Column | str, ranks: dict[bytes, int]) -> Column:
+    """The bytes that an array of ids stands for; null if it is null or holds an unknown id.
+
+    The ids are joined with the table of each token's bytes. That table is as large as the
+    vocabulary and no larger, so it is broadcast and the ids stay where they are.
+    """
+    limit_batches(spark)
+    token_bytes = _token_bytes(spark, ranks)
+
+    @F.arrow_udf("binary")
+    def decoded(sequences: pa.Array) -> pa.Array:
+        return _join_token_bytes(sequences, token_bytes.value)
+
+    return decoded(ids)
+
+
+def _shuffle_words(
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    keep: Sequence[str],
+    finish_block: Callable[[pa.Table, pa.Table], pa.Table],
+    columns: str,
+) -> DataFrame:
+    """Encode the distinct words, and make the new ``columns`` from each layout and its answers."""
+    added = StructType.fromDDL(columns)
+    if clashes := set(keep) & set(added.names):
+        raise ValueError(f"cannot keep columns named like the results: {sorted(clashes)}")
     spark = docs.sparkSession
     limit_batches(spark)
     tasks = partitions_for(docs)
@@ -88,37 +136,29 @@ def encode(
         .mapInArrow(partial(_encode_words, spark.sparkContext.broadcast(ranks)), _ANSWERS)
         .repartition(tasks, "route")
     )
-    schema = StructType([*texts.schema.fields[:-1], StructField("ids", ArrayType(IntegerType()))])
     by_block = layouts.groupBy("route").cogroup(answers.groupBy("route"))
-    return by_block.applyInArrow(_reassemble, schema)
-
+    return by_block.applyInArrow(finish_block, StructType([*texts.schema.fields[:-1], *added]))
 
-def decode(spark: SparkSession, ids: Column | str, ranks: dict[bytes, int]) -> Column:
-    """The bytes that an array of ids stands for; null if it is null or holds an unknown id.
 
-    The ids are joined with the table of each token's bytes. That table is as large as the
-    vocabulary and no larger, so it is broadcast and the ids stay where they are.
-    """
+def _token_bytes(spark: SparkSession, ranks: dict[bytes, int]) -> Broadcast:
+    """The bytes of each id. The last row is null, and stands for all unknown ids."""
     tokens: list[bytes | None] = [None] * (max(ranks.values()) + 2)
     for token, rank in ranks.items():
         tokens[rank] = token
-    token_bytes = spark.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
-    unknown = len(tokens) - 1
-
-    @F.arrow_udf("binary")
-    def decoded(sequences: pa.Array) -> pa.Array:
-        flat = sequences.flatten().fill_null(unknown).to_numpy()
-        joined = token_bytes.value.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        bounds = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
-        offsets, data = bytes_of(joined)
-        invalid = sequences.is_null().to_numpy(zero_copy_only=False).copy()
-        unmatched = np.flatnonzero(joined.is_null().to_numpy(zero_copy_only=False))
-        invalid[bounds.searchsorted(unmatched, side="right") - 1] = True
-        texts = strings_from(offsets[bounds], data, pa.large_binary()).cast(pa.binary())
-        return texts.take(pa.array(np.arange(len(texts)), mask=invalid))
-
-    limit_batches(spark)
-    return decoded(ids)
+    return spark.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
+
+
+def _join_token_bytes(sequences: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    unknown = len(token_bytes) - 1
+    flat = sequences.flatten().fill_null(unknown).to_numpy()
+    joined = token_bytes.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
+    bounds = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
+    offsets, data = bytes_of(joined)
+    invalid = sequences.is_null().to_numpy(zero_copy_only=False).copy()
+    unmatched = np.flatnonzero(joined.is_null().to_numpy(zero_copy_only=False))
+    invalid[bounds.searchsorted(unmatched, side="right") - 1] = True
+    texts = strings_from(offsets[bounds], data, pa.large_binary()).cast(pa.binary())
+    return texts.take(pa.array(np.arange(len(texts)), mask=invalid))
 
 
 def _repeatable(rows: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@
 ``pages``       ``page_id``, ``url``, ``html``
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import byte_bpe, embeddings, html_text, mixing, passages, quality, simhash
-from ledgerloom.llm.arrays import offsets_of, strings_from
+from ledgerloom.llm.arrays import raw_integers
 from ledgerloom.llm.corpus import attach, one_row_per_id, read_table, tokenizer_path
 from ledgerloom.llm.token_store import TokenStore, write_token_store
 from ledgerloom.plans.ranking import number_rows
@@ -32,7 +31,8 @@ def token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     path = scratch_path(spark, "tokens")
     write_token_store(docs, path, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_ID)
     stored = TokenStore.open(path).fetch(docs.select("doc_id").distinct())
-    return stored.select("doc_id", "start", "n_tokens", F.crc32(_raw("ids")).alias("ids_crc32"))
+    checksum = F.crc32(F.arrow_udf(raw_integers, "binary")("ids"))
+    return stored.select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,7 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and their decoding."""
-    ranks = byte_bpe.read_ranks(tokenizer_path(BYTE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return with_digests(encoded, ranks).drop("ids")
+    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,24 +124,13 @@ def standard_rates(docs: DataFrame, size: Column) -> DataFrame:
     return mixing.repetition_rates(ranked.withColumn("weight", weight), MIX_SCALE, MAX_RATE)
 
 
-def with_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's byte-level ``ids``, with digests of the ids and of the bytes they decode to."""
-    return encoded.select(
+    ranks = byte_bpe.read_ranks(tokenizer_path(BYTE_RANKS, tokenizer_dir))
+    return byte_bpe.round_trip(docs, ranks).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_raw("ids"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(encoded.sparkSession, "ids", ranks), 256).alias("decoded_sha256"),
+        (F.octet_length("raw_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("raw_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
-
-
-def _raw(ids: str) -> Column:
-    """An array of ids as little-endian 32-bit integers."""
-
-    @F.arrow_udf("binary")
-    def packed(sequences: pa.Array) -> pa.Array:
-        offsets = 4 * offsets_of(sequences.value_lengths().to_numpy())
-        data = sequences.flatten().to_numpy().astype("<u4")
-        return strings_from(offsets, data, pa.large_binary()).cast(pa.binary())
-
-    return packed(ids)
