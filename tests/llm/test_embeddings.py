@@ -50,7 +50,8 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(32, [2.0, 2.1], 1)] * 2
     vectors = corpora.with_clutter(constant_rows(spark, rows, SCHEMA), "group", "kept", "cell")
     linked = [(30, 2, 30, True), (31, 2, 30, False), (32, 2, 30, False)]
-    assert sorted(embeddings.near_duplicate_vectors(vectors, cell_rows=1).collect()) == alone + linked
+    found = embeddings.near_duplicate_vectors(vectors, cell_rows=1)
+    assert sorted(found.collect()) == alone + linked
 
 
 def test_an_empty_table(spark):

@@ -104,7 +104,8 @@ def test_odd_rows(large_scale):
     long = corpora.words(0, 20_000)
     rows = [(1, "http://a.test", None), (2, "http://a.test", ""), (3, None, "<p>x"), (4, "", "y")]
     rows += [(None, "http://a.test", "<p>" + "<p>".join(long))] * 2
-    pages = corpora.with_clutter(constant_rows(large_scale, rows, PAGES), "text", "host", "_wrapper")
+    pages = constant_rows(large_scale, rows, PAGES)
+    pages = corpora.with_clutter(pages, "text", "host", "_wrapper")
     extracted = html_text.extract_text(pages)
     assert extracted.columns == pages.columns
     assert [row.text for row in extracted.collect()] == ["", "", "x", "y", *[" ".join(long)] * 2]

@@ -20,7 +20,8 @@ def scores(spark, rows, labels):
 def test_held_out_accuracy_on_the_sample(spark, larger_sample_dir):
     docs, labels = (read_table(spark, larger_sample_dir, name) for name in ("documents", "labels"))
     training = labels.where(F.col("doc_id") % 3 > 0)
-    scored = quality.score_quality(docs, training, *queries.document_site(), max_training_rows=1_000)
+    site = queries.document_site()
+    scored = quality.score_quality(docs, training, *site, max_training_rows=1_000)
     held_out = scored.join(labels.where(F.col("doc_id") % 3 == 0), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.995 and kept[0] < 0.02

@@ -17,7 +17,7 @@ def closed_syncmers(text, k, s):
     """Each run is judged by itself, without any of its context."""
     runs = {start: text[start : start + k] for start in range(len(text) - k + 1)}
     inner = {start: syncmers.substring_hashes(run, s) for start, run in runs.items()}
-    return {start: run for start, run in runs.items() if inner[start].min() in inner[start][[0, -1]]}
+    return {at: runs[at] for at, hashes in inner.items() if hashes.min() in hashes[[0, -1]]}
 
 
 @settings(deadline=None)

@@ -32,7 +32,8 @@ def test_equal_fingerprints_are_refused():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_come_back_by_key_and_in_order(spark, tmp_path, name):
-    texts = [*corpora.ODD_TEXTS, corpora.prose(0, 40_000), *(corpora.prose(n, 9) for n in range(40))]
+    texts = [*corpora.ODD_TEXTS, corpora.prose(0, 40_000)]
+    texts += [corpora.prose(n, 9) for n in range(40)]
     keys = [-(2**63), *range(-9, 7 * len(texts), 7)][: len(texts) - 1] + [2**63 - 1]
     rows = [*zip(keys, texts, strict=True), (keys[3], texts[3]), (None, "no key")]
     docs = corpora.with_clutter(corpora.texts(spark, rows[::-1]), "shard", "ids", "start")

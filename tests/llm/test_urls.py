@@ -55,7 +55,7 @@ def test_the_longest_fitting_rule_wins(spark, untrained):
     ]
     long_path = "/" + "ab" * 50_000
     expected = {
-        "http://WWW.Example.org/en/12?x#y": ("www.example.org", "/en/12", "example.org/en/1", BLOCK),
+        "http://M.Example.org/en/12?x#y": ("m.example.org", "/en/12", "example.org/en/1", BLOCK),
         "http://example.org/EN/1": ("example.org", "/EN/1", "org/", ALLOW),
         "http://badexample.org/en/1": ("badexample.org", "/en/1", "org/", ALLOW),
         "http://example.org?to=/en/1": ("example.org", "", None, ALLOW),
@@ -79,7 +79,8 @@ def test_one_kind_of_label_gives_that_verdict(spark):
 
 
 def test_entropy(spark):
-    found = spark.range(1).select([urls._entropy(F.lit(text)) for text in ("", "aaa", "a🙂b🙂", "abc")])
+    texts = "", "aaa", "a🙂b🙂", "abc"
+    found = spark.range(1).select([urls._entropy(F.lit(text)) for text in texts])
     assert tuple(found.first()) == pytest.approx((0, 0, 1.5, math.log2(3)))
 
 
