@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.amounts import AMOUNT, TOTAL, repeated, total
 from ledgerloom.functions.dates import MAX_DAYS, utc_day, within_days

@@ -1,8 +1,8 @@
 """Queries on one made-up ledger, with every answer worked out by hand.
 
-``mint`` pays {A}, {B}, {C}, nobody known and {E}. {A} and {C} donate in ``d1``, which pays the target
-twice and is listed three times. {B} and the unknown owner donate in ``d2``. In ``own`` the target
-spends together with {D} and takes change. The undated ``d3`` spends the coins of {B} a second time.
+``mint`` pays {A}, {B}, {C}, nobody known and {E}. {A} and {C} donate in ``d1``, which pays the
+target twice and is listed three times. {B} and the unknown owner donate in ``d2``. In ``own`` the
+target spends together with {D} and takes change. The undated ``d3`` spends the coins of {B} again.
 """
 
 from datetime import date
