@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.dates import first_day_of, last_day_of
-from ledgerloom.operators import activity, change, volume
+from ledgerloom.operators import activity, change, valuation, volume
 from ledgerloom.operators.series import add_external_features
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.common import ledger_features
@@ -186,3 +186,33 @@ SELECT {sql.day("later.tx_time")} AS date, count(*) AS inputs,
 FROM spent JOIN times AS later USING (txid) JOIN times AS earlier ON earlier.txid = hash
 WHERE value_btc IS NOT NULL GROUP BY 1
 """
+
+
+def daily_realised_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's unspent coins at the prices when they last moved, and at the day's own price."""
+    tables = Tables(spark, data_dir)
+    return valuation.daily_realised_value(
+        tables.transactions, tables.vout, tables.vin, tables.prices
+    )
+
+
+DAILY_REALISED_VALUE_SQL = f"""
+WITH {sql.TIMES}, {sql.OUTPUTS}, {sql.QUOTES},
+days AS (SELECT txid, {sql.day("tx_time")} AS date FROM times),
+calendar AS (
+  FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM days)
+  ASOF LEFT JOIN quotes USING (date)),
+spends AS (
+  SELECT tx_hash AS hash, vout AS n, min(date) AS spent
+  FROM ledger_vin JOIN days USING (txid) GROUP BY ALL),
+coins AS (
+  SELECT value_btc, date AS made, coalesce(spent, DATE '9999-01-01') AS spent,
+         coalesce(value_usd, 0) AS cost
+  FROM outputs JOIN days ON txid = hash JOIN calendar USING (date) LEFT JOIN spends USING (hash, n)
+  WHERE value_btc IS NOT NULL)
+SELECT date, count(value_btc) AS held_outputs, {sql.btc("sum(value_btc)")} AS supply_btc,
+       coalesce(sum(value_btc * cost), 0) AS realised_usd, supply_btc * value_usd AS market_usd,
+       if(value_usd IS NULL, NULL, {sql.btc("sum(value_btc) FILTER (cost < value_usd)")})
+         AS in_profit_btc
+FROM calendar LEFT JOIN coins ON made <= date AND date < spent GROUP BY date, value_usd
+"""
