@@ -13,6 +13,7 @@ from ledgerloom.models.evaluation import held_out_errors
 from ledgerloom.models.price import LABEL, PREDICTIONS, PriceModels
 from ledgerloom.operators.activity import DAILY_FEATURE_SCHEMA
 from ledgerloom.operators.market import attach_prices
+from ledgerloom.operators.series import add_external_features
 from ledgerloom.plans.files import check_output
 from ledgerloom.plans.frames import concurrently
 from ledgerloom.plans.scratch import materialize
@@ -39,12 +40,14 @@ def read_daily_features(spark: SparkSession, path: str) -> DataFrame:
     return read_tuple_text(spark, path, DAILY_FEATURE_SCHEMA)
 
 
-def read_model_table(
-    spark: SparkSession, path: str, extra_features: Sequence[str] = ()
-) -> DataFrame:
-    """Read what ``save_model_table`` wrote, or any CSV with those and the extra columns."""
-    extra = (f"`{name}` double" for name in extra_features)
-    return read_csv(spark, path, ", ".join([MODEL_TABLE_SCHEMA, *extra]))
+def read_model_table(spark: SparkSession, path: str, features: Sequence[str] = ()) -> DataFrame:
+    """Read what ``save_model_table`` wrote, or the date, price and given features of any CSV."""
+    if not features:
+        return read_csv(spark, path, MODEL_TABLE_SCHEMA)
+    if {"date", LABEL} & set(features):
+        raise ValueError(f"neither date nor {LABEL} can be a feature")
+    numbers = (f"`{name}` double" for name in dict.fromkeys([*features, LABEL]))
+    return read_csv(spark, path, ", ".join(["date date", *numbers]))
 
 
 def save_model_table(
@@ -61,6 +64,19 @@ def save_model_table(
     return read_model_table(spark, output)
 
 
+def save_extended_model_table(
+    features: DataFrame,
+    prices: DataFrame,
+    series: Sequence[DataFrame],
+    output: str,
+    mode: str = "error",
+) -> None:
+    """Save as CSV the priced days that have the daily features and a value in all other series."""
+    check_output(features.sparkSession, output, mode)
+    complete = add_external_features(features, *series).where("is_complete").drop("is_complete")
+    write_csv(attach_prices(complete, prices).orderBy("date"), output, mode)
+
+
 def evaluate_price_models(
     spark: SparkSession,
     features: str,
@@ -85,8 +101,12 @@ def evaluate_model_table(
     extra_features: Sequence[str] = (),
     **settings: Mapping,
 ) -> ModelReport:
-    """``evaluate_examples`` for the complete rows of a model table, which may hold other series."""
-    examples = read_model_table(spark, table, extra_features).dropna()
+    """``evaluate_examples`` for the rows of a CSV that have a date, a price and every feature.
+
+    Only the columns that ``price.model_features`` chooses are read, by their names in the header.
+    """
+    features = price.model_features(extra_features, **settings)
+    examples = read_model_table(spark, table, features["linear"] + features["forest"]).dropna()
     return evaluate_examples(examples, output, seed, mode, extra_features, **settings)
 
 
@@ -118,7 +138,7 @@ def evaluate_examples(
     linear = held_out.select(
         F.col(PREDICTIONS["linear"]).alias("prediction"),
         LABEL,
-        F.array(*price.LINEAR_FEATURES, *extra_features).alias("features"),
+        F.array(*price.model_features(extra_features, **settings)["linear"]).alias("features"),
         "date",
     )
     forest = held_out.select(LABEL, PREDICTIONS["forest"], "date")

@@ -135,6 +135,17 @@ def forest_importances(model: PipelineModel) -> list[tuple[str, float]]:
     return list(zip(_short_names(assembler), shares, strict=True))
 
 
+def model_features(
+    extra_features: Sequence[str] = (), linear: Mapping | None = None, forest: Mapping | None = None
+) -> dict[str, list[str]]:
+    """Each model's features: those its settings name, else its usual ones and the extra ones."""
+    models = (("linear", linear, LINEAR_FEATURES), ("forest", forest, FOREST_FEATURES))
+    return {
+        name: list(dict.fromkeys((settings or {}).get("features") or [*usual, *extra_features]))
+        for name, settings, usual in models
+    }
+
+
 @dataclass(frozen=True)
 class PriceModels:
     """Both fitted models. Each carries its own list of features."""
@@ -153,13 +164,14 @@ class PriceModels:
     ) -> "PriceModels | None":
         """Fit both models side by side. Returns None if there is nothing to learn from.
 
-        Both also learn from the ``extra_features``. ``linear`` and ``forest`` hold further
-        arguments of ``linear_pipeline`` and ``forest_pipeline``.
+        ``linear`` and ``forest`` hold arguments of ``linear_pipeline`` and ``forest_pipeline``.
+        A model whose ``features`` they do not name also learns from the ``extra_features``.
         """
         if train.isEmpty():
             return None
-        linear = {"features": [*LINEAR_FEATURES, *extra_features], **(linear or {})}
-        forest = {"features": [*FOREST_FEATURES, *extra_features], "seed": seed, **(forest or {})}
+        features = model_features(extra_features, linear, forest)
+        linear = {**(linear or {}), "features": features["linear"]}
+        forest = {"seed": seed, **(forest or {}), "features": features["forest"]}
         fits = (partial(fit_linear, train, **linear), partial(fit_forest, train, **forest))
         return cls(*concurrently(train.sparkSession, *fits))
 

@@ -80,6 +80,19 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.score_later_days(reloaded, features, tables.prices, output, CUTOFF)
 
 
+def train_from_model_table(
+    spark: SparkSession, data_dir: str, seed: int = price.DEFAULT_SEED
+) -> DataFrame:
+    """Both models' predictions, learnt from a saved table that adds turnover and exchange rate."""
+    tables = Tables(spark, data_dir)
+    table, output = scratch_path(spark, "model-table"), scratch_path(spark, "predictions")
+    sources = {"market_volume_usd": tables.prices, "gbp_per_usd": tables.fx_rates}
+    series = [source.select("date", name) for name, source in sources.items()]
+    modelling.save_extended_model_table(ledger_features(tables), tables.prices, series, table)
+    report = modelling.evaluate_model_table(spark, table, output, seed, extra_features=[*sources])
+    return report.predictions
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return market.attach_prices(ledger_features(tables), tables.prices)
