@@ -26,10 +26,18 @@ def earliest_listings(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("tx_hash").agg(earliest.alias("row")).select("tx_hash", "row.*")
 
 
+def last_lines(new_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the one from its last line."""
+    details = [name for name in new_rows.columns if name not in [*keys, "line_no"]]
+    if not details:
+        return new_rows.select(*keys).distinct()
+    last = F.max_by(F.struct(*details), "line_no")
+    return new_rows.groupBy(*keys).agg(last.alias("row")).select(*keys, "row.*")
+
+
 def last_listings(new_transactions: DataFrame) -> DataFrame:
     """One row per ``tx_hash``: the one from its last line."""
-    last = F.max_by(F.struct(*_DETAILS), "line_no")
-    return new_transactions.groupBy("tx_hash").agg(last.alias("row")).select("tx_hash", "row.*")
+    return last_lines(new_transactions.select("line_no", "tx_hash", *_DETAILS), ["tx_hash"])
 
 
 def last_values(new_outputs: DataFrame) -> DataFrame:

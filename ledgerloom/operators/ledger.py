@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.addresses import MINTING_HASH, MINTING_INDEX
 from ledgerloom.functions.dates import utc_day
+from ledgerloom.functions.ordering import first_by
 from ledgerloom.plans.joins import lookup, lookup_all, lookup_selected, narrow
 from ledgerloom.plans.scratch import reused
 
@@ -120,3 +121,32 @@ def timestamp_outputs(vout: DataFrame, transactions: DataFrame) -> DataFrame:
         F.col("tx_hash").alias("hash"), "tx_time", utc_day("tx_time").alias("date")
     )
     return lookup_all(vout, listings, ["hash"])
+
+
+def coin_histories(
+    transactions: DataFrame, vout: DataFrame, vin: DataFrame, blocks: DataFrame
+) -> DataFrame:
+    """Each output of a consolidated ledger with its time, its block's height and who spent it.
+
+    ``claims`` counts the transactions that name the output. The earliest of them is ``spent_by``;
+    those without a time come last, and ties go to the least hash. What is missing is null.
+    """
+    listings = transactions.select(F.col("tx_hash").alias("hash"), "block_hash", "tx_time")
+    origins = lookup(listings, blocks.select("block_hash", "height"), ["block_hash"], "left")
+    times = transactions.select(F.col("tx_hash").alias("txid"), "tx_time")
+    earliest = first_by(["txid", "tx_time"], "tx_time", "txid")
+    spenders = (
+        lookup(claims(vin).dropna(subset=OUTPUT_KEY), times, ["txid"], "left")
+        .groupBy(*OUTPUT_KEY)
+        .agg(F.count("*").alias("claims"), earliest.alias("spender"))
+    )
+    return lookup(vout.join(spenders, OUTPUT_KEY, "left"), origins, ["hash"], "left").select(
+        *OUTPUT_KEY,
+        "address",
+        "value_btc",
+        "tx_time",
+        "height",
+        F.coalesce("claims", F.lit(0)).alias("claims"),
+        F.col("spender.txid").alias("spent_by"),
+        F.col("spender.tx_time").alias("spent_time"),
+    )

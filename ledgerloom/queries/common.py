@@ -15,13 +15,18 @@ from ledgerloom.sources.text import write_lines
 TARGET = "{1GiveQ7mPvK4tR9sWb2YhNc5LgE8uZfX3d}"
 
 
-def unpack_exports(spark: SparkSession, data_dir: str, *layouts: Layout) -> list[str]:
-    """Restore archived exports to the text files that the jobs read, and return their paths."""
+def unpack_exports(
+    spark: SparkSession, data_dir: str, *layouts: Layout, in_order: bool = False
+) -> list[str]:
+    """Restore archived exports to the text files that the jobs read, and return their paths.
+
+    A header always comes first. The other lines are sorted only if they are needed ``in_order``.
+    """
     tables = Tables(spark, data_dir)
     paths = [scratch_path(spark, layout.name) for layout in layouts]
     orders = ("first" if layout.starts_with_header else "none" for layout in layouts)
     writes = (
-        partial(write_lines, tables.lines(layout.name), path, order)
+        partial(write_lines, tables.lines(layout.name), path, "all" if in_order else order)
         for layout, path, order in zip(layouts, paths, orders, strict=True)
     )
     concurrently(spark, *writes)

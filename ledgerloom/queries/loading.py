@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs import maintenance
+from ledgerloom.jobs import consolidation, maintenance
 from ledgerloom.jobs.loading import load_export
-from ledgerloom.operators import export_quality
+from ledgerloom.operators import export_quality, ledger
 from ledgerloom.plans.scratch import scratch_path
 from ledgerloom.queries import sql_parts as sql
 from ledgerloom.queries.common import unpack_exports
@@ -156,6 +156,39 @@ FROM timed LEFT JOIN paid ON hash = txid GROUP BY ALL
 """
 
 
+def consolidate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coin of the stored ledger after all four exports, with its block, time and spender."""
+    sources = unpack_exports(spark, data_dir, TRANSACTIONS, OUTPUTS, INPUTS, BLOCKS, in_order=True)
+    loaded, store = Tables(spark, data_dir), scratch_path(spark, "ledger")
+    stored = consolidation.consolidate_ledger(loaded, store, *sources)
+    return ledger.coin_histories(stored.transactions, stored.vout, stored.vin, stored.blocks)
+
+
+CONSOLIDATE_LEDGER_SQL = f"""
+WITH {sql.TX_ROWS}, {sql.VOUT_ROWS}, {sql.VIN_ROWS}, {sql.BLOCK_ROWS},
+listings AS (
+  FROM (FROM tx_rows UNION ALL BY NAME FROM ledger_tx)
+  QUALIFY row_number() OVER (PARTITION BY tx_hash ORDER BY line_no DESC, tx_time, block_hash) = 1),
+coins AS (
+  FROM (FROM vout_rows UNION ALL BY NAME FROM ledger_vout)
+  QUALIFY row_number() OVER (PARTITION BY hash, n ORDER BY line_no DESC) = 1),
+blocks AS (
+  FROM (FROM block_rows UNION ALL BY NAME FROM ledger_blocks)
+  QUALIFY row_number() OVER (PARTITION BY block_hash ORDER BY line_no DESC) = 1),
+inputs (txid, hash, n) AS (
+  SELECT txid, tx_hash, vout FROM vin_rows UNION SELECT txid, tx_hash, vout FROM ledger_vin),
+spenders AS (
+  SELECT hash, n, txid AS spent_by, tx_time AS spent_time,
+         count(*) OVER (PARTITION BY hash, n) AS claims
+  FROM inputs LEFT JOIN listings ON tx_hash = txid
+  QUALIFY row_number() OVER (PARTITION BY hash, n ORDER BY tx_time, txid) = 1)
+SELECT hash, n, address, value_btc, tx_time, height, coalesce(claims, 0) AS claims, spent_by,
+       spent_time
+FROM coins LEFT JOIN spenders USING (hash, n) LEFT JOIN listings ON tx_hash = hash
+LEFT JOIN blocks USING (block_hash)
+"""
+
+
 def _load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     [source] = unpack_exports(spark, data_dir, layout)
     return load_export(spark, source, scratch_path(spark, "loaded"), layout).rows

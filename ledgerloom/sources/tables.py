@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.sources.keyed_table import KeyedTable
+
 TRANSACTION_SCHEMA = (
     "tx_hash string, block_hash string, tx_time bigint, input_count int, output_count int"
 )
@@ -17,6 +19,14 @@ FX_RATE_SCHEMA = "rate_date date, gbp_per_usd decimal(8,4)"
 LABEL_SCHEMA = "address string, owner_name string, category string, noted_on date"
 LINE_SCHEMA = "line_no bigint, raw_line string"
 
+# The schema of each ledger table, and the columns that tell its rows apart once it is consolidated.
+_LEDGER_TABLES = {
+    "ledger_tx": (TRANSACTION_SCHEMA, ["tx_hash"]),
+    "ledger_vout": (OUTPUT_SCHEMA, ["hash", "n"]),
+    "ledger_vin": (INPUT_SCHEMA, ["txid", "tx_hash", "vout"]),
+    "ledger_blocks": (BLOCK_SCHEMA, ["block_hash"]),
+}
+
 # The values of the partition column ``status`` in a folder that ``jobs.loading`` wrote.
 LOADED = "loaded"
 QUARANTINED = "quarantined"
@@ -27,6 +37,7 @@ class Tables:
     """The tables in a folder, each a Parquet file or folder named ``<table>.parquet``.
 
     A ledger table may be the output of the loader, whose quarantined lines are then passed over.
+    Where ``jobs.consolidation`` keeps a table in the folder, as ``<table>``, that one is read.
     Schemas are declared, so opening a table starts no Spark job.
     """
 
@@ -36,22 +47,22 @@ class Tables:
     @property
     def transactions(self) -> DataFrame:
         """Transactions. A hash may be listed several times, also with different times."""
-        return self._read("ledger_tx", TRANSACTION_SCHEMA)
+        return self._read_ledger("ledger_tx")
 
     @property
     def vout(self) -> DataFrame:
         """Outputs: number ``n`` of transaction ``hash``. Rows equal in both are copies."""
-        return self._read("ledger_vout", OUTPUT_SCHEMA)
+        return self._read_ledger("ledger_vout")
 
     @property
     def vin(self) -> DataFrame:
         """Inputs: transaction ``txid`` spends output number ``vout`` of ``tx_hash``."""
-        return self._read("ledger_vin", INPUT_SCHEMA)
+        return self._read_ledger("ledger_vin")
 
     @property
     def blocks(self) -> DataFrame:
         """Blocks. Rows equal in ``block_hash`` are copies."""
-        return self._read("ledger_blocks", BLOCK_SCHEMA)
+        return self._read_ledger("ledger_blocks")
 
     @property
     def prices(self) -> DataFrame:
@@ -76,6 +87,14 @@ class Tables:
         """A raw export that was archived as a table of numbered lines."""
         return self._read(name, LINE_SCHEMA)
 
+    def consolidated(self, name: str) -> KeyedTable:
+        """The form of a ledger table that backfills update; it need not exist yet."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", *_LEDGER_TABLES[name])
+
+    def _read_ledger(self, name: str) -> DataFrame:
+        table = self.consolidated(name)
+        return table.read() if table.exists() else self._read(name, table.schema)
+
     def _read(self, name: str, schema: str) -> DataFrame:
         fields = StructType.fromDDL(schema)
         rows = self.spark.read.schema(fields).parquet(f"{self.folder}/{name}.parquet")
