@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from ledgerloom.jobs import maintenance, modelling, reports
+from ledgerloom.jobs import consolidation, maintenance, modelling, reports
 from ledgerloom.jobs.loading import load_export
 from ledgerloom.models.forecasts import CUTOFF
 from ledgerloom.models.price import DEFAULT_SEED, PriceModels, forest_pipeline, linear_pipeline
@@ -62,6 +62,7 @@ _OPTIONS = {
     "data": dict(help="folder of Parquet tables"),
     "models": dict(help="folder of the saved models"),
     "table": dict(help="folder of the table to keep up to date"),
+    "store": dict(help="folder of the consolidated ledger; may be the data folder itself"),
     "output": dict(help="folder to write"),
     "target": dict(help="the receiving address, with its braces"),
     "kind": dict(choices=[*_LAYOUTS, "prices"], help="what the export holds"),
@@ -70,6 +71,8 @@ _OPTIONS = {
     "set": dict(default=[], action="append", metavar="NAME=VALUE", help="a parameter of the query"),
     "examples": dict(help="CSV written by model-table, perhaps with further columns"),
     "feature": dict(default=[], action="append", help="a further column to learn from"),
+    "linear-features": dict(default=None, nargs="+", help="the linear model's only columns"),
+    "forest-features": dict(default=None, nargs="+", help="the forest's only columns"),
     "linear": dict(default=[], action="append", metavar="NAME=VALUE", help="such as penalty=0.1"),
     "forest": dict(default=[], action="append", metavar="NAME=VALUE", help="such as trees=50"),
     "format": dict(default="parquet", choices=_WRITERS, help="form of the output"),
@@ -87,6 +90,7 @@ _OPTIONS = {
 }
 
 _MODEL_OPTIONS = "seed", "linear", "forest"
+_FEATURE_OPTIONS = "feature", "linear-features", "forest-features"
 
 # How the value in ``NAME=VALUE`` is read, by the type of the parameter's default.
 _READERS = {int: int, float: float, date: date.fromisoformat}
@@ -208,12 +212,14 @@ def _price_models(spark: SparkSession, args: Namespace) -> dict:
     return {"linear_weights": report.linear_weights, "test_errors": report.test_errors}
 
 
-@_command("table-models", "examples", "output", "feature", *_MODEL_OPTIONS, "mode")
+@_command("table-models", "examples", "output", *_FEATURE_OPTIONS, *_MODEL_OPTIONS, "mode")
 def _table_models(spark: SparkSession, args: Namespace) -> dict:
     """Like price-models, from a saved model table to which other series may have been added."""
-    paths = args.examples, args.output
+    settings = _model_settings(args)
+    settings["linear"]["features"] = args.linear_features
+    settings["forest"]["features"] = args.forest_features
     report = modelling.evaluate_model_table(
-        spark, *paths, args.seed, args.mode, args.feature, **_model_settings(args)
+        spark, args.examples, args.output, args.seed, args.mode, args.feature, **settings
     )
     return {"linear_weights": report.linear_weights, "test_errors": report.test_errors}
 
@@ -258,6 +264,15 @@ def _refresh_daily_volume(spark: SparkSession, args: Namespace) -> dict:
     return {"days": table.read().count()}
 
 
+@_command("consolidate-ledger", "data", "transactions", "vout", "vin", "blocks", "store")
+def _consolidate_ledger(spark: SparkSession, args: Namespace) -> dict:
+    """Apply four raw backfill exports to a stored ledger, which other commands read as --data."""
+    sources = args.transactions, args.vout, args.vin, args.blocks
+    consolidation.consolidate_ledger(Tables(spark, args.data), args.store, *sources)
+    rejects = consolidation.quarantine_table(spark, args.store).read()
+    return {"store": args.store, "quarantined": dict(rejects.groupBy("export").count().collect())}
+
+
 @_command("unspent-outputs", "data", "output", "cutoff", "mode")
 def _unspent_outputs(spark: SparkSession, args: Namespace) -> dict:
     """Write a snapshot of the coins that were unspent at the end of the cutoff day."""
