@@ -200,7 +200,8 @@ DAILY_REALISED_VALUE_SQL = f"""
 WITH {sql.TIMES}, {sql.OUTPUTS}, {sql.QUOTES},
 days AS (SELECT txid, {sql.day("tx_time")} AS date FROM times),
 calendar AS (
-  FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM days)
+  FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+        FROM days)
   ASOF LEFT JOIN quotes USING (date)),
 spends AS (
   SELECT tx_hash AS hash, vout AS n, min(date) AS spent

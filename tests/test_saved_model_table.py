@@ -41,9 +41,8 @@ def test_models_learn_from_the_ledger_and_the_outside_series(spark, sample_dir):
 
 def test_each_model_takes_its_own_columns(spark, tmp_path, capsys):
     # Made-up series: the price is seven times the mood, and the unused column has gaps.
-    rows = (
-        f"{n % 9},,{date(2014, 1, 1) + timedelta(n)},{7 * (n % 9)},{(n % 9) ** 3}" for n in range(90)
-    )
+    moods = {date(2014, 1, 1) + timedelta(n): n % 9 for n in range(90)}
+    rows = (f"{mood},,{day},{7 * mood},{mood**3}" for day, mood in moods.items())
     (tmp_path / "table.csv").write_text("\n".join(["mood,unused,date,value_usd,hype", *rows]))
     features = "--linear-features mood --forest-features hype --linear penalty=0 --forest trees=5"
     main(f"table-models --examples {tmp_path}/table.csv {features} --output {tmp_path}/out".split())
