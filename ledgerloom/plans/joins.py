@@ -3,16 +3,23 @@
 Two sides that both have one row per key need none of this and use a plain join.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.frames import stack, unused_name
-from ledgerloom.plans.scratch import materialize_counted, shared
+from ledgerloom.plans.scratch import materialize, materialize_counted, shared
 from ledgerloom.plans.sizing import partitions_for, reads_little
 
 # The most keys that ``narrow`` broadcasts. Each is one 64-bit digest, however long the key.
 MAX_SCREEN_KEYS = 2_000_000
 
+# ``bloom_split`` broadcasts at most this many 64-bit words. With 10 keys in each, about one absent
+# key in twenty passes; beyond 32, too many do for the filter to pay.
+BLOOM_WORDS = 2**20
+_MOST_KEYS_PER_WORD = 32
+
 # ``pair_up`` joins tiles of about this many rows from each side.
 TILE_ROWS = 1_000
 
@@ -38,17 +45,40 @@ def narrow(table: DataFrame, selection: DataFrame, keys: list[str]) -> tuple[Dat
     """Prepare a join of a large table with a selection that may match little of it.
 
     The selection is stored and counted. If it is small, its key digests are broadcast and the
-    table loses rows that cannot match while it is scanned, before any shuffle. Otherwise the
-    table stays whole. Returns both sides; the caller joins them exactly.
+    table loses rows that cannot match while it is scanned, before any shuffle. A larger one
+    screens the table by ``bloom_split``. Returns both sides; the caller joins them exactly.
     """
     if reads_little(table):
         return table, selection
     selection, size = materialize_counted(selection)
-    if size <= MAX_SCREEN_KEYS:
-        digest = _digest(table, keys)
-        wanted = F.broadcast(selection.select(digest.alias("_wanted")))
-        table = table.join(wanted, digest == F.col("_wanted"), "left_semi")
-    return table, selection
+    if size > MAX_SCREEN_KEYS:
+        return bloom_split(table, selection, size, keys)[0], selection
+    digest = _digest(table, keys)
+    wanted = F.broadcast(selection.select(digest.alias("_wanted")))
+    return table.join(wanted, digest == F.col("_wanted"), "left_semi"), selection
+
+
+def bloom_split(
+    table: DataFrame, selection: DataFrame, size: int, keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match a selection of ``size`` rows, and the rest; neither is shuffled.
+
+    Each selected key sets three bits in one word of a Bloom filter, whose size is fixed. Every
+    match is in the first part, among ever more other rows as the filter fills, and in the end all.
+    """
+    if size > _MOST_KEYS_PER_WORD * BLOOM_WORDS:
+        return table, table.limit(0)
+    digest, one = _digest(table, keys), F.lit(1).cast("long")
+    places = (F.pmod(F.shiftright(digest, shift), F.lit(64)).cast("int") for shift in (46, 52, 58))
+    flags = (F.call_function("shiftleft", one, place) for place in places)
+    own_word = F.pmod(digest, F.lit(BLOOM_WORDS))
+    own_bits = functools.reduce(lambda mask, flag: mask.bitwiseOR(flag), flags)
+
+    word, bits = unused_name(table, "word"), unused_name(table, "bits")
+    words = materialize(selection.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits)))
+    probed = table.join(F.broadcast(words), own_word == F.col(word), "left")
+    passes = F.col(bits).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)
 
 
 def lookup_selected(table: DataFrame, selection: DataFrame, keys: list[str]) -> DataFrame:

@@ -56,11 +56,23 @@ def test_a_selection_is_broadcast_only_up_to_the_limit(
     large_scale, monkeypatch, limit, rows_shuffled
 ):
     monkeypatch.setattr(joins, "MAX_SCREEN_KEYS", limit)
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 0)
     table, selection = large_scale.range(1000), large_scale.range(0, 1000, 100)
     assert joins.narrow(table, selection, ["id"])[0].count() == rows_shuffled
     assert_same_rows(joins.lookup_selected(table, selection, ["id"]), selection.collect())
 
 
+def test_a_larger_selection_screens_through_a_filter_of_fixed_size(large_scale, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SCREEN_KEYS", 100)
+    monkeypatch.setattr(joins, "BLOOM_WORDS", 100)
+    table = large_scale.range(100_000)
+    selection = large_scale.range(0, 100_000, 100).select(F.col("id").cast("int"))
+    passed, rest = (part.count() for part in joins.bloom_split(table, selection, 1_000, ["id"]))
+    assert passed + rest == 100_000 and 1_000 <= passed < 9_000
+    assert joins.narrow(table, selection, ["id"])[0].count() == passed
+    assert_same_rows(joins.lookup_selected(table, selection, ["id"]), selection.collect())
+
+
 def test_pairs_of_a_wide_key_meet_once_and_in_many_tasks(tiny_partitions):
     sizes = {"wide": (200, 150), "tall": (90, 1), "small": (2, 3), "lonely": (70, 0)}
     left, right = (
