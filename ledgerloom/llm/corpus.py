@@ -6,9 +6,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.frames import unused_name
-from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.frames import stack, unused_name
+from ledgerloom.plans.joins import bloom_split, lookup
+from ledgerloom.plans.scratch import materialize, materialize_counted
 
 # A word is a run of anything but ASCII white space, as for ``bytes.split``.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -49,26 +49,42 @@ def text_or_empty(column: str) -> Column:
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without an id, and of rows that share one, all but one chosen by content.
 
-    The ids are counted first, so a table without repeats is not shuffled.
+    The ids are counted first, so that only rows whose id may repeat are shuffled.
     """
     rows = rows.where(F.isnotnull(key))
-    if rows.groupBy(key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1).isEmpty():
+    repeated = rows.groupBy(key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+    if repeated.isEmpty():
         return rows
+    doubtful, single = bloom_split(rows, *materialize_counted(repeated), [key])
     chosen = F.max_by(F.struct("*"), F.xxhash64(F.to_json(F.struct("*"))))
-    return rows.groupBy(key).agg(chosen.alias("row")).select("row.*")
+    return single.union(doubtful.groupBy(key).agg(chosen.alias("row")).select("row.*"))
 
 
-def attach(rows: DataFrame, name: str, key: Column, values: DataFrame) -> DataFrame:
+def attach(
+    rows: DataFrame, name: str, key: Column, values: DataFrame, sparse: bool = False
+) -> DataFrame:
     """Set column ``name`` to the value for each row's key, or null if there is none.
 
     ``values`` has two columns, a unique key and its value. It is stored and measured. A small
-    table is broadcast; a large one is joined by a shuffle in which hot keys are split.
+    table is broadcast; a large one is joined by a shuffle in which hot keys are split. If it is
+    ``sparse``, so that most rows have no value, a second scan lets those rows bypass the shuffle.
     """
     key_name = unused_name(rows, f"key{name}")
     size = Observation()
     measure = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
-    values = materialize(values.toDF(key_name, name).observe(size, measure))
+    counted = F.count("*").alias("rows")
+    values = materialize(values.toDF(key_name, name).observe(size, measure, counted))
     keyed = rows.withColumn(key_name, key).drop(name)
     if (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES:
         return keyed.join(F.broadcast(values), key_name, "left").drop(key_name)
-    return lookup(keyed, values, [key_name], "left").drop(key_name)
+    if not sparse:
+        return lookup(keyed, values, [key_name], "left").drop(key_name)
+    doubtful, unmatched = bloom_split(keyed, values, size.get["rows"], [key_name])
+    return stack(lookup(doubtful, values, [key_name], "left"), unmatched).drop(key_name)
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among the distinct ones of ``unwanted``."""
+    mark, key = unused_name(docs, "mark"), F.col("doc_id").cast(unwanted.schema["doc_id"].dataType)
+    marked = attach(docs, mark, key, unwanted.select("doc_id", F.lit(1)), sparse=True)
+    return marked.where(F.isnull(mark)).drop(mark)

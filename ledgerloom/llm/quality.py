@@ -18,8 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import attach, limit_batches, one_row_per_id, text_or_empty
-from ledgerloom.plans.frames import unused_name
+from ledgerloom.llm.corpus import limit_batches, one_row_per_id, text_or_empty, without_ids
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import materialize, release
 
@@ -105,9 +104,7 @@ def drop_low_quality(
     """The documents that ``score_quality`` keeps, with all their columns."""
     docs = one_row_per_id(docs, "doc_id")
     rejected = score_quality(docs, labels, host, path, threshold).where(~F.col("kept"))
-    low_score = unused_name(docs, "score")
-    marked = attach(docs, low_score, F.col("doc_id"), rejected.select("doc_id", "score"))
-    return marked.where(F.isnull(low_score)).drop(low_score)
+    return without_ids(docs, rejected)
 
 
 def _features(column: str) -> Column:

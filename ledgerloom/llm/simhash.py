@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import roots, smallest_reachable
-from ledgerloom.llm.corpus import attach, limit_batches, one_row_per_id, text_or_empty
-from ledgerloom.plans.frames import unused_name
+from ledgerloom.llm.corpus import limit_batches, one_row_per_id, text_or_empty, without_ids
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import materialize, materialize_counted, release
 from ledgerloom.plans.sizing import partitions_for
@@ -96,10 +95,7 @@ def drop_near_duplicates(
     """The document with the smallest id of each of ``near_duplicate_groups``, with all columns."""
     docs = one_row_per_id(docs, "doc_id")
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id", "component_id")
-    original = unused_name(docs, "original")
-    marked = attach(docs, original, F.col("doc_id").cast("long"), copies)
-    return marked.where(F.isnull(original)).drop(original)
+    return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def _segments(size: int, radius: int, tile_rows: int) -> list[range]:

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import arrays, components, corpus
+from ledgerloom.plans import joins
 from ledgerloom.plans.frames import constant_rows
 from tests.llm import corpora
 
@@ -33,6 +34,19 @@ def test_attach_broadcasts_only_what_it_measured_as_small(large_scale, monkeypat
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == bool(limit)
 
 
+@pytest.mark.parametrize("words", [1, 8, joins.BLOOM_WORDS])
+def test_results_do_not_depend_on_how_full_the_bloom_filter_is(large_scale, monkeypatch, words):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
+    ids = [*range(-300, 300), *range(0, 300, 2), None]
+    rows = corpora.texts(large_scale, [(number, None) for number in ids])
+    rows = corpora.with_clutter(rows, "_word", "_bits", "_mark", "rows", "row")
+    unwanted = large_scale.range(-300, 300, 3).toDF("doc_id")
+    kept = corpus.without_ids(corpus.one_row_per_id(rows, "doc_id"), unwanted)
+    assert kept.dtypes == rows.dtypes
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(-300, 300) if n % 3]
+
+
 @pytest.mark.parametrize("final_links", [20, components.FINAL_LINKS])
 def test_groups_do_not_depend_on_how_far_spark_contracts_them(spark, monkeypatch, final_links):
     monkeypatch.setattr(components, "FINAL_LINKS", final_links)

@@ -1,12 +1,17 @@
 import hashlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from ledgerloom.llm import corpus
 from tests.llm import corpora
 from tests.llm.corpora import prose
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, corpus.MAX_BROADCAST_BYTES])
+def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
     texts = {n: prose(n, 100 + 40 * n) for n in range(40)}
     texts |= {n: "### ".join(corpora.words(n, 100)) for n in range(40, 50)}
     texts |= {50: texts[3], 51: texts[4].replace(" ", "\n", 3), 52: None, 53: ""}
