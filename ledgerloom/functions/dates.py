@@ -62,3 +62,11 @@ def within_days(epoch: str, start: date | None = None, end: date | None = None)
 def within_months(epoch: str, start: str, end: str) -> Column:
     """Whether a time lies in an inclusive range of ``yyyy-MM`` UTC months."""
     return within_days(epoch, first_day_of(start), last_day_of(end))
+
+
+def day_counts(day_number: str) -> Column:
+    """Aggregate: one ``(item, count)`` for each day number of the ledger's calendar, and for null.
+
+    The sketch starts small but has room for every possible day, so it is both exact and bounded.
+    """
+    return F.call_function("approx_top_k", F.col(day_number), *[F.lit(MAX_DAYS + 1)] * 2)

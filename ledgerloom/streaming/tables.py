@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import AMOUNT, TOTAL, repeated, total
-from ledgerloom.functions.dates import MAX_DAYS, utc_day, within_days
+from ledgerloom.functions.dates import day_counts, utc_day, within_days
 from ledgerloom.operators import activity, donors, ledger
 from ledgerloom.operators.ledger import OUTPUT_KEY
 from ledgerloom.operators.series import with_latest
@@ -80,10 +80,9 @@ def load_outputs(lines: DataFrame, folder: str) -> LiveTable:
 def daily_volume(transactions: DataFrame, vout: DataFrame, folder: str) -> LiveTable:
     """Per UTC day, the pairs of a valued output and a timed listing of its hash, and their value.
 
-    The state of a hash is the count and sum of its outputs and a histogram of the days of its
-    listings. With a bin for every possible day, that histogram is both exact and bounded.
+    The state of a hash is the count and sum of its outputs and the ``day_counts`` of its listings.
     """
-    day_number = F.unix_date(utc_day("tx_time")).cast("double")
+    day_number = F.unix_date(utc_day("tx_time"))
     events = stack(
         transactions.where(within_days("tx_time")).select(
             F.col("tx_hash").alias("hash"), day_number.alias("day")
@@ -93,7 +92,7 @@ def daily_volume(transactions: DataFrame, vout: DataFrame, folder: str) -> LiveT
     state = RunningState(
         ["hash"],
         {
-            "days": F.histogram_numeric("day", F.lit(MAX_DAYS)),
+            "days": day_counts("day"),
             "outputs": F.count("value_btc"),
             "btc": total("value_btc"),
         },
@@ -192,8 +191,8 @@ def _new_pairs_by_day(changes: DataFrame) -> DataFrame:
         changes.select(F.inline(pairings))
         .where(F.col("outputs") > 0)
         .select("outputs", "btc", F.inline("days").alias("day", "listings"))
-        .withColumn("listings", F.col("listings").cast("bigint"))
-        .groupBy(F.date_from_unix_date(F.round("day").cast("int")).alias("date"))
+        .where(F.isnotnull("day"))
+        .groupBy(F.date_from_unix_date("day").alias("date"))
         .agg(
             F.sum(F.col("outputs") * F.col("listings")).alias("outputs"),
             total(repeated("btc", "listings")).alias("volume_btc"),

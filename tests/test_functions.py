@@ -111,3 +111,11 @@ def test_error_metrics(spark):
         metrics.correlation("flat", "label"),
     )
     assert result.first() == pytest.approx((1.5, 4 / 7, None, None))
+
+
+def test_day_counts_are_exact_and_name_each_day_once(spark):
+    day = F.when(F.col("id") % 5 > 0, F.col("id") % dates.MAX_DAYS).cast("int").alias("day")
+    days = spark.range(0, 4 * dates.MAX_DAYS, numPartitions=40).select(day)
+    counted = days.agg(dates.day_counts("day")).first()[0]
+    assert len(counted) == dates.MAX_DAYS + 1
+    assert dict(counted) == dict(days.groupBy("day").count().collect())
