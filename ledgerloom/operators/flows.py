@@ -12,7 +12,7 @@ from ledgerloom.functions.amounts import ratio
 from ledgerloom.functions.dates import utc_month
 from ledgerloom.operators import ledger
 from ledgerloom.operators.labels import latest_categories
-from ledgerloom.plans.joins import lookup, pair_up
+from ledgerloom.plans.joins import MAX_FAN_OUT, lookup, pair_up
 from ledgerloom.plans.page_rank import link_layers, page_rank
 from ledgerloom.plans.scratch import materialize, reused, shared
 
@@ -21,7 +21,7 @@ def address_flows(vout: DataFrame, vin: DataFrame) -> DataFrame:
     """``(from_address, to_address, tx_count, flow_btc)`` for each pair linked by a transaction."""
     outputs = ledger.distinct_outputs(ledger.valued(vout), "address", "value_btc")
     senders, receivers = _parties(outputs, vin, "address")
-    return _sum_flows(senders, receivers, "from_address", "to_address")
+    return _sum_flows(pair_up(senders, receivers, "txid"), "from_address", "to_address")
 
 
 def category_flows(
@@ -32,7 +32,12 @@ def category_flows(
     categorised = lookup(outputs, latest_categories(labels), ["address"], "left").drop("address")
     senders, receivers = _parties(categorised, vin, "category")
     dated = ledger.with_time(senders, transactions).withColumn("month", utc_month("tx_time"))
-    return _sum_flows(dated.drop("tx_time"), receivers, "month", "from_category", "to_category")
+    # A transaction has one row per category on each side, so only many categories call for tiles.
+    if labels.select("category").distinct().count() > MAX_FAN_OUT:
+        pairs = pair_up(dated.drop("tx_time"), receivers, "txid")
+    else:
+        pairs = dated.join(receivers, "txid")
+    return _sum_flows(pairs, "month", "from_category", "to_category")
 
 
 def address_rank(
@@ -72,10 +77,6 @@ def _parties(outputs: DataFrame, vin: DataFrame, party: str) -> tuple[DataFrame,
     return senders, receivers
 
 
-def _sum_flows(senders: DataFrame, receivers: DataFrame, *keys: str) -> DataFrame:
+def _sum_flows(pairs: DataFrame, *keys: str) -> DataFrame:
     flow = F.col("share") * F.col("paid_btc")
-    return (
-        pair_up(senders, receivers, "txid")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("tx_count"), F.sum(flow).alias("flow_btc"))
-    )
+    return pairs.groupBy(*keys).agg(F.count("*").alias("tx_count"), F.sum(flow).alias("flow_btc"))

@@ -182,6 +182,11 @@ def test_answer(spark, folder, name):
     assert_same_rows(QUERIES[name](spark, folder), ANSWERS[name])
 
 
+def test_flows_between_many_categories_are_tiled(spark, folder, monkeypatch):
+    monkeypatch.setattr("ledgerloom.operators.flows.MAX_FAN_OUT", 2)
+    assert_same_rows(QUERIES["category_flows"](spark, folder), ANSWERS["category_flows"])
+
+
 def test_the_calendar_shows_which_days_have_all_features(spark, folder):
     calendar = QUERIES["daily_features_calendar"](spark, folder)
     days = {row.date: row[1:] for row in calendar.collect()}
