@@ -38,6 +38,7 @@ from ledgerloom.llm.arrays import (
     substitute,
 )
 from ledgerloom.llm.corpus import limit_batches, text_or_empty
+from ledgerloom.llm.workers import release_memory, releasing_memory
 from ledgerloom.plans.frames import unused_name
 from ledgerloom.plans.scratch import materialize, reused
 from ledgerloom.plans.sizing import partitions_for
@@ -88,6 +89,7 @@ def round_trip(
         encoded = _reassemble(layouts, answers)
         ids = encoded["ids"].chunk(0)
         decoded = _join_token_bytes(ids, token_bytes.value)
+        release_memory()
         return encoded.append_column("raw_ids", raw_integers(ids)).append_column("decoded", decoded)
 
     columns = "ids array<int>, raw_ids binary, decoded binary"
@@ -178,6 +180,7 @@ def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     return words.dictionary, substitute(sequences, numbered)
 
 
+@releasing_memory
 def _explode(buckets: int, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block: a packet of words for each bucket, and the layout."""
     for number, rows in enumerate(blocks):
@@ -197,6 +200,7 @@ def _explode(buckets: int, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield _packet_batch(packets, "route", "block", "lengths", "content", "kept")
 
 
+@releasing_memory
 def _encode_words(ranks: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer each packet of words with a packet of their ids. Packets come sorted by bucket."""
     merger = None
@@ -230,6 +234,7 @@ def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
     texts = lists_from(offsets_of(_unpack(layout["lengths"])), _unpack(layout["content"]))
     kept = pa.ipc.open_stream(layout["kept"]).read_all()
     encoded = substitute(texts, lists_from(offsets_of(lengths), ids))
+    release_memory()
     return pa.table([*kept.columns, encoded], [*kept.column_names, "ids"])
 
 

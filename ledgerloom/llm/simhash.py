@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import roots, smallest_reachable
 from ledgerloom.llm.corpus import limit_batches, one_row_per_id, text_or_empty, without_ids
+from ledgerloom.llm.workers import releasing_memory
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import materialize, materialize_counted, release
 from ledgerloom.plans.sizing import partitions_for
@@ -158,6 +159,7 @@ def _links(tiles: DataFrame, segments: int, radius: int) -> DataFrame:
     return pairs.mapInArrow(partial(_compare, radius), "source long, target long")
 
 
+@releasing_memory
 def _compare(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare pairs of tiles, and pass on a spanning forest of the links of each."""
     for batch in batches:
