@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import arrays, components, corpus
+from ledgerloom.llm import arrays, components, corpus, workers
 from ledgerloom.plans import joins
 from ledgerloom.plans.frames import constant_rows
 from tests.llm import corpora
@@ -70,3 +70,11 @@ def test_chunks_add_up_to_their_texts(texts):
     chunks, sequences = arrays.cut_into_chunks(pa.array(texts)[1:])
     assert ["".join(chunks[n] for n in numbers) for numbers in sequences.to_pylist()] == texts[1:]
     assert len(set(chunks)) == len(chunks)
+
+
+def test_a_task_releases_memory_after_its_last_batch(monkeypatch):
+    events = []
+    monkeypatch.setattr(workers, "release_memory", lambda: events.append("released"))
+    for batch in workers.releasing_memory(iter)(["first", "last"]):
+        events.append(batch)
+    assert events == ["first", "last", "released"]
