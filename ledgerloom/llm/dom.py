@@ -15,15 +15,26 @@ TEXT = "#text"
 MAX_DEPTH = 100
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(script|style|title|textarea|noscript|iframe)(?=[\s/>])
+      (?!(?:[^<>]*[\s"'])?/>) .*?(?:</\1(?:[\s/][^<>]*)?>|\Z)
     | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
     | <[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""(?i)^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display\s*:\s*none""")
+_HIDDEN = re.compile(
+    r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])
+    | \sstyle\s*=\s*(?:"[^"]*?|'[^']*?|[^\s"']*?)display\s*:\s*none""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
+# A slash that ends an unquoted value, as in ``action=/search/``, does not close its tag.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+
+# Eight significant digits already lie beyond Unicode, and ``int`` refuses some thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Kinds of HTML elements.
 _INLINE = frozenset(
@@ -34,7 +45,9 @@ _WITHOUT_NODE = frozenset(
     "html head body area base br col embed hr input link meta param source track".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = frozenset("aside button dialog footer header menu nav select svg".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer header menu nav select svg template video".split()
+)
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -99,7 +112,7 @@ def parse(page: str) -> Node:
     parts = [*_MARKUP.split(page), None, "/", "body", ""]
     for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5, strict=True):
         if text:
-            pieces.append(html.unescape(text))
+            pieces.append(_decode(text))
             linked += in_link * len(pieces[-1])
         if not tag:
             continue
@@ -117,7 +130,7 @@ def parse(page: str) -> Node:
             in_link = False
             while open_tags[tag] and close() != tag:
                 pass
-        elif tag not in _WITHOUT_NODE and not attributes.endswith("/"):
+        elif tag not in _WITHOUT_NODE and not _SELF_CLOSING.search(attributes[-2:]):
             while tag not in _INLINE and open_nodes[-1].tag in ("p", *_ENDS.get(tag, ())):
                 close()
             parent, node = open_nodes[-1], Node(tag, _label(tag, names), furniture=furniture)
@@ -154,6 +167,10 @@ def match_trees(page: Node, template: Node) -> tuple[int, list[tuple[Node, Node]
     return weight + (8 if page.digest == template.digest != 0 else 1), matched
 
 
+def _decode(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _leaf(text: str, linked: int) -> Node:
     digest = xxhash.xxh3_64_intdigest(text.encode()) >> 1
     return Node(TEXT, digest=digest, text=text, size=len(text), linked=min(linked, len(text)))

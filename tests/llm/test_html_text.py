@@ -57,6 +57,28 @@ def test_a_page_without_a_wrapper(page, text):
     assert alone(page) == text
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        (f"a&#{'1' * 5000};b", "a\ufffdb"),
+        (f"a&#{'0' * 5000}65;b &#{'0' * 5000} &#000128578;", "aAb \ufffd 🙂"),
+        ("<svg><title/><style type='text/css' /><path d='m0'/></svg>", ""),
+        ('<script src="a.js"/><iframe src="b"/>', ""),
+        ("<script>a()</script ignored><iframe src=/b/>no frames</iframe>", ""),
+        ("<!-->a<!--->b<!-- c --!>", "ab"),
+        ("<form action=/search/><p>Search here</p></form>", ""),
+        ("<template><template>a</template>b</template>", ""),
+        ("<video><source src=a>Cannot play this.</video>", ""),
+        ("<p hidden-xs>a</p><p onclick=\"style='display:none'\">b</p>", "a b"),
+        ('<p style="color: red; DISPLAY : none">a</p><p style=display:none>b</p>', ""),
+    ],
+    ids=lambda value: value[:25],
+)
+def test_unusual_markup_leaves_the_rest_of_the_article_whole(markup, text):
+    page = f"<article><p>before</p>{markup}<p>after</p></article>"
+    assert alone(page).split() == ["before", *text.split(), "after"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div </div> <li> > < \" = <!-- &#x0; <nav> x".split())))
 def test_broken_markup_is_never_an_error(pieces):
