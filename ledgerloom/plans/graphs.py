@@ -157,8 +157,9 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, hops)`` for every node that can be reached from a start ``node``, at any depth.
 
     Each pass takes several steps from the frontier. Distances up to that of the nearest frontier
-    node are then final. The edges are stored once; if the search goes deep, shortcuts through the
-    part that is left are added, and they are renewed whenever the number of passes has tripled.
+    node are then final. If the search goes deep, the edges into final nodes are dropped and
+    shortcuts through the rest are added. That recurs whenever the number of passes has tripled;
+    no other pass rewrites the edges.
     """
     edges = routes = materialize(edges.withColumn("length", F.lit(1)))
     best = materialize(starts.distinct().withColumn("hops", F.lit(0)))
@@ -170,8 +171,9 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
             settled = [materialize(stack(*settled))]
         finished = stack(*settled).select("node")
         if passes == shortcuts_due:
-            release(*shortcuts)
-            shortcuts = _shortcuts(lookup(edges, finished.toDF("target"), ["target"], "left_anti"))
+            left = materialize(lookup(edges, finished.toDF("target"), ["target"], "left_anti"))
+            release(edges, *shortcuts)
+            edges, shortcuts = left, _shortcuts(left)
             routes, shortcuts_due = stack(edges, *shortcuts), 3 * shortcuts_due
 
         found = unroll(frontier, partial(_relax, routes), STEPS_PER_PASS).where(F.col("step") > 0)

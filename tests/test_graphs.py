@@ -76,6 +76,22 @@ def test_side_branches_do_not_slow_a_deep_search(spark, monkeypatch):
     assert len(routes) < 10 and len(set(routes)) == 2
 
 
+def test_a_deep_search_leaves_the_edges_it_has_finished_with(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "PASSES_BEFORE_SHORTCUTS", 1)
+    edges = [*path(0, 12), (12, 3), *((0, leaf) for leaf in range(100, 1100))]
+    sizes, unroll = [], graphs.unroll
+
+    def counting(frontier, advance, steps):
+        sizes.append(advance.args[0].count())
+        return unroll(frontier, advance, steps)
+
+    monkeypatch.setattr(graphs, "unroll", counting)
+    starts = constant_rows(spark, [[0]], "node bigint")
+    hops = graphs.shortest_hops(starts, constant_rows(spark, edges, EDGES))
+    assert_same_rows(hops, distances([0], edges).items())
+    assert sizes[0] == len(edges) and max(sizes[1:]) < 50
+
+
 def test_no_task_gets_a_whole_hub(large_scale, monkeypatch):
     monkeypatch.setattr(graphs, "MIN_HUB_EDGES", 100)
     large_scale.conf.set("spark.sql.adaptive.enabled", "false")
