@@ -20,6 +20,9 @@ _LONGEST_EDIT = 8
 _RESUMING_WORDS = 3
 _SKIPS = sorted(itertools.product(range(_LONGEST_EDIT + 1), repeat=2), key=max)[1:]
 
+# The words of the target and of the source in a stretch of an alignment, and how many are equal.
+_Stretch = tuple[int, int, int]
+
 
 class Match(NamedTuple):
     """Words that correspond one to one, from these positions on."""
@@ -109,14 +112,27 @@ def split_at_long_gaps(chain: Sequence[Match]) -> Iterator[list[Match]]:
     yield part
 
 
+def lengthen(chain: Sequence[Match], words: int) -> Iterator[Match]:
+    """Add so many words to each match of a chain, or as many as fit before the next."""
+    for match, after in itertools.pairwise(chain):
+        room = min(after.target - match.target, after.source - match.source)
+        yield match._replace(length=min(match.length + words, room))
+    yield chain[-1]._replace(length=chain[-1].length + words)
+
+
 def align(
-    target: np.ndarray, source: np.ndarray, chain: Sequence[Match], min_identity: float
+    target: np.ndarray,
+    source: np.ndarray,
+    chain: Sequence[Match],
+    min_identity: float,
+    min_words: int,
 ) -> Iterator[tuple[int, int, float]]:
     """``(start, end, identity)`` of the passages of the target along a chain.
 
     Gaps between matches are aligned by their longest common subsequence. A gap that is mostly
     different ends the passage, so the text in it is spared. Both ends of a passage are extended as
     far as the documents agree. Identity is the equal words over those of the longer side.
+    If that leaves a passage too short or too different, its ends are fitted word by word.
     """
     first, equal = chain[0], 0
     for match, following in itertools.zip_longest(chain, chain[1:]):
@@ -128,11 +144,14 @@ def align(
             if common + _LONGEST_EDIT >= min_identity * max(map(len, gaps)):
                 equal += common
                 continue
-        back = _extension(target[: first.target][::-1], source[: first.source][::-1])
-        onward = _extension(target[end:], source[source_end:])
-        start, end = first.target - back[0], end + onward[0]
-        source_length = source_end + onward[1] - first.source + back[1]
-        yield start, end, (equal + back[2] + onward[2]) / max(end - start, source_length)
+        before = target[: first.target][::-1], source[: first.source][::-1]
+        after = target[end:], source[source_end:]
+        core = end - first.target, source_end - first.source, equal
+        back, onward = _extension(*before), _extension(*after)
+        length, identity = _measure(back, core, onward)
+        if length < min_words or identity < min_identity:
+            back, onward = _fit(before, core, after, min_identity, min_words) or (back, onward)
+        yield first.target - back[0], end + onward[0], _measure(back, core, onward)[1]
         first, equal = following, 0
 
 
@@ -148,7 +167,53 @@ def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
     return len(first) - row.bit_count()
 
 
-def _extension(target: np.ndarray, source: np.ndarray) -> tuple[int, int, int]:
+def _measure(*stretches: _Stretch) -> tuple[int, float]:
+    """The length in the target, and the identity, of stretches laid end to end."""
+    ours, theirs, equal = map(sum, zip(*stretches, strict=True))
+    return ours, equal / max(ours, theirs)
+
+
+def _fit(
+    before: Sequence[np.ndarray],
+    core: _Stretch,
+    after: Sequence[np.ndarray],
+    min_identity: float,
+    min_words: int,
+) -> tuple[_Stretch, _Stretch] | None:
+    """The best extensions, back and onward, that make a passage of the core, if any do."""
+    # Most cores are a common line amid unrelated text, which lacks the equal words to complete it.
+    if (missing := min_words - core[0]) > 0:
+        reach = missing + _LONGEST_EDIT
+        near = ([words[:reach].tolist() for words in side] for side in (before, after))
+        if core[2] + sum(common_subsequence(*side) for side in near) < min_identity * min_words:
+            return None
+    back, onward = _endings(*before), _endings(*after)
+    ours, theirs, equal = np.moveaxis(back[:, None] + onward + core, 2, 0)
+    longer = np.maximum(ours, theirs)
+    fits = (ours >= min_words) & (equal / longer >= min_identity)
+    if not fits.any():
+        return None
+    row, column = np.unravel_index(np.where(fits, 2 * equal - longer, -np.inf).argmax(), fits.shape)
+    return tuple(back[row].tolist()), tuple(onward[column].tolist())
+
+
+def _endings(target: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """The empty stretch, and all from the start of both sequences that end on an equal word."""
+    places, masks = defaultdict(list), defaultdict(int)
+    for place, word in enumerate(target[:MARGIN].tolist()):
+        places[word].append(place)
+        masks[word] |= 1 << place
+    endings = [(0, 0, 0)]
+    row = everything = (1 << MARGIN) - 1
+    for there, word in enumerate(source[:MARGIN].tolist()):
+        for here in places[word]:
+            endings.append((here + 1, there + 1, here + 1 - (row % (1 << here)).bit_count()))
+        matched = row & masks[word]
+        row = ((row + matched) | (row - matched)) & everything
+    return np.array(endings)
+
+
+def _extension(target: np.ndarray, source: np.ndarray) -> _Stretch:
     """How far both sequences agree from their start, but for short edits, and the equal words."""
     ours, theirs = target[:MARGIN].tolist(), source[:MARGIN].tolist()
     here = there = equal = 0

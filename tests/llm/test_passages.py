@@ -109,6 +109,31 @@ def test_a_passage_that_most_documents_share(planted):
     assert len(spans) == 400 and all(start <= 4 and rest == [84, 1] for start, *rest in spans)
 
 
+def spans_in(spark, docs):
+    rows = corpora.texts(spark, [(key, " ".join(text)) for key, text in docs.items()])
+    found = passages.repeated_passages(rows).collect()
+    return sorted((row.doc_id, row.start, row.end, row.source_id) for row in found)
+
+
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    # The passages and their edits are made up for the test.
+    chance, docs, expected = random.Random(0), {}, []
+    for size in (50, 60, 100):
+        regular = [range(step - 1, size - 1, step) for step in (6, 7, 10) for _ in range(10)]
+        counts = [size // 10, size // 5] * 10
+        for places in regular + [chance.sample(range(1, size - 1), count) for count in counts]:
+            key = len(docs)
+            passage = words(key, size)
+            copy = ["new" if n in places else word for n, word in enumerate(passage)]
+            docs[key] = [*(f"a{key}-{n}" for n in range(30)), *passage, "end"]
+            docs[key + 1] = [*(f"b{key}-{n}" for n in range(20)), *copy, "finale"]
+            expected.append((key + 1, 20, 20 + size, key))
+    found = spans_in(spark, docs)
+    assert [(key, source) for key, _, _, source in found] == [(row[0], row[3]) for row in expected]
+    for (_, start, end, _), (_, first, last, _) in zip(found, expected, strict=True):
+        assert first <= start and end <= last and end - start >= max(50, 0.8 * (last - first))
+
+
 def test_odd_rows(large_scale):
     long, shared = corpora.prose(5, 60_000), "é\n\t".join(words(6, 70))
     rows = [*enumerate(corpora.ODD_TEXTS * 2), (20, long), (21, f" {long}\n"), (22, shared)]
