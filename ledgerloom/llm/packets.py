@@ -4,6 +4,7 @@ A *table* is a NumPy array whose first axis holds the columns. Its rows are deal
 their first column, and travel as compressed packets at a fraction of the cost of Spark's rows.
 """
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -12,10 +13,13 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.arrays import scramble
-from ledgerloom.llm.workers import release_memory
+from ledgerloom.llm.workers import releasing_memory
+from ledgerloom.plans.sizing import partitions_for
 
 PACKETS = "bucket long, columns long, packet binary"
 
+_TASK_BYTES = 4 * 2**20
+
 
 def pack(table: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """The rows of a table as ``PACKETS``, one for each bucket that gets any."""
@@ -40,12 +44,16 @@ def map_buckets(
 ) -> DataFrame:
     """Apply ``work`` to the table of each bucket, whose rows come in no particular order."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @releasing_memory
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        yield from work(np.hstack([_unpack(row["packet"], row["columns"]) for row in rows]))
-        release_memory()
+        for _, own in itertools.groupby(rows, lambda row: row["bucket"]):
+            yield from work(np.hstack([_unpack(row["packet"], row["columns"]) for row in own]))
 
-    return packets.groupBy("bucket").applyInArrow(run, schema)
+    # Packets are small for the work they hold, so Spark would merge too many into one task.
+    tasks = partitions_for(packets, largest=_TASK_BYTES)
+    dealt = packets.repartition(tasks, "bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(run, schema)
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:

@@ -134,6 +134,19 @@ def test_short_passages_are_found_down_to_the_least_identity(spark):
         assert first <= start and end <= last and end - start >= max(50, 0.8 * (last - first))
 
 
+def test_an_edited_copy_finds_its_source_among_documents_that_hold_pieces(spark):
+    # Made up for the test: pieces lie before the source, and in two cases also after it.
+    docs, expected = {}, []
+    for base, offsets, edit in ((0, [0], ["new"]), (500, [0, 200], ["new"]), (1_000, [0, 200], [])):
+        passage = words(base + 499, 60)
+        for key, n in ((base + offset + n, n) for offset in offsets for n in range(36)):
+            docs[key] = words(key, 20) + passage[n : n + 25] + words(key + 50, 20)
+        docs[base + 100] = words(base + 100, 5) + passage
+        docs[base + 300] = passage[:30] + edit + passage[31:] + words(base + 300, 5)
+        expected.append((base + 300, 0, 59 + len(edit), base + 100))
+    assert spans_in(spark, docs) == expected
+
+
 def test_odd_rows(large_scale):
     long, shared = corpora.prose(5, 60_000), "é\n\t".join(words(6, 70))
     rows = [*enumerate(corpora.ODD_TEXTS * 2), (20, long), (21, f" {long}\n"), (22, shared)]
