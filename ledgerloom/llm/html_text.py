@@ -2,8 +2,10 @@
 
 1. A few pages of a host are aligned and merged into its *template*, a tree of numbered slots.
 2. Every page of the host is aligned with the template, and Spark counts the texts in each slot.
-   A slot is *constant* if one text prevails, and *rotating* if nearly all its texts recur, as
-   adverts do. The template and these counts are the wrapper.
+   Every block also fills slots named by its tag path, which need no template. They are counted
+   for each *layout*, the set of a page's tag paths outside its running text.
+   A text is *constant* if most pages that fill its slot have it there, and a slot is *rotating* if
+   nearly all its texts recur, as adverts do. The template and these counts are the wrapper.
 3. Extraction aligns a page once more. The article is the subtree that holds the varying text,
    without the template's own blocks.
 
@@ -15,8 +17,10 @@ import functools
 import itertools
 import json
 from collections.abc import Iterator
+from enum import IntEnum
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +28,11 @@ from ledgerloom.llm.corpus import attach, limit_batches, text_or_empty
 from ledgerloom.llm.dom import TEXT, Node, match_trees, parse
 from ledgerloom.llm.urls import url_host
 from ledgerloom.plans.frames import unused_name
+from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import materialize
 
-# A template is merged from this many pages and has at most this many slots. Text that finds no
-# slot counts as varying, so neither limit can lose any.
+# A template is merged from this many pages and has at most this many slots, which bounds the cost
+# of aligning. The slots named by tag paths cover every block of every page.
 TEMPLATE_PAGES = 4
 MAX_SLOTS = 500
 
@@ -44,6 +49,22 @@ _MENU_LINK_SHARE = 0.8
 
 # Elements of running text. The article is never narrowed to one of them.
 _PROSE = frozenset([TEXT, *"p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl figure".split()])
+_CELLS = frozenset(["td", "th", "dt", "dd"])
+
+# In place of a digest, this counts the pages that fill a slot with any text.
+_ANY_TEXT = -1
+
+
+class _Kind(IntEnum):
+    """What a slot stands for."""
+
+    PAGE = 0  # The whole page, among those of its host or of its layout.
+    NODE = 1  # A node of the host's template.
+    LAYOUT_PATH = 2  # All blocks with one tag path, in one layout.
+    PLACE = 3  # One of those, told by its number and its ancestors' among like siblings.
+
+
+_IN_LAYOUT = [_Kind.LAYOUT_PATH.value, _Kind.PLACE.value]
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -56,33 +77,29 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     pages = pages.where((F.col("host") != "") & (F.col("html") != ""))
     templates = materialize(_templates(pages))
 
-    @F.arrow_udf("array<struct<slot: int, digest: long>>")
+    @F.arrow_udf("array<struct<kind: int, slot: long, digest: long>>")
     def fillings(htmls: pa.Array, outlines: pa.Array) -> pa.Array:
         load = functools.cache(_load_template)
-        rows = (
-            [(slot, node.digest) for node, slot in _slots(parse(page), *load(outline))]
+        filling = pa.struct({"kind": pa.int32(), "slot": pa.int64(), "digest": pa.int64()})
+        rows = [
+            pa.array([_fillings(parse(page), *load(outline))], pa.list_(filling))
             for page, outline in zip(htmls.to_pylist(), outlines.to_pylist(), strict=True)
-        )
-        return pa.array(list(rows), pa.list_(pa.struct({"slot": pa.int32(), "digest": pa.int64()})))
+        ]
+        return pa.chunked_array(rows, pa.list_(filling)).combine_chunks()
 
-    count = F.col("count")
-    slots = (
+    counts = (
         attach(pages, "template", F.col("host"), templates)
         .select("host", fillings("html", "template").alias("fillings"))
         .distinct()
         .select("host", F.inline_outer("fillings"))
-        .where(F.isnotnull("slot"))
-        .groupBy("host", "slot", "digest")
+        .groupBy("host", "kind", "slot", "digest")
         .count()
-        .groupBy("host", "slot")
-        .agg(
-            F.sum(count).alias("filled"),
-            F.sum(F.when(count > 1, count)).alias("recurring"),
-            F.max(F.struct(count, "digest")).alias("commonest"),
-        )
-        .where(F.isnotnull("recurring"))
+    )
+    fields = F.struct("kind", "slot", "filled", "rotates", "constants")
+    slots = (
+        _telling_slots(materialize(counts.where(F.col("count") > 1)))
         .groupBy("host")
-        .agg(F.collect_list(F.struct("slot", "filled", "recurring", "commonest.*")).alias("slots"))
+        .agg(F.collect_list(fields).alias("slots"))
     )
     wrapper = F.to_json(F.struct("template", F.sort_array("slots").alias("slots")))
     return slots.join(templates, "host").select("host", wrapper.alias("wrapper"))
@@ -109,6 +126,28 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     return wrapped.withColumn("text", extracted(text_or_empty("html"), wrapper)).drop(wrapper)
 
 
+def _telling_slots(recurring: DataFrame) -> DataFrame:
+    """From the counts of recurring texts: the slots that have constants, rotate or count pages."""
+    key, count, kind = ["host", "kind", "slot"], F.col("count"), F.col("kind")
+    is_text, filled = F.col("digest") != _ANY_TEXT, F.col("filled")
+    # Two pages with a layout to themselves may be just two versions of one article.
+    is_known = (count >= _FIRM_PAGES) | ~kind.isin(_IN_LAYOUT)
+    totals = recurring.where(~is_text & is_known).select(*key, count.alias("filled"))
+    constant = F.when(is_text & (2 * count > filled), F.struct("digest", count))
+    enough = F.greatest(F.lit(_ROTATING_PAGES), _ROTATING_SHARE * filled)
+    holds_one_block = kind.isin(_Kind.NODE.value, _Kind.PLACE.value)
+    return (
+        lookup(recurring, totals, key)
+        .groupBy(*key, filled)
+        .agg(
+            F.sort_array(F.collect_list(constant)).alias("constants"),
+            F.sum(F.when(is_text, count).otherwise(0)).alias("recurring"),
+        )
+        .withColumn("rotates", holds_one_block & (F.col("recurring") >= enough))
+        .where(F.col("rotates") | (F.size("constants") > 0) | (kind == _Kind.PAGE.value))
+    )
+
+
 def _templates(pages: DataFrame) -> DataFrame:
     """Each host's template as JSON. Every task passes on only a few pages of a host."""
 
@@ -170,11 +209,46 @@ def _load_template(outline: str) -> tuple[Node, dict[Node, int]]:
     return template, {node: number for number, node in enumerate(template.walk())}
 
 
-def _slots(page: Node, template: Node, numbers: dict[Node, int]) -> list[tuple[Node, int | None]]:
-    """The page itself, which fills slot 0, and each of its blocks, with the slot that it fills."""
+def _key(*parts: int) -> int:
+    return xxhash.xxh3_64_intdigest(repr(parts).encode()) >> 1
+
+
+def _paths(page: Node) -> tuple[int, list[tuple[Node, int, int]]]:
+    """The layout of a page, and each of its blocks with its tag path and its place."""
+    frame, blocks, waiting = set(), [], [(page, 0, 0, True)]
+    while waiting:
+        node, path, place, in_frame = waiting.pop()
+        if in_frame := in_frame and node.tag not in _PROSE:
+            frame.add(path)
+        if node.text:
+            blocks.append((node, path, place))
+        paths = {label: _key(path, label) for label in {child.label for child in node.children}}
+        seen = dict.fromkeys(paths, 0)
+        for child in node.children:
+            seen[child.label] += 1
+            own = _key(place, child.label, seen[child.label])
+            waiting.append((child, paths[child.label], own, in_frame and node.tag != "article"))
+    return _key(*sorted(frame)), blocks
+
+
+def _slots(page: Node, template: Node, numbers: dict[Node, int]) -> tuple[int, list[tuple]]:
+    """The layout of a page, and the block, kind and number for each slot that a block fills."""
     partners = dict(match_trees(page, template)[1])
-    blocks = (node for node in page.walk() if node.text)
-    return [(page, 0), *((node, numbers.get(partners.get(node))) for node in blocks)]
+    (layout, blocks), slots = _paths(page), []
+    for node, path, place in blocks:
+        slots += [(node, _Kind.LAYOUT_PATH, layout ^ path), (node, _Kind.PLACE, layout ^ place)]
+        if node in partners:
+            slots.append((node, _Kind.NODE, numbers[partners[node]]))
+    return layout, slots
+
+
+def _fillings(page: Node, template: Node, numbers: dict[Node, int]) -> list[tuple[int, int, int]]:
+    """The distinct kinds, slots and digests of a page, and ``_ANY_TEXT`` for each of its slots."""
+    layout, slots = _slots(page, template, numbers)
+    filled = {(_Kind.PAGE, 0, _ANY_TEXT), (_Kind.PAGE, layout, _ANY_TEXT)}
+    for node, kind, slot in slots:
+        filled.update([(kind, slot, node.digest), (kind, slot, _ANY_TEXT)])
+    return sorted(filled)
 
 
 class _Wrapper:
@@ -183,27 +257,36 @@ class _Wrapper:
     def __init__(self, definition: str | None):
         wrapper = json.loads(definition) if definition else {"template": "[0, 0]", "slots": []}
         self._template = _load_template(wrapper["template"])
-        self._counts = {counts["slot"]: counts for counts in wrapper["slots"]}
+        slots = {(counts["kind"], counts["slot"]): counts for counts in wrapper["slots"]}
+        self._filled = {slot: counts["filled"] for slot, counts in slots.items()}
+        self._rotating = {slot for slot, counts in slots.items() if counts["rotates"]}
+        self._constants = {
+            (*slot, constant["digest"]): constant["count"]
+            for slot, counts in slots.items()
+            for constant in counts["constants"]
+        }
 
     def extract(self, page: Node) -> str:
-        repeats, rotating = {}, set()
-        for node, slot in _slots(page, *self._template)[1:]:
-            if counts := self._counts.get(slot):
-                if node.digest == counts["digest"] and 2 * counts["count"] > counts["filled"]:
-                    repeats[node] = counts["count"]
-                if counts["recurring"] >= max(_ROTATING_PAGES, _ROTATING_SHARE * counts["filled"]):
-                    rotating.add(node)
+        # Constant blocks, with their number of pages if that is nearly all of the host or layout.
+        repeats, rotating, adverts = {}, set(), set()
+        layout, slots = _slots(page, *self._template)
+        for node, kind, slot in slots:
+            if pages := self._constants.get((kind, slot, node.digest)):
+                peers = self._filled[_Kind.PAGE, layout if kind in _IN_LAYOUT else 0]
+                repeats[node] = max(repeats.get(node, 0), pages * (pages >= _FIRM_SHARE * peers))
+            if (kind, slot) in self._rotating:
+                rotating.add(node)
+                # The values in an article's table recur too.
+                if node.tag not in _PROSE and (kind == _Kind.NODE or node.tag not in _CELLS):
+                    adverts.add(node)
         varying = _weights(page, rotating | repeats.keys())
         if not varying[page]:
             # Nothing tells this page from the others: it is a copy, not an empty template.
-            repeats, rotating, varying = {}, set(), _weights(page, set())
+            repeats, adverts, varying = {}, set(), _weights(page, set())
 
         article = _article(page, varying)
-        fixed = {node for node in rotating if node.tag not in _PROSE}
-        if repeats:
-            enough = _FIRM_PAGES_IN_ARTICLE if article.tag == "article" else _FIRM_PAGES
-            enough = max(enough, _FIRM_SHARE * self._counts[0]["filled"])
-            fixed |= {node for node, pages in repeats.items() if pages >= enough}
+        enough = _FIRM_PAGES_IN_ARTICLE if article.tag == "article" else _FIRM_PAGES
+        fixed = adverts | {node for node, pages in repeats.items() if pages >= enough}
         return article.text or " ".join(_blocks(article, fixed))
 
 

@@ -122,6 +122,23 @@ def test_copies_and_common_lines_are_not_taken_for_template(spark):
     assert extract(spark, rows) == {n: " ".join(texts) for n, (_, texts) in enumerate(articles)}
 
 
+def box(name, texts):
+    return f'<div class="{name}"><p>{"<p>".join(texts)}</div>'
+
+
+def test_every_recurring_layout_of_a_host_loses_its_template(spark):
+    names = ["main"] * 40 + [name for name in "ant bee cat dog eel fox".split() for _ in range(4)]
+
+    def page(n):
+        seed = 9_000 + 3 * names.index(names[n])
+        story = box("story", [*paragraphs(n), prose(seed, 8)])
+        return box(names[n], [prose(seed + 1, 60)]) + story + box("end", [prose(seed + 2, 60)])
+
+    numbers = [*range(len(names)), *[0] * 100]
+    rows = [(key, "http://a.test", page(n)) for key, n in enumerate(numbers)]
+    assert extract(spark, rows) == {key: " ".join(paragraphs(n)) for key, n in enumerate(numbers)}
+
+
 def test_odd_rows(large_scale):
     long = corpora.words(0, 20_000)
     rows = [(1, "http://a.test", None), (2, "http://a.test", ""), (3, None, "<p>x"), (4, "", "y")]
