@@ -3,7 +3,7 @@
 1. A few pages of a host are aligned and merged into its *template*, a tree of numbered slots.
 2. Every page of the host is aligned with the template, and Spark counts the texts in each slot.
    Every block also fills slots named by its tag path, which need no template. They are counted
-   for each *layout*, the set of a page's tag paths outside its running text.
+   for the host and for each *layout*, the set of a page's tag paths outside its running text.
    A text is *constant* if most pages that fill its slot have it there, and a slot is *rotating* if
    nearly all its texts recur, as adverts do. The template and these counts are the wrapper.
 3. Extraction aligns a page once more. The article is the subtree that holds the varying text,
@@ -62,6 +62,7 @@ class _Kind(IntEnum):
     NODE = 1  # A node of the host's template.
     LAYOUT_PATH = 2  # All blocks with one tag path, in one layout.
     PLACE = 3  # One of those, told by its number and its ancestors' among like siblings.
+    HOST_PATH = 4  # All blocks with one tag path, whatever the layout.
 
 
 _IN_LAYOUT = [_Kind.LAYOUT_PATH.value, _Kind.PLACE.value]
@@ -237,6 +238,7 @@ def _slots(page: Node, template: Node, numbers: dict[Node, int]) -> tuple[int, l
     (layout, blocks), slots = _paths(page), []
     for node, path, place in blocks:
         slots += [(node, _Kind.LAYOUT_PATH, layout ^ path), (node, _Kind.PLACE, layout ^ place)]
+        slots.append((node, _Kind.HOST_PATH, path))
         if node in partners:
             slots.append((node, _Kind.NODE, numbers[partners[node]]))
     return layout, slots

@@ -139,6 +139,15 @@ def test_every_recurring_layout_of_a_host_loses_its_template(spark):
     assert extract(spark, rows) == {key: " ".join(paragraphs(n)) for key, n in enumerate(numbers)}
 
 
+@pytest.mark.parametrize("tags", [["p"] * 10, ["p", "h3"] * 300], ids=["siblings", "nodes"])
+def test_a_constant_box_of_any_size_is_template(spark, tags):
+    lines = "".join(f"<{tag}>{prose(9_000 + n, 20)}</{tag}>" for n, tag in enumerate(tags))
+    # The class of its story gives each page a layout of its own.
+    stories = [box(name, paragraphs(n)) for n, name in enumerate("abcdefghij")]
+    rows = [(n, "http://a.test", f"<div>{lines}</div>{story}") for n, story in enumerate(stories)]
+    assert extract(spark, rows) == {n: " ".join(paragraphs(n)) for n in range(10)}
+
+
 def test_odd_rows(large_scale):
     long = corpora.words(0, 20_000)
     rows = [(1, "http://a.test", None), (2, "http://a.test", ""), (3, None, "<p>x"), (4, "", "y")]
