@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from ledgerloom.operators import ledger
 from ledgerloom.operators.labels import undisputed_categories
 from ledgerloom.plans.frames import stack
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.scratch import materialize, scratch_path
 
 _TRAINING_ROWS_PER_PARTITION = 100_000
 _MIN_TRAINING_PARTITIONS = 8
@@ -76,7 +76,11 @@ def _predict(train: DataFrame, addresses: DataFrame, seed: int) -> DataFrame:
     forest = RandomForestClassifier(
         numTrees=30, maxDepth=8, seed=seed, probabilityCol="", rawPredictionCol=""
     )
-    model = Pipeline(stages=[assembler, forest]).fit(indexer.transform(arranged))
+    # A fresh forest's training summary holds the session, which cannot always be sent to tasks.
+    # A saved one has no summary.
+    path = scratch_path(train.sparkSession, "model")
+    Pipeline(stages=[assembler, forest]).fit(indexer.transform(arranged)).save(path)
+    model = PipelineModel.load(path)
     naming = IndexToString(
         inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
     )
