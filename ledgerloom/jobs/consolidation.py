@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import backfill, ledger
 from ledgerloom.plans.frames import concurrently, stack
+from ledgerloom.plans.joins import merge_repeats
 from ledgerloom.sources import exports
 from ledgerloom.sources.keyed_table import KeyedTable
 from ledgerloom.sources.tables import Tables
@@ -21,22 +22,29 @@ from ledgerloom.sources.text import scan_numbered_lines
 
 @dataclass(frozen=True)
 class _Part:
-    """A ledger table, the layout of its export, and its loaded rows with each key once."""
+    """A ledger table, the layout of its export, its loaded rows, and how to keep one per key."""
 
     table: str
     layout: exports.Layout
-    loaded_once: Callable[[Tables], DataFrame]
+    loaded: Callable[[Tables], DataFrame]
+    once: Callable[[DataFrame], DataFrame]
 
 
 _PARTS = (
-    _Part("ledger_tx", exports.TRANSACTIONS, lambda t: backfill.earliest_listings(t.transactions)),
+    _Part("ledger_tx", exports.TRANSACTIONS, lambda t: t.transactions, backfill.earliest_listings),
     _Part(
         "ledger_vout",
         exports.OUTPUTS,
-        lambda t: ledger.distinct_outputs(t.vout, "value_btc", "address"),
+        lambda t: t.vout,
+        lambda rows: ledger.distinct_outputs(rows, "value_btc", "address"),
+    ),
+    _Part("ledger_vin", exports.INPUTS, lambda t: t.vin, lambda rows: rows.distinct()),
+    _Part(
+        "ledger_blocks",
+        exports.BLOCKS,
+        lambda t: t.blocks,
+        lambda rows: rows.dropDuplicates(["block_hash"]),
     ),
-    _Part("ledger_vin", exports.INPUTS, lambda t: t.vin.distinct()),
-    _Part("ledger_blocks", exports.BLOCKS, lambda t: t.blocks.dropDuplicates(["block_hash"])),
 )
 
 
@@ -63,8 +71,9 @@ def consolidate_ledger(
     def update(part: _Part, lines: DataFrame) -> None:
         table = stored.consolidated(part.table)
         if not table.exists():
-            table.upsert(part.loaded_once(loaded))
-        table.upsert(backfill.last_lines(exports.valid_rows(lines), table.keys))
+            table.upsert(merge_repeats(part.loaded(loaded), table.keys, part.once))
+        last_lines = partial(backfill.last_lines, keys=table.keys)
+        table.upsert(merge_repeats(exports.valid_rows(lines), table.keys, last_lines))
 
     # All four are read before any is applied, so that a mistyped path changes nothing.
     sources = zip(_PARTS, (transactions, vout, vin, blocks), strict=True)

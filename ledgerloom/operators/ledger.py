@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.addresses import MINTING_HASH, MINTING_INDEX
 from ledgerloom.functions.dates import utc_day
-from ledgerloom.functions.ordering import first_by
+from ledgerloom.functions.hashes import is_hex_hash, pack_hashes, unpacked
 from ledgerloom.plans.joins import lookup, lookup_all, lookup_selected, narrow
 from ledgerloom.plans.scratch import reused
 
@@ -131,17 +131,16 @@ def coin_histories(
     ``claims`` counts the transactions that name the output. The earliest of them is ``spent_by``;
     those without a time come last, and ties go to the least hash. What is missing is null.
     """
-    listings = transactions.select(F.col("tx_hash").alias("hash"), "block_hash", "tx_time")
-    origins = lookup(listings, blocks.select("block_hash", "height"), ["block_hash"], "left")
-    times = transactions.select(F.col("tx_hash").alias("txid"), "tx_time")
-    earliest = first_by(["txid", "tx_time"], "tx_time", "txid")
-    spenders = (
-        lookup(claims(vin).dropna(subset=OUTPUT_KEY), times, ["txid"], "left")
-        .groupBy(*OUTPUT_KEY)
-        .agg(F.count("*").alias("claims"), earliest.alias("spender"))
-    )
-    return lookup(vout.join(spenders, OUTPUT_KEY, "left"), origins, ["hash"], "left").select(
-        *OUTPUT_KEY,
+    listings = pack_hashes(transactions, "tx_hash", "block_hash")
+    heights = pack_hashes(blocks, "block_hash").select("block_hash", "height")
+    origins = lookup(listings.withColumnRenamed("tx_hash", "hash"), heights, ["block_hash"], "left")
+    times = listings.select(F.col("tx_hash").alias("txid"), "tx_time")
+    named = pack_hashes(claims(vin).dropna(subset=OUTPUT_KEY), "txid", "hash")
+    spenders = _first_claims(lookup(named, times, ["txid"], "left"))
+    coins = lookup(pack_hashes(vout, "hash"), origins, ["hash"], "left")
+    return coins.join(spenders, OUTPUT_KEY, "left").select(
+        unpacked(F.col("hash")).alias("hash"),
+        "n",
         "address",
         "value_btc",
         "tx_time",
@@ -150,3 +149,16 @@ def coin_histories(
         F.col("spender.txid").alias("spent_by"),
         F.col("spender.tx_time").alias("spent_time"),
     )
+
+
+def _first_claims(timed: DataFrame) -> DataFrame:
+    """Each output's number of packed ``claims``, and the first of them, unpacked, as ``spender``.
+
+    Hex hashes compete while they are packed, and only their winner is compared with other names.
+    """
+    txid = F.col("txid")
+    claim = F.struct(F.isnull("tx_time").alias("untimed"), "tx_time", txid)
+    first_hex = F.min(F.when(is_hex_hash(txid), claim))
+    first_other = F.min(F.when(~is_hex_hash(txid), claim.withField("txid", unpacked(txid))))
+    first = F.least(first_hex.withField("txid", unpacked(first_hex.txid)), first_other)
+    return timed.groupBy(*OUTPUT_KEY).agg(F.count("*").alias("claims"), first.alias("spender"))

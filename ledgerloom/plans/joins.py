@@ -4,6 +4,7 @@ Two sides that both have one row per key need none of this and use a plain join.
 """
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,33 @@ def bloom_split(
     return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)
 
 
+def merge_repeats(
+    rows: DataFrame, keys: list[str], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``merge(rows)``, for a ``merge`` that gives one row per key and leaves a lone row as it is.
+
+    The digests of the keys are counted first, so that only rows whose key may repeat are shuffled.
+    """
+    if reads_little(rows):
+        return merge(rows)
+    name = unused_name(rows, "digest")
+    digested = rows.withColumn(name, _digest(rows, keys))
+    repeated = digested.groupBy(name).count().where(F.col("count") > 1).select(name)
+    doubtful, lone = bloom_split(digested, *materialize_counted(repeated), [name])
+    merged = merge(doubtful.drop(name))
+    return merged.union(lone.select(*merged.columns))
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The anti-join of two stored tables, which shuffles only those rows of each that may match."""
+    unwanted = unwanted.select(*keys)
+    if reads_little(rows) or reads_little(unwanted):
+        return rows.join(unwanted, keys, "left_anti")
+    doubtful, spared = bloom_split(rows, unwanted, unwanted.count(), keys)
+    unwanted, doubtful = narrow(unwanted, doubtful, keys)
+    return stack(doubtful.join(unwanted, keys, "left_anti"), spared)
+
+
 def lookup_selected(table: DataFrame, selection: DataFrame, keys: list[str]) -> DataFrame:
     """The inner join of a large table with a selection, by ``narrow`` and ``lookup``."""
     return lookup(*narrow(table, selection, keys), keys)

@@ -50,11 +50,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute the rows now, store them, and return the stored table, in ``spark`` if given."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(path)
     _STORED_AT[stored] = path
     return stored

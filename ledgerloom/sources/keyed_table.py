@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.hashes import HASH_COMPRESSION
 from ledgerloom.plans import files
 from ledgerloom.plans.frames import constant_rows, stack
-from ledgerloom.plans.joins import narrow
+from ledgerloom.plans.joins import narrow, without_keys
 from ledgerloom.plans.scratch import materialize
 
 _SNAPSHOT = "snapshot"
@@ -35,6 +36,9 @@ class KeyedTable:
     """A table with one row per non-null key.
 
     Every ``snapshot_every``-th version is written whole, which bounds the work of reading.
+
+    A ``bulk`` table takes few and large upserts. It is compressed harder, and a reader first looks
+    for the rows that later versions may replace, so that the others need no shuffle.
     """
 
     spark: SparkSession
@@ -42,6 +46,7 @@ class KeyedTable:
     schema: str
     keys: list[str]
     snapshot_every: int = 16
+    bulk: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
@@ -151,7 +156,8 @@ class KeyedTable:
         for key in self.keys:
             content = content.withMetadata(key, _KEY_METADATA)
         content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/v{version:012d}-{kind}-{uuid.uuid4().hex}"
+            f"{self.path}/v{version:012d}-{kind}-{uuid.uuid4().hex}",
+            compression=HASH_COMPRESSION if self.bulk else None,
         )
 
     def _read(self, commits: list[_Commit]) -> DataFrame:
@@ -169,7 +175,10 @@ class KeyedTable:
         return self._apply(rows, changes)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self.keys, "left_anti")
+        if self.bulk:
+            untouched = without_keys(rows, changes, self.keys)
+        else:
+            untouched = rows.join(changes, self.keys, "left_anti")
         return stack(untouched, _surviving(changes)).select(*rows.columns)
 
     def _change_schema(self) -> StructType:

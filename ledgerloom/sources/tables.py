@@ -38,7 +38,7 @@ class Tables:
 
     A ledger table may be the output of the loader, whose quarantined lines are then passed over.
     Where ``jobs.consolidation`` keeps a table in the folder, as ``<table>``, that one is read.
-    Schemas are declared, so opening a table starts no Spark job.
+    Schemas are declared, so opening a table starts no Spark job unless it took a large backfill.
     """
 
     spark: SparkSession
@@ -89,7 +89,7 @@ class Tables:
 
     def consolidated(self, name: str) -> KeyedTable:
         """The form of a ledger table that backfills update; it need not exist yet."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", *_LEDGER_TABLES[name])
+        return KeyedTable(self.spark, f"{self.folder}/{name}", *_LEDGER_TABLES[name], bulk=True)
 
     def _read_ledger(self, name: str) -> DataFrame:
         table = self.consolidated(name)

@@ -5,6 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.hashes import HASH_COMPRESSION
 from ledgerloom.plans.files import literal
 from ledgerloom.plans.frames import constant_rows, stack
 from ledgerloom.plans.joins import lookup
@@ -42,7 +43,8 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             *(f"_metadata.{name}" for name in split),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("raw_line"),
-        )
+        ),
+        compression=HASH_COMPRESSION,
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("position").alias("end"))
     shift = F.sum("size").over(Window.orderBy(*split)) - F.col("end")
