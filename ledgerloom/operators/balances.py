@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import TOTAL, ratio, total, total_if
 from ledgerloom.functions.dates import utc_day, utc_month, within_days
+from ledgerloom.functions.hashes import pack_hashes, unpacked
 from ledgerloom.operators import ledger
 from ledgerloom.operators.ledger import OUTPUT_KEY
 from ledgerloom.plans.frames import stack
@@ -36,7 +37,8 @@ def address_balances(vout: DataFrame, vin: DataFrame) -> DataFrame:
 def address_statements(vout: DataFrame, vin: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each timed transaction that pays or spends from an address, with the running balance."""
     known = ledger.addressed(ledger.valued(vout))
-    outputs = ledger.reused_outputs(known, "address", "value_btc")
+    outputs = ledger.packed_outputs(known, "address", "value_btc")
+    vin, transactions = ledger.packed_inputs(vin), pack_hashes(transactions, "tx_hash")
     movements = stack(
         ledger.payments(outputs).withColumnRenamed("value_btc", "credit"),
         ledger.spent_outputs(vin, outputs).withColumnRenamed("value_btc", "debit"),
@@ -47,8 +49,9 @@ def address_statements(vout: DataFrame, vin: DataFrame, transactions: DataFrame)
     timed = ledger.with_time(entries, transactions).select(
         "address", F.col("txid").alias("tx_hash"), "tx_time", "received_btc", "spent_btc"
     )
-    net = F.col("received_btc") - F.col("spent_btc")
-    return running_total(timed, "balance_btc", net.cast(TOTAL), ["tx_time", "tx_hash"], ["address"])
+    net, tx_hash = F.col("received_btc") - F.col("spent_btc"), unpacked(F.col("tx_hash"))
+    lines = running_total(timed, "balance_btc", net.cast(TOTAL), ["tx_time", tx_hash], ["address"])
+    return lines.withColumn("tx_hash", tx_hash)
 
 
 def unspent_outputs(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.addresses import MINTING_HASH, MINTING_INDEX
 from ledgerloom.functions.dates import utc_day
 from ledgerloom.functions.hashes import is_hex_hash, pack_hashes, unpacked
-from ledgerloom.plans.joins import lookup, lookup_all, lookup_selected, narrow
+from ledgerloom.plans.joins import lookup, lookup_all, lookup_selected, merge_repeats, narrow
 from ledgerloom.plans.scratch import reused
 
 OUTPUT_KEY = ["hash", "n"]
@@ -49,6 +49,17 @@ def reused_outputs(vout: DataFrame, *columns: str) -> DataFrame:
     return reused(distinct_outputs(vout, *columns), OUTPUT_KEY)
 
 
+def packed_outputs(vout: DataFrame, *columns: str) -> DataFrame:
+    """``distinct_outputs`` with a packed ``hash``. Only outputs that may repeat are shuffled."""
+    outputs = merge_repeats(vout, OUTPUT_KEY, lambda rows: distinct_outputs(rows, *columns))
+    return pack_hashes(outputs, "hash")
+
+
+def packed_inputs(vin: DataFrame) -> DataFrame:
+    """The inputs with both their hashes packed, to be joined with ``packed_outputs``."""
+    return pack_hashes(vin, "txid", "tx_hash")
+
+
 def valued(vout: DataFrame) -> DataFrame:
     """The outputs whose value is known."""
     return vout.where(F.col("value_btc").isNotNull())
@@ -75,7 +86,8 @@ def spends(vin: DataFrame) -> DataFrame:
     All minting inputs name the same placeholder, which would be the hottest key of any join.
     """
     named = F.col("hash").isNotNull() & F.col("n").isNotNull()
-    placeholder = (F.col("n") == MINTING_INDEX) & (F.col("hash") == MINTING_HASH)
+    minting = bytes.fromhex(MINTING_HASH) if ("tx_hash", "binary") in vin.dtypes else MINTING_HASH
+    placeholder = (F.col("n") == MINTING_INDEX) & (F.col("hash") == minting)
     return claims(vin).where(named & ~placeholder)
 
 

@@ -1,15 +1,18 @@
-"""Rankings and running totals that never sort a whole table or group in one task."""
+"""Rankings and running totals that never sort a whole table or large group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.scratch import materialize, materialize_counted
 
 # Spark applies a rank filter before the shuffle only up to this many rows per group.
 _MAX_PUSHED_RANK = 1_000
 
+# ``running_total`` never slices a group with at most this many rows.
+_MIN_SLICED_ROWS = 100
+
 
 def top_k(rows: DataFrame, by: str, tie_break: str, k: int) -> DataFrame:
     """The ``k`` rows with the largest ``by``, in order, with their ``rank`` from 1."""
@@ -38,6 +41,38 @@ def running_total(
 
     The sum has the type of ``value``. Group keys and values must not be null.
 
+    A group is large if it has more rows than a quarter of a task's share. There are at most four
+    of them per task, so they are broadcast. They are summed in slices, the others by one window.
+    """
+    if not group:
+        return _total_in_slices(rows, name, value, order, group)
+    rows, size = materialize_counted(rows)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    digest, limit = F.xxhash64(*group), max(_MIN_SLICED_ROWS, size / (4 * tasks))
+    sizes = rows.groupBy(digest.alias("_large")).count()
+    large, large_groups = materialize_counted(sizes.where(F.col("count") > limit).select("_large"))
+
+    def part(how: str) -> DataFrame:
+        return rows.join(F.broadcast(large), digest == F.col("_large"), how)
+
+    total = F.sum(value).over(_so_far(group, order)).cast(rows.select(value).schema[0].dataType)
+    # Dealing the rows first keeps computed sort keys out of the shuffle.
+    whole = part("left_anti").repartition(*group).select(*rows.columns, total.alias(name))
+    if not large_groups:
+        return whole
+    return whole.union(_total_in_slices(part("left_semi"), name, value, order, group))
+
+
+def _so_far(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _total_in_slices(
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column | str], group: Sequence[str]
+) -> DataFrame:
+    """``running_total`` for groups of any size.
+
     The ordered rows are cut into slices of similar size, so a huge group spans many slices. Each
     slice sums its own rows. Only the last group of a slice can continue in the next, so what has
     to be carried over is one row per slice, which is broadcast.
@@ -58,11 +93,7 @@ def running_total(
         F.sum("_subtotal").over(Window.partitionBy(*group).orderBy("_slice")).alias("_carried"),
         F.lead("_slice").over(Window.orderBy("_slice")).alias("_slice"),
     )
-    so_far = (
-        Window.partitionBy("_slice", *group)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = _so_far(["_slice", *group], order)
     # Sums widen decimals, and adding two of the widest kind would cost decimal places.
     value_type = rows.select(value).schema[0].dataType
     within_slice = F.sum(value).over(so_far).cast(value_type)

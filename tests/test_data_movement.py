@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerloom.queries import loading
+from ledgerloom.queries import addresses, loading
 from tests.comparison import assert_matches_sql
 from tests.ledgers import write_tables
 
@@ -53,3 +53,8 @@ def shuffled_per_transaction(spark, query, sql, data_dir):
 def test_consolidation_shuffles_few_rows_and_short_hashes(large_scale, chain_dir):
     job = loading.consolidate_ledger, loading.CONSOLIDATE_LEDGER_SQL
     assert 0 < shuffled_per_transaction(large_scale, *job, chain_dir) < 900
+
+
+def test_statements_shuffle_ordinary_addresses_once_for_their_balance(large_scale, chain_dir):
+    job = addresses.address_statements, addresses.ADDRESS_STATEMENTS_SQL
+    assert 0 < shuffled_per_transaction(large_scale, *job, chain_dir) < 1_200
