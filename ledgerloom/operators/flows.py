@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.addresses import or_unknown
 from ledgerloom.functions.amounts import ratio
 from ledgerloom.functions.dates import utc_month
+from ledgerloom.functions.hashes import pack_hashes
 from ledgerloom.operators import ledger
 from ledgerloom.operators.labels import latest_categories
 from ledgerloom.plans.joins import MAX_FAN_OUT, lookup, pair_up
@@ -19,7 +20,7 @@ from ledgerloom.plans.scratch import materialize, reused, shared
 
 def address_flows(vout: DataFrame, vin: DataFrame) -> DataFrame:
     """``(from_address, to_address, tx_count, flow_btc)`` for each pair linked by a transaction."""
-    outputs = ledger.distinct_outputs(ledger.valued(vout), "address", "value_btc")
+    outputs = ledger.packed_outputs(ledger.valued(vout), "address", "value_btc")
     senders, receivers = _parties(outputs, vin, "address")
     return _sum_flows(pair_up(senders, receivers, "txid"), "from_address", "to_address")
 
@@ -28,10 +29,11 @@ def category_flows(
     vout: DataFrame, vin: DataFrame, transactions: DataFrame, labels: DataFrame
 ) -> DataFrame:
     """The monthly flows between kinds of owners, by the latest category of each address."""
-    outputs = ledger.distinct_outputs(ledger.valued(vout), "address", "value_btc")
+    outputs = ledger.packed_outputs(ledger.valued(vout), "address", "value_btc")
     categorised = lookup(outputs, latest_categories(labels), ["address"], "left").drop("address")
-    senders, receivers = _parties(categorised, vin, "category")
-    dated = ledger.with_time(senders, transactions).withColumn("month", utc_month("tx_time"))
+    senders, receivers = _parties(shared(categorised), vin, "category")
+    timed = ledger.with_time(senders, pack_hashes(transactions, "tx_hash"))
+    dated = timed.withColumn("month", utc_month("tx_time"))
     # A transaction has one row per category on each side, so only many categories call for tiles.
     if labels.select("category").distinct().count() > MAX_FAN_OUT:
         pairs = pair_up(dated.drop("tx_time"), receivers, "txid")
@@ -59,9 +61,8 @@ def address_rank(
 
 def _parties(outputs: DataFrame, vin: DataFrame, party: str) -> tuple[DataFrame, DataFrame]:
     """Per transaction: each sending party's ``share``, and each receiving party's ``paid_btc``."""
-    outputs = shared(outputs)
     spent = reused(
-        ledger.spent_outputs(vin, outputs)
+        ledger.spent_outputs(ledger.packed_inputs(vin), outputs)
         .groupBy("txid", or_unknown(party).alias(f"from_{party}"))
         .agg(F.sum("value_btc").alias("spent_btc"))
     )

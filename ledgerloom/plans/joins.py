@@ -146,14 +146,17 @@ def pair_up(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_R
     A row goes to one band of the grid and is copied along it, so each pair meets exactly once.
     """
     left, right = shared(left), shared(right)
-    grids = shared(tile_grids(left, right, key, tile_rows))
+    # Keys are counted by their digest. Two that share one only get a larger grid than they need.
+    digest = _digest(left, [key])
+    counted = (side.select(digest.alias("_grid")) for side in (left, right))
+    grids = shared(tile_grids(*counted, "_grid", tile_rows))
     tile = [key, "_row", "_column"]
     cores = left.sparkSession.sparkContext.defaultParallelism
     partitions = partitions_for(left, right, at_least=4 * cores)
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         bands, copies = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
-        placed = lookup(side, grids, [key], "left").select(
+        placed = lookup(side.withColumn("_grid", digest), grids, ["_grid"], "left").select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), bands).alias(own),
             F.explode(F.sequence(F.lit(0), copies - 1)).alias(other),

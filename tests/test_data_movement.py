@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerloom.queries import addresses, loading
+from ledgerloom.queries import addresses, graphs, loading
 from tests.comparison import assert_matches_sql
 from tests.ledgers import write_tables
 
@@ -58,3 +58,8 @@ def test_consolidation_shuffles_few_rows_and_short_hashes(large_scale, chain_dir
 def test_statements_shuffle_ordinary_addresses_once_for_their_balance(large_scale, chain_dir):
     job = addresses.address_statements, addresses.ADDRESS_STATEMENTS_SQL
     assert 0 < shuffled_per_transaction(large_scale, *job, chain_dir) < 1_200
+
+
+def test_flows_pair_their_parties_by_short_keys(large_scale, chain_dir):
+    job = graphs.address_flows, graphs.ADDRESS_FLOWS_SQL
+    assert 0 < shuffled_per_transaction(large_scale, *job, chain_dir) < 1_500
