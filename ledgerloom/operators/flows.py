@@ -13,7 +13,7 @@ from ledgerloom.functions.dates import utc_month
 from ledgerloom.functions.hashes import pack_hashes
 from ledgerloom.operators import ledger
 from ledgerloom.operators.labels import latest_categories
-from ledgerloom.plans.joins import MAX_FAN_OUT, lookup, pair_up
+from ledgerloom.plans.joins import MAX_FAN_OUT, lookup, merge_repeats, pair_up
 from ledgerloom.plans.page_rank import link_layers, page_rank
 from ledgerloom.plans.scratch import materialize, reused, shared
 
@@ -49,12 +49,13 @@ def address_rank(
     # Numbers stand in for addresses while the links are made and walked; they sort far faster.
     addresses = ledger.addressed(vout).select("address").distinct()
     numbers = materialize(addresses.withColumn("node", F.monotonically_increasing_id()))
-    outputs = ledger.distinct_outputs(ledger.addressed(vout), "address")
+    outputs = ledger.packed_outputs(ledger.addressed(vout), "address")
     numbered = shared(lookup(outputs, numbers, ["address"]).drop("address"))
 
-    spent = lookup(ledger.spends(vin), numbered, ledger.OUTPUT_KEY)
+    spent = lookup(ledger.spends(ledger.packed_inputs(vin)), numbered, ledger.OUTPUT_KEY)
     senders = spent.select("txid", F.col("node").alias("source")).distinct()
-    receivers = ledger.payments(numbered).select("txid", F.col("node").alias("target")).distinct()
+    paid = ledger.payments(numbered).select("txid", F.col("node").alias("target"))
+    receivers = merge_repeats(paid, paid.columns, lambda rows: rows.distinct())
     ranks = page_rank(link_layers(senders, receivers, "txid"), iterations, damping)
     return numbers.join(ranks, "node").drop("node")
 

@@ -30,9 +30,9 @@ def link_layers(senders: DataFrame, receivers: DataFrame, key: str) -> list[Data
     """
     senders, receivers = materialize(senders), materialize(receivers)
     wide, wide_groups = materialize_counted(
-        side_sizes(senders, receivers, key)
-        .where(F.least("left_rows", "right_rows") > WIDE_GROUP)
-        .withColumn("relay", -1 - 2 * F.monotonically_increasing_id())
+        _wide_groups(senders, receivers, key).withColumn(
+            "relay", -1 - 2 * F.monotonically_increasing_id()
+        )
     )
     if not wide_groups:
         return [materialize(_edges(_pairs(senders, receivers, key)))]
@@ -131,6 +131,16 @@ def _follow(steps: Sequence[Callable[[DataFrame], DataFrame]], amounts: DataFram
     return amounts
 
 
+def _wide_groups(senders: DataFrame, receivers: DataFrame, key: str) -> DataFrame:
+    """The ``side_sizes`` of wide groups. A count by digest first rules out nearly all others."""
+    is_wide = F.least("left_rows", "right_rows") > WIDE_GROUP
+    digest = F.xxhash64(F.col(key).try_cast(senders.schema[key].dataType))
+    sides = [side.withColumn("_wide", digest) for side in (senders, receivers)]
+    suspects = materialize(side_sizes(*sides, "_wide").where(is_wide).select("_wide"))
+    screened = (lookup(side, suspects, ["_wide"], "left_semi") for side in sides)
+    return side_sizes(*screened, key).where(is_wide)
+
+
 def _homes(sent: DataFrame) -> DataFrame:
     """Each sender's widest ``relay`` and, if it has several wide groups, its ``circle``."""
     homes = materialize(

@@ -60,6 +60,11 @@ def test_statements_shuffle_ordinary_addresses_once_for_their_balance(large_scal
     assert 0 < shuffled_per_transaction(large_scale, *job, chain_dir) < 1_200
 
 
+def test_ranking_makes_its_links_from_short_keys(large_scale, chain_dir):
+    job = graphs.address_rank, graphs.ADDRESS_RANK_SQL
+    assert 0 < shuffled_per_transaction(large_scale, *job, chain_dir) < 1_150
+
+
 def test_flows_pair_their_parties_by_short_keys(large_scale, chain_dir):
     job = graphs.address_flows, graphs.ADDRESS_FLOWS_SQL
     assert 0 < shuffled_per_transaction(large_scale, *job, chain_dir) < 1_500
