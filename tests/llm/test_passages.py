@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm import chaining, passages, queries
+from ledgerloom.llm import chaining, passages, queries, screening
 from ledgerloom.llm.chaining import Match
 from tests.llm import corpora
 from tests.llm.corpora import words
@@ -46,6 +46,27 @@ def test_common_subsequence_matches_the_full_table(first, second):
     assert chaining.common_subsequence(first, second) == table[-1, -1]
 
 
+@pytest.mark.parametrize("vocabulary", [3, 1_000])
+def test_screening_keeps_every_source_that_aligns(vocabulary):
+    chance, seed = np.random.default_rng(0), np.arange(2_000, 2_005)
+    whole = chance.integers(1, vocabulary + 1, (2, 57))
+    target, sources = whole[:, :45], np.zeros((150, 2, 57), int)
+    for number, side in np.ndindex(150, 2):
+        rate = number / 600
+        flank = whole[side].repeat(chance.choice(3, 57, p=[rate, 1 - 2 * rate, rate]))[:57]
+        sources[number, side, : len(flank)] = np.where(chance.random(len(flank)) < rate, 9, flank)
+
+    def aligns(flanks):
+        back, onward = (flank[flank > 0] for flank in flanks)
+        texts = np.r_[target[0, ::-1], seed, target[1]], np.r_[back[::-1], seed, onward]
+        [(start, end, identity)] = chaining.align(*texts, [Match(45, len(back), 5)], 0.8, 50)
+        return end - start >= 50 and identity >= 0.8
+
+    expected = {number for number, flanks in enumerate(sources) if aligns(flanks)}
+    [(_, kept)] = screening.possible_sources(target[None], sources, np.array([150]), 5, 0.8)
+    assert expected <= (kept := set(kept)) and 20 < len(expected) and len(kept) < 130
+
+
 def edited(passage, seed):
     """The passage with one word in twenty replaced, inserted or deleted."""
     chance, result = random.Random(seed), list(passage)
@@ -147,6 +168,31 @@ def test_an_edited_copy_finds_its_source_among_documents_that_hold_pieces(spark)
     assert spans_in(spark, docs) == expected
 
 
+def test_an_edited_copy_is_found_when_other_documents_take_all_three_partners(spark, monkeypatch):
+    # Made up for the test: pieces of each passage lie before and after its source, and the first of
+    # them amid more shared text than the source has.
+    monkeypatch.setattr(passages, "_BLOCK_SITES", 2)
+    docs, expected = {}, []
+    edits = ([30], ["new"]), ([30], []), ([30], ["new"] * 6), (range(5, 59, 6), ["new"])
+    for base, (places, edit) in zip(range(0, 400, 100), edits, strict=True):
+        passage = [f"p{base}-{n}" for n in range(60)]
+        for n in range(8):
+            piece, padding = passage[5 * n : 5 * n + 25], [f"q{base + n}-{k}" for k in range(100)]
+            docs[base + n] = [*padding[:50], *piece, *padding[50:]]
+            docs[base + 10 + n], docs[base + 20 + n] = padding[10:50], padding[50:90]
+            docs[base + 60 + n] = piece
+        docs[base + 50] = ["opening", *passage]
+        docs[base + 90] = sum((edit if n in places else [old] for n, old in enumerate(passage)), [])
+        expected.append((base + 90, 0, len(docs[base + 90]), base + 50))
+    assert spans_in(spark, docs) == expected
+
+
+def test_a_line_that_all_documents_share_is_no_passage(spark):
+    line = words(1, 30)
+    own = {key: [f"w{key}-{n}" for n in range(80)] for key in range(700)}
+    assert spans_in(spark, {key: text[:40] + line + text[40:] for key, text in own.items()}) == []
+
+
 def test_odd_rows(large_scale):
     long, shared = corpora.prose(5, 60_000), "é\n\t".join(words(6, 70))
     rows = [*enumerate(corpora.ODD_TEXTS * 2), (20, long), (21, f" {long}\n"), (22, shared)]
