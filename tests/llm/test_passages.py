@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm import chaining, passages, queries, screening
+from ledgerloom.llm import chaining, packets, passages, queries, screening
 from ledgerloom.llm.chaining import Match
 from tests.llm import corpora
 from tests.llm.corpora import words
@@ -67,6 +68,73 @@ def test_screening_keeps_every_source_that_aligns(vocabulary):
     assert expected <= (kept := set(kept)) and 20 < len(expected) and len(kept) < 130
 
 
+def test_groups_that_are_screened_together_keep_to_their_own_sources():
+    # Made up for the test: all flanks are edited copies of one pair, and some end early.
+    chance, sizes = np.random.default_rng(1), (np.array([3, 1, 20, 2]), np.array([5, 1, 90, 40]))
+    flanks = np.tile(chance.integers(1, 30, (2, 57)), (162, 1, 1))
+    flanks[chance.random(flanks.shape) < chance.random((162, 1, 1)) / 3] = 99
+    flanks[::7, 0, 10:] = 0
+    targets, sources = flanks[:26, :, :45], flanks[26:]
+    earlier = chance.integers(0, sizes[1].repeat(sizes[0]) + 1)
+    expected = []
+    for target, first in enumerate((sizes[1].cumsum() - sizes[1]).repeat(sizes[0])):
+        for source in range(first, first + earlier[target]):
+            pair = targets[[target]], sources[[source]], np.array([1])
+            alone = screening.possible_sources(*pair, 5, 0.8)
+            expected += [(target, source) for _, kept in alone for _ in kept]
+    together = screening.possible_sources(targets, sources, earlier, 5, 0.8, sizes)
+    assert [(target, source) for target, kept in together for source in kept] == expected
+    assert 100 < len(expected) < earlier.sum()
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from("aab"), max_size=70), min_size=1, max_size=4))
+def test_seeds_carry_the_landmarks_of_their_own_text(texts):
+    rules, joined = passages.PassageRules(), [" ".join(text).encode() for text in texts]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": joined})
+    found = [row["packet"] for own in passages._seeds(rules, 1, [batch]) for row in own.to_pylist()]
+    seeds = packets._unpack(found, 4) if found else np.zeros((4, 0), int)
+    for key, text in enumerate(texts):
+        hashes, _, positions, marks = seeds[:, seeds[1] == key]
+        assert positions.tolist() == list(range(len(text) - 4))
+        least = sorted({n + hashes[n : n + 14].argmin() for n in range(len(hashes) - 13)})
+        stutters = {
+            at
+            for before, at, after in zip(least, least[1:], least[2:], strict=False)
+            if hashes[before] == hashes[at] == hashes[after] and before // 14 == at // 14
+        }
+        assert set(np.flatnonzero(marks)) == set(least) - stutters
+
+
+INTEGERS = st.integers(0, 2) | st.integers(-(2**63), 2**63 - 1)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(INTEGERS, INTEGERS, INTEGERS), min_size=1))
+def test_tables_of_any_integers_are_sorted_and_survive_packing(rows):
+    table = np.array(rows, np.int64).T.copy()
+    assert packets.sort_order(*table).tolist() == np.lexsort(table[::-1]).tolist()
+    batches = (own for part in np.array_split(table, 2, axis=1) for own in packets.pack(part, 3))
+    unpacked = packets._unpack([row["packet"] for own in batches for row in own.to_pylist()], 3)
+    assert sorted(zip(*unpacked.tolist(), strict=True)) == sorted(rows)
+
+
+def test_a_text_that_shares_nothing_is_hashed_once(spark, monkeypatch):
+    sent, frame = spark.sparkContext.accumulator(0), type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def count(batch):
+        sent.add(len(batch) * ("text" in batch.schema.names))
+        return batch
+
+    def counting(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: work(map(count, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", counting)
+    assert spans_in(spark, {key: words(key, 200) for key in range(20)}) == []
+    assert sent.value == 20
+
+
 def edited(passage, seed):
     """The passage with one word in twenty replaced, inserted or deleted."""
     chance, result = random.Random(seed), list(passage)
